@@ -10,6 +10,8 @@ from reelwise.sources.workspace import materialize
 # A group is cut into strips of about this many rows, so a tile yields about its square in pairs.
 STRIP_ROWS = 512
 
+TILE = ["_row", "_column"]
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -55,6 +57,16 @@ def tiled_join(
     Adaptive splitting looks at a join's input, and misses a key whose output alone is large. Here
     each side of such a key is cut into strips, and every two strips meet in a tile of their own,
     so that all tasks share the key's work. Small keys are one tile and are not copied.
+    """
+    left_tiles, right_tiles = into_tiles(left, right, on, strip_rows)
+    return left_tiles.join(right_tiles.hint("merge"), [*on, *TILE]).drop(*TILE)
+
+
+def into_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Copy each row to the tiles of its strip, which the key and the `TILE` columns identify.
+
     Both inputs are read twice, so they should be stored tables or cheap to compute.
     """
     sides = left.select(*on, F.lit(True).alias("_is_left")).unionByName(
@@ -73,11 +85,9 @@ def tiled_join(
             _own_strip(side.columns, f"{own}s").alias(own),
             _every_strip(f"{other}s").alias(other),
         )
-        return _over_all_tasks(tiles, *on, "_row", "_column")
+        return _over_all_tasks(tiles, *on, *TILE)
 
-    left_tiles = spread(left, "_row", "_column")
-    right_tiles = spread(right, "_column", "_row").hint("merge")
-    return left_tiles.join(right_tiles, [*on, "_row", "_column"]).drop("_row", "_column")
+    return spread(left, "_row", "_column"), spread(right, "_column", "_row")
 
 
 def tiled_self_join(

@@ -49,7 +49,7 @@ def run_sql(data_dir, query):
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def tuples(result, *columns):
