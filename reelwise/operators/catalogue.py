@@ -1,6 +1,6 @@
 """Genres and titles of a catalogue in which a movie may have several rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import genre_tokens, trimmed
@@ -9,8 +9,7 @@ from reelwise.operators.joins import lookup
 
 def genre_rows(movies: DataFrame) -> DataFrame:
     """One ``movie_id`` and ``genre`` per token. Case, repeats and empty tokens are kept."""
-    tokens = movies.select("movie_id", F.explode(genre_tokens("genres")).alias("token"))
-    return tokens.select("movie_id", trimmed("token").alias("genre"))
+    return _token_rows(movies, genre_tokens("genres"))
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -27,6 +26,13 @@ def genre_mentions(movies: DataFrame) -> DataFrame:
     return genre_rows(movies).groupBy("movie_id", "genre").agg(F.count("*").alias("mentions"))
 
 
+def mentions_with_overall(movies: DataFrame) -> DataFrame:
+    """`genre_mentions`, and for each of its movies a single mention of the null genre."""
+    rows = _token_rows(movies, F.array_append(genre_tokens("genres"), F.lit(None)))
+    mentions = F.greatest(F.count("genre"), F.lit(1))
+    return rows.groupBy("movie_id", "genre").agg(mentions.alias("mentions"))
+
+
 def ratings_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating once per ``genre`` of its movie, with ``mentions``. Unknown movies drop out."""
     return lookup(ratings, genre_mentions(movies), "movie_id")
@@ -46,3 +52,8 @@ def last_listed(movies: DataFrame) -> DataFrame:
 def with_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``title`` from a table with one row per movie; null for a movie that it lacks."""
     return lookup(rows, titles.select("movie_id", "title"), "movie_id", "left")
+
+
+def _token_rows(movies: DataFrame, tokens: Column) -> DataFrame:
+    rows = movies.select("movie_id", F.explode(tokens).alias("token"))
+    return rows.select("movie_id", trimmed("token").alias("genre"))

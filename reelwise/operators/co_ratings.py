@@ -7,11 +7,14 @@ Cells are read several times, so they should be materialized. Callers aggregate
 stage that produces them, and no history is ever cut short.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import matrix
-from reelwise.operators.joins import lookup, tiled_join, tiled_self_join
+from reelwise.operators.joins import lookup
+from reelwise.operators.tiling import STRIP_ROWS, tiled_join, tiled_self_join
 from reelwise.sources.workspace import materialize
 
 PAIR = ["movie_a", "movie_b"]
@@ -20,9 +23,17 @@ PAIR = ["movie_a", "movie_b"]
 _MOST_PROBED = 16
 
 
-def ascending(cells: DataFrame) -> DataFrame:
+class Division(NamedTuple):
+    """The ``dominant`` users, and the `ascending` co-ratings of all the ``others``."""
+
+    dominant: list[int]
+    others: DataFrame
+
+
+def ascending(cells: DataFrame, longest_history: int | None = None) -> DataFrame:
     """The co-ratings with ``movie_a < movie_b``, for jobs whose result is the whole model."""
-    return tiled_self_join(cells.withColumnRenamed("movie_id", "movie"), ["user_id"], "movie")
+    renamed = cells.withColumnRenamed("movie_id", "movie")
+    return tiled_self_join(renamed, ["user_id"], "movie", largest_key=longest_history)
 
 
 def between(cells_a: DataFrame, cells_b: DataFrame) -> DataFrame:
@@ -31,9 +42,20 @@ def between(cells_a: DataFrame, cells_b: DataFrame) -> DataFrame:
     return matches.where(F.col("movie_a") != F.col("movie_b"))
 
 
-def starting_at(cells: DataFrame, movies: DataFrame) -> DataFrame:
-    """The co-ratings whose ``movie_a`` is one of ``movies``: linear in a history's length."""
-    return between(cells.join(movies.select("movie_id"), "movie_id", "left_semi"), cells)
+def starting_at(cells: DataFrame, movies: DataFrame, few: int = STRIP_ROWS) -> DataFrame:
+    """The co-ratings whose ``movie_a`` is one of ``movies``: linear in a history's length.
+
+    Up to ``few`` movies become a filter on the scan, and bound every cell's matches, so that a
+    plain lookup will do. More than that are joined in tiles. Cells need not be materialized.
+    """
+    wanted = movies.select("movie_id").distinct()
+    listed = [row.movie_id for row in wanted.limit(few + 1).collect()]
+    if len(listed) > few:
+        cells = materialize(cells)
+        return between(lookup(cells, wanted, "movie_id", "left_semi"), cells)
+    anchors = cells.where(F.col("movie_id").isin(listed))
+    matches = lookup(_side(cells, "b"), _side(anchors, "a"), "user_id")
+    return matches.where(F.col("movie_a") != F.col("movie_b"))
 
 
 def of_pairs(pairs: DataFrame, cells_a: DataFrame, cells_b: DataFrame | None = None) -> DataFrame:
@@ -48,13 +70,11 @@ def supported(cells: DataFrame, min_users: int) -> DataFrame:
     Such a pair also has raters besides the few with the longest histories. So when those few
     would cause most of the work, the others propose the pairs and the few are only probed.
     """
-    probed = dominant_users(cells, min(min_users // 2, _MOST_PROBED))
-    if not probed:
-        return ascending(cells)
-    is_probed = F.col("user_id").isin(probed)
-    others = ascending(cells.where(~is_probed))
-    proposed = others.groupBy(*PAIR).count().where(F.col("count") >= min_users - len(probed))
-    return others.unionByName(of_pairs(proposed, cells.where(is_probed)))
+    dominant, others = divide(cells, min(min_users // 2, _MOST_PROBED))
+    if not dominant:
+        return others
+    proposed = others.groupBy(*PAIR).count().where(F.col("count") >= min_users - len(dominant))
+    return others.unionByName(of_pairs(proposed, cells.where(F.col("user_id").isin(dominant))))
 
 
 def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
@@ -63,19 +83,21 @@ def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
     return materialize(lookup(cells, audiences, "movie_id"))
 
 
-def dominant_users(cells: DataFrame, at_most: int) -> list[int]:
-    """Up to ``at_most`` users, each with more co-ratings than all the remaining users together."""
-    if at_most < 1:
-        return []
-    work = matrix.history_lengths(cells).select("user_id", F.pow("movie_count", 2).alias("work"))
-    heaviest = (
-        work.orderBy(F.desc("work"), "user_id")
-        .limit(at_most)
-        .withColumn("all_work", work.select(F.sum("work")).scalar())
+def divide(cells: DataFrame, at_most: int) -> Division:
+    """Set aside ``at_most`` users, each with more co-ratings than the remaining users together."""
+    lengths = matrix.history_lengths(cells)
+    longest = (
+        lengths.orderBy(F.desc("movie_count"), "user_id")
+        .limit(at_most + 1)
+        .withColumn("all_work", lengths.select(F.sum(F.pow("movie_count", 2))).scalar())
         .collect()
     )
-    heavy_work = sum(user.work for user in heaviest)
-    return [user.user_id for user in heaviest if user.work > user.all_work - heavy_work]
+    heavy = longest[:at_most]
+    heavy_work = sum(user.movie_count**2 for user in heavy)
+    dominant = [user.user_id for user in heavy if user.movie_count**2 > user.all_work - heavy_work]
+    longest_other = max((user.movie_count for user in longest[len(dominant) :]), default=0)
+    others = cells.where(~F.col("user_id").isin(dominant))
+    return Division(dominant, ascending(others, longest_other))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

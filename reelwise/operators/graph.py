@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import audiences, matrix
 from reelwise.operators.co_ratings import PAIR
-from reelwise.operators.joins import lookup
-from reelwise.sources.workspace import iterate, materialize
+from reelwise.operators.joins import kept_in_place, lookup
+from reelwise.sources.workspace import checkpointed, materialize
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def core(cells: DataFrame, min_ratings: int = 5) -> DataFrame:
@@ -85,19 +87,18 @@ def neighbour_pagerank(
     links = materialize(stays.union(lists.select(*PAIR, share)))
     nodes = links.groupBy("movie_id").agg((F.max("share") == 0).alias("is_isolated"))
     count, isolated = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if("is_isolated")).first()
-    floor = 1 / count
+    inflow = F.sum(F.col("pagerank") * F.col("share"))
 
-    def step(ranks: DataFrame) -> DataFrame:
-        nonlocal floor
-        floor = (1 - damping + damping * isolated * floor) / count
-        inflow = F.sum(F.col("pagerank") * F.col("share"))
-        return (
-            links.join(ranks, "movie_id")
-            .groupBy(F.col("target").alias("movie_id"))
-            .agg((floor + damping * inflow).alias("pagerank"))
-        )
-
-    return iterate(nodes.select("movie_id", F.lit(floor).alias("pagerank")), step, steps, 10)
+    floor = 1 / count
+    ranks = nodes.select("movie_id", F.lit(floor).alias("pagerank"))
+    with kept_in_place(links, "movie_id") as follow:
+        for step in range(1, steps + 1):
+            floor = (1 - damping + damping * isolated * floor) / count
+            targets = follow(ranks).groupBy(F.col("target").alias("movie_id"))
+            ranks = targets.agg((floor + damping * inflow).alias("pagerank"))
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                ranks = checkpointed(ranks)
+    return ranks
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,16 +1,14 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-few joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.sources.workspace import materialize
 
-# A group is cut into strips of about this many rows, so a tile yields about its square in pairs.
-STRIP_ROWS = 512
-
-TILE = ["_row", "_column"]
+Joiner = Callable[[DataFrame], DataFrame]
 
 
 def lookup(
@@ -21,7 +19,7 @@ def lookup(
     Spark broadcasts the table if it measures below the session's threshold, and otherwise splits
     the hot key's partition adaptively. But it declines to split when the join shares its
     partitioning with an aggregation before or after it, which is the usual case here. Joining on
-    a hash of the key as well gives the join a partitioning of its own, so the split always applies.
+    a hash of the key as well gives the join a partitioning of its own, so that it can be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.hash(*keys)
@@ -44,107 +42,50 @@ def stream_lookup(
     table = materialize(table)
     if table.count() <= broadcast_rows:
         return stream.join(F.broadcast(table), on)
-    dealt = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
+    dealt = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [on, "_salt"]).drop("_salt")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int = STRIP_ROWS
-) -> DataFrame:
-    """Inner join in which a key may have many distinct rows on both sides.
-
-    Adaptive splitting looks at a join's input, and misses a key whose output alone is large. Here
-    each side of such a key is cut into strips, and every two strips meet in a tile of their own,
-    so that all tasks share the key's work. Small keys are one tile and are not copied.
-    """
-    left_tiles, right_tiles = into_tiles(left, right, on, strip_rows)
-    return left_tiles.join(right_tiles.hint("merge"), [*on, *TILE]).drop(*TILE)
-
-
-def into_tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Copy each row to the tiles of its strip, which the key and the `TILE` columns identify.
+@contextmanager
+def kept_in_place(rows: DataFrame, key: str) -> Iterator[Joiner]:
+    """Shuffle ``rows`` once, and yield a function that joins tables to them without moving them.
 
-    Both inputs are read twice, so they should be stored tables or cheap to compute.
+    This is for loops. An integer ``key`` with more than one partition's fair share of the rows is
+    salted over as many partitions as it needs; there are fewer such keys than partitions. The
+    rows are cached with their lineage, so a lost executor's part is rebuilt. Results must be
+    stored before the block ends.
     """
-    sides = left.select(*on, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*on, F.lit(False).alias("_is_left"))
-    )
-    grids = sides.groupBy(*on).agg(
-        _strip_count(F.count_if("_is_left"), strip_rows).alias("_rows"),
-        _strip_count(F.count_if(~F.col("_is_left")), strip_rows).alias("_columns"),
-    )
-    large = materialize(grids.where(F.col("_rows") * F.col("_columns") > 1))
-
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(side, large, on, "left")
-        tiles = sized.select(
-            *side.columns,
-            _own_strip(side.columns, f"{own}s").alias(own),
-            _every_strip(f"{other}s").alias(other),
-        )
-        return _over_all_tasks(tiles, *on, *TILE)
-
-    return spread(left, "_row", "_column"), spread(right, "_column", "_row")
-
-
-def tiled_self_join(
-    rows: DataFrame, on: Sequence[str], item: str, strip_rows: int = STRIP_ROWS
-) -> DataFrame:
-    """Match each row with the rows of the same key that have a greater ``item``.
-
-    Columns other than the key appear twice, as ``<name>_a`` and ``<name>_b``. Large keys are cut
-    as in `tiled_join`, but into a triangle of tiles, and one shuffle serves both sides.
-    """
-    sizes = rows.groupBy(*on).agg(_strip_count(F.count("*"), strip_rows).alias("_strips"))
-    large = materialize(sizes.where(F.col("_strips") > 1))
-    copies = lookup(rows, large, on, "left").select(
-        *rows.columns,
-        _own_strip(rows.columns, "_strips").alias("_own"),
-        _every_strip("_strips").alias("_other"),
-    )
-    low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
-    tiles = _over_all_tasks(copies.withColumn("_tile", high * high + low), *on, "_tile")
-
-    values = [name for name in rows.columns if name not in on]
-    side_a, side_b = (
-        tiles.withColumnsRenamed({name: name + suffix for name in [*values, "_own", "_other"]})
-        for suffix in ("_a", "_b")
-    )
-    matches = side_a.join(side_b.hint("merge"), [*on, "_tile"]).where(
-        (F.col(f"{item}_a") < F.col(f"{item}_b")) & (F.col("_own_a") == F.col("_other_b"))
-    )
-    return matches.select(*on, *(name + suffix for name in values for suffix in ("_a", "_b")))
-
-
-def head_join(rows: DataFrame, queue: DataFrame, strip_rows: int = STRIP_ROWS) -> DataFrame:
-    """Match each row with the head of a numbered ``queue``, up to ``position <= reach``.
-
-    As a plain inequality this would be a nested-loop join. Here each row asks for its positions
-    one strip at a time, so a long reach is spread over the tasks as well.
-    """
-    starts = F.sequence(F.lit(1).cast("long"), F.col("reach"), F.lit(strip_rows))
-    strips = rows.where(F.col("reach") > 0).withColumn("_start", F.explode(starts))
-    positions = F.sequence("_start", F.least(F.col("_start") + strip_rows - 1, F.col("reach")))
-    requests = _over_all_tasks(strips, *strips.columns).withColumn("position", F.explode(positions))
-    return lookup(requests, queue, "position").drop("_start")
-
+    fair_share = rows.count() // partition_count(rows) + 1
+    needs = rows.groupBy(key).agg(F.ceil(F.count("*") / fair_share).alias("salts"))
+    hot = ", ".join(f"{row[key]}L, {row.salts}L" for row in needs.where("salts > 1").collect())
+    keys = [key, "_salt"] if hot else [key]
+    if hot:
+        salts = F.expr(f"coalesce(try_element_at(map({hot}), {key}), 1L)")
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    placed = over_all_tasks(rows, *keys).sortWithinPartitions(*keys).persist()
 
-def _strip_count(rows: Column, strip_rows: int) -> Column:
-    return F.ceil(rows / strip_rows)
+    def join(table: DataFrame) -> DataFrame:
+        if hot:
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return placed.join(table.hint("merge"), keys).drop("_salt")
 
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
 
-def _own_strip(columns: Sequence[str], strips: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.coalesce(strips, F.lit(1)))
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _every_strip(strips: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(strips, F.lit(1)) - 1))
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies rows.
 
-def _over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Name the partition count, or Spark merges small partitions whose output is not small."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    Naming the count keeps Spark from merging partitions that are small only before that step.
+    """
+    return rows.repartition(partition_count(rows), *keys)

@@ -49,9 +49,7 @@ def activity_tallies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Giving every movie that extra genre yields both kinds of figure from one pass over the ratings.
     """
-    mentions = catalogue.genre_mentions(movies)
-    every_movie = movies.select("movie_id").distinct()
-    genres = mentions.unionByName(every_movie, allowMissingColumns=True)
+    genres = catalogue.mentions_with_overall(movies)
     by_genre = lookup(ratings, genres, "movie_id", "left").fillna({"mentions": 1})
     return by_genre.groupBy("genre", "user_id").agg(*genre_tallies())
 

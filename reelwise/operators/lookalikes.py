@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import matrix
-from reelwise.operators.joins import lookup, tiled_join, tiled_self_join
+from reelwise.operators.joins import lookup
+from reelwise.operators.tiling import tiled_join, tiled_self_join
 from reelwise.sources.workspace import materialize
 
 _FIGURES = ["shared_movies", "jaccard"]

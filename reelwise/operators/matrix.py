@@ -44,6 +44,11 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return newest.drop("rank")
 
 
+def stored_latest(ratings: DataFrame) -> DataFrame:
+    """Each cell's latest ``rating``, materialized for work that reads it many times."""
+    return materialize(latest_ratings(ratings).drop("ts"))
+
+
 def holdout_split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The latest ratings, divided into training rows and test rows by their timestamp's fold."""
     latest = materialize(latest_ratings(ratings))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import best_first, cosine, weighted_mean
 from reelwise.operators import catalogue, co_ratings, matrix
-from reelwise.operators.joins import lookup, tiled_join
+from reelwise.operators.joins import lookup
 from reelwise.operators.matrix import CELL
 from reelwise.operators.ranking import top_k
 from reelwise.operators.recommender import LIST_LENGTH, best_per_user, unseen
+from reelwise.operators.tiling import tiled_join
 from reelwise.sources.workspace import materialize
 
 
@@ -21,7 +22,7 @@ def slope_one(
     former plus their own difference between the two. Differences are summed per pair of movies
     before any person is joined, so the archive is read once however many people there are.
     """
-    latest = materialize(matrix.latest_ratings(ratings).drop("ts"))
+    latest = matrix.latest_ratings(ratings).drop("ts")
     differences = (
         co_ratings.starting_at(latest, profiles)
         .groupBy(*co_ratings.PAIR)

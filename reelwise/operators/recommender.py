@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import best_first
 from reelwise.operators import catalogue, matrix, neighbours, similarity
-from reelwise.operators.joins import head_join, lookup
+from reelwise.operators.joins import lookup
 from reelwise.operators.matrix import CELL
 from reelwise.operators.ranking import top_k, with_position
+from reelwise.operators.tiling import head_join
 from reelwise.sources.workspace import materialize
 
 LIST_LENGTH = 50

@@ -65,8 +65,7 @@ def item_similarities(ratings: DataFrame) -> DataFrame:
 
 def similarities_from(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The slice of the model that leads from one of ``movies`` (``movie_a``) to any other movie."""
-    cells = materialize(matrix.summed_cells(ratings))
-    return from_co_ratings(co_ratings.starting_at(cells, movies))
+    return from_co_ratings(co_ratings.starting_at(matrix.summed_cells(ratings), movies))
 
 
 def opening_pairs(ratings: DataFrame, order: str) -> DataFrame:
@@ -90,7 +89,7 @@ def opening_similarities(ratings: DataFrame, order: str) -> DataFrame:
 
 def supported_similarities(ratings: DataFrame, min_users: int) -> DataFrame:
     """The similarity, by latest ratings, of the pairs with at least ``min_users`` common raters."""
-    latest = materialize(matrix.latest_ratings(ratings).drop("ts"))
+    latest = matrix.stored_latest(ratings)
     pairs = co_ratings.supported(co_ratings.of_popular_movies(latest, min_users), min_users)
     measured = pairs.groupBy(*PAIR).agg(
         _cosine_of("rating_a", "rating_b").alias("similarity"), F.count("*").alias("co_raters")
@@ -106,7 +105,7 @@ def centred_similarities(ratings: DataFrame, min_users: int = 3) -> DataFrame:
     over the common raters. The latter uses Spark's running moments, which stay exactly zero for
     equal ratings where the textbook difference of sums would leave noise.
     """
-    latest = materialize(matrix.latest_ratings(ratings).drop("ts"))
+    latest = matrix.stored_latest(ratings)
     user_means = latest.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
     centred = lookup(latest, user_means, "user_id", "left").select(
         *latest.columns, (F.col("rating") - F.col("user_mean")).alias("offset")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import catalogue, leaderboards
-from reelwise.operators.joins import lookup, tiled_self_join
+from reelwise.operators.joins import lookup
+from reelwise.operators.tiling import tiled_self_join
 from reelwise.sources.workspace import materialize
 
 # 2**15 HyperLogLog registers take 32 kB and have a standard error of 0.6%.

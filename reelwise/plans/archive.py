@@ -6,7 +6,7 @@ from reelwise.functions.epoch import fold_of
 from reelwise.operators import baselines, histories, leaderboards, lookalikes, matrix, statistics
 from reelwise.sources.dataset import load_movies, load_ratings, read_table
 from reelwise.sources.tables import store
-from reelwise.sources.workspace import materialize, output_folder
+from reelwise.sources.workspace import output_folder
 
 
 def rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,9 @@ def sample_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each movie's quality from each user's generosity."""
-    latest = materialize(matrix.latest_ratings(load_ratings(spark, data_dir)))
-    return baselines.fit_baseline(latest).as_table()
+    return baselines.fit_baseline(matrix.stored_latest(load_ratings(spark, data_dir))).as_table()
 
 
 def robust_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie means that resist raids, by giving less weight to users far from the consensus."""
-    return baselines.robust_means(materialize(matrix.latest_ratings(load_ratings(spark, data_dir))))
+    return baselines.robust_means(matrix.stored_latest(load_ratings(spark, data_dir)))

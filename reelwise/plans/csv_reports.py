@@ -7,7 +7,7 @@ functions run them on the exports that a data folder has archived as line tables
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import catalogue, leaderboards, recommender, similarity
-from reelwise.sources import csv_files, line_archive, reports
+from reelwise.sources import csv_files, files, line_archive, reports
 from reelwise.sources.csv_files import MOVIES_FILE, RATINGS_FILE
 from reelwise.sources.workspace import materialize, output_folder, scratch_folder
 
@@ -22,6 +22,7 @@ def leaderboard_from_files(
     strict: bool = False,
 ) -> DataFrame:
     """Write one of the genre leaderboards as a single text file, and return its rows."""
+    files.require_absent(spark, output_dir)
     ratings = csv_files.read_ratings_csv(spark, ratings_file, strict)
     movies = csv_files.read_movies_csv(spark, movies_file, strict)
     leaders = materialize(leaderboards.leaderboard(ratings, movies, board, k))
@@ -46,6 +47,7 @@ def recommendations_from_files(
     ``k`` most similar profile movies only. ``opening_pairs_only`` is a legacy mode: a user links
     only the movie of their first line to that of their second, and seen movies may return.
     """
+    files.require_absent(spark, output_dir)
     profile = csv_files.read_profile_csv(spark, personal_file, strict)
     ratings = csv_files.read_ratings_csv(spark, f"{csv_dir}/{RATINGS_FILE}", strict)
     movies = csv_files.read_movies_csv(spark, f"{csv_dir}/{MOVIES_FILE}", strict)

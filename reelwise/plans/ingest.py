@@ -17,10 +17,6 @@ _PARSERS = {
 }
 
 
-class RejectedLinesError(ValueError):
-    """Strict validation found lines that the jobs would drop."""
-
-
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the ratings CSV files into a typed table, without headers and malformed lines."""
     ratings = csv_files.read_ratings_csv(spark, line_archive.unpack(spark, data_dir, "rating_lines"))
@@ -49,5 +45,5 @@ def rejected_lines(
     folder = output_folder(spark, output_dir, "quarantine")
     quarantine = store(reduce(DataFrame.unionByName, by_source), folder)
     if strict and (count := quarantine.count()):
-        raise RejectedLinesError(f"{count} lines were rejected; they are listed in {folder}.")
+        raise csv_files.RejectedLinesError(f"{count} lines were rejected; see {folder}.")
     return quarantine

@@ -11,9 +11,21 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+    """Whether a file or folder is there, or anything matches if the path is a pattern."""
     file_system, hadoop_path = locate(spark, path)
-    return file_system.exists(hadoop_path)
+    return bool(file_system.globStatus(hadoop_path))
+
+
+def require_present(spark: SparkSession, path: str) -> None:
+    """Fail with a plain message if an input is missing."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no input at {path}.")
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail before any work is done if an output would overwrite something."""
+    if exists(spark, path):
+        raise FileExistsError(f"The output folder {path} exists already.")
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,7 @@ as finished. So a stopped write leaves the earlier table readable, and a write t
 batch name happens once however often it is retried. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -22,6 +23,7 @@ COMPACT_AFTER = 32
 
 _FULL = "full"
 _PART = "part"
+_FOLDER_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({_FULL}|{_PART})-(.*)")
 
 
 class _Write(NamedTuple):
@@ -113,8 +115,9 @@ class Table:
     def _writes(self) -> list[_Write]:
         writes = []
         for name in files.finished_folders(self.spark, self.path):
-            number, _, kind, batch = name.split("-", 3)
-            writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))
+            if match := _FOLDER_NAME.fullmatch(name):
+                number, kind, batch = match.groups()
+                writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))
         return sorted(writes)
 
     def _live_writes(self, before: str | None = None) -> list[_Write]:

@@ -5,7 +5,7 @@ Nothing here lives on an executor's own disk, so losing executors never loses a
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,19 +56,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, cut_every: int = 5
-) -> DataFrame:
-    """Apply ``step`` repeatedly, storing the state now and then and at the end.
-
-    Steps between two cuts form one plan, in which they share the shuffles of their fixed inputs.
-    A step must use the state only once, or the plan would double each time.
-    """
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % cut_every == 0 or done == times:
-            state = materialize(state)
-    return state
+def checkpointed(state: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state with a reliable checkpoint in the shared folder."""
+    context = state.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(state.sparkSession))
+    return state.checkpoint()
 
 
 @contextmanager

@@ -2,15 +2,19 @@
 
 import os
 from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelwise.sources import schemas
 from reelwise.sources.dataset import table_path
+from reelwise.sources.tables import Table
 
 
 def arrow_table(rows, schema):
@@ -21,7 +25,7 @@ def arrow_table(rows, schema):
 def frame(spark, rows, schema):
     """A DataFrame from tuples. Going through Arrow needs no Python workers."""
     if isinstance(schema, str):
-        schema = schemas.StructType.fromDDL(schema)
+        schema = StructType.fromDDL(schema)
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
@@ -99,3 +103,21 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def crash_before_write(number):
+    """Make the block's table write with this number, counted from 1, fail before it starts."""
+    write, writes = Table._write, count(1)
+
+    def failing(*arguments):
+        if next(writes) == number:
+            raise Crash
+        write(*arguments)
+
+    with patch.object(Table, "_write", failing):
+        yield
