@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import best_first, cosine
-from reelwise.operators import audiences, matrix, recommender
+from reelwise.operators import audiences, matrix, neighbours, recommender
+from reelwise.operators.co_ratings import PAIR
 from reelwise.operators.joins import lookup
 from reelwise.operators.matrix import CELL
 from reelwise.operators.ranking import top_k
@@ -31,18 +32,21 @@ def beyond_blockbusters(
     )
     seen = materialize(lookup(niche, users, "user_id", "left_semi"))
 
-    linked = lookup(seen.withColumnRenamed("movie_id", "movie_a"), _links(niche, k), "movie_a")
-    scored = linked.groupBy("user_id", F.col("movie_b").alias("movie_id")).agg(
-        F.round(F.sum("strength"), 6).alias("score")
-    )
-    best = materialize(recommender.best_per_user(recommender.unseen(scored, seen), n))
+    def best_offers(offers: DataFrame) -> DataFrame:
+        scored = offers.groupBy(*CELL).agg(
+            F.round(F.sum("similarity"), 6).alias("score"),
+            F.bool_and(F.col("similarity").isNotNull()).alias("is_new"),
+        )
+        return recommender.best_per_user(scored.where("is_new"), n)
+
+    best = materialize(neighbours.follow_lists(_links(niche, k), seen, best_offers))
     short = users.join(best.where(F.col("rank") == n), "user_id", "left_anti")
     lists = recommender.filled_up(best, recommender.popular_fill(short, seen, queue, n), n)
     return lists.fillna({"score": 0.0}).select("user_id", "rank", "movie_id", "score")
 
 
 def _links(cells: DataFrame, k: int) -> DataFrame:
-    strength = cosine(F.col("shared_users"), F.col("audience_a").cast("double"), F.col("audience_b"))
-    pairs = audiences.directed(audiences.overlaps(cells, 2)).withColumn("strength", strength)
-    strongest = top_k(pairs, ["movie_a"], [best_first("strength"), "movie_b"], k)
-    return materialize(strongest.select("movie_a", "movie_b", "strength"))
+    likeness = cosine(F.col("shared_users"), F.col("audience_a").cast("double"), F.col("audience_b"))
+    pairs = audiences.directed(audiences.overlaps(cells, 2)).withColumn("similarity", likeness)
+    closest = top_k(pairs, ["movie_a"], [best_first("similarity"), "movie_b"], k)
+    return materialize(neighbours.as_lists(closest.select(*PAIR, "rank", "similarity")))

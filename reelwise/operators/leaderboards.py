@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.epoch import utc_year
 from reelwise.functions.numeric import best_first, rounded_mean
 from reelwise.operators import catalogue
-from reelwise.operators.joins import lookup
+from reelwise.operators.joins import lookup, partition_count
 from reelwise.operators.ranking import ranked_list, top_k
 from reelwise.sources.workspace import materialize
 
@@ -98,7 +98,7 @@ def all_leaderboards(ratings: DataFrame, movies: DataFrame, k: int = BOARD_LENGT
         )
         for board, metric in BOARD_METRICS.items()
     ]
-    entries = full_activity(ratings, movies).select(
+    entries = _contenders(full_activity(ratings, movies), k).select(
         "genre", "user_id", "genre_count", F.inline(F.array(*boards))
     )
     order = [F.desc("genre_count"), F.desc("metric"), "user_id"]
@@ -160,3 +160,13 @@ def best_movies(
     return catalogue.with_titles(best, catalogue.greatest_titles(movies)).select(
         "genre", "rank", "movie_id", "title", "rating_count", "score"
     )
+
+
+def _contenders(activity: DataFrame, k: int) -> DataFrame:
+    """Drop the users whom ``k`` others beat on count alone, since no metric can save them.
+
+    Ties must all stay and may be many, so each user is compared with one share of the users only.
+    """
+    share = F.pmod(F.hash("user_id"), F.lit(partition_count(activity)))
+    place = F.rank().over(Window.partitionBy("genre", share).orderBy(F.desc("genre_count")))
+    return activity.withColumn("place", place).where(F.col("place") <= k).drop("place")

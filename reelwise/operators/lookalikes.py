@@ -12,8 +12,6 @@ from reelwise.operators.joins import lookup
 from reelwise.operators.tiling import tiled_join, tiled_self_join
 from reelwise.sources.workspace import materialize
 
-_FIGURES = ["shared_movies", "jaccard"]
-
 
 def lookalike_pairs(
     ratings: DataFrame,
@@ -30,10 +28,10 @@ def lookalike_pairs(
     cells = materialize(matrix.rated_cells(ratings))
     accounts = materialize(_accounts(cells, min_movies))
     representatives = accounts.where(F.col("user_id") == F.col("kind"))
-    histories = materialize(lookup(cells, representatives, "user_id").drop("user_id"))
+    histories = lookup(cells, representatives, "user_id").drop("user_id")
 
-    proposed = _proposed(histories, min_jaccard, bands, band_width)
-    alike = materialize(_measured(proposed, histories).where(F.col("jaccard") >= min_jaccard))
+    proposed = materialize(_proposed(histories, min_jaccard, bands, band_width))
+    alike = materialize(_measured(proposed, cells).where(F.col("jaccard") >= min_jaccard))
     return _copies(accounts).unionByName(_members_of(alike, accounts))
 
 
@@ -56,16 +54,18 @@ def _proposed(histories: DataFrame, min_jaccard: float, bands: int, width: int)
     ]
     signatures = histories.groupBy("kind", "size").agg(F.array(*keys).alias("keys"))
     buckets = materialize(signatures.select("kind", "size", F.explode("keys").alias("bucket")))
+    crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    sharing = materialize(lookup(buckets, materialize(crowded), "bucket", "left_semi"))
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    met = tiled_self_join(buckets, ["bucket"], "kind").where(size_ratio >= min_jaccard)
+    met = tiled_self_join(sharing, ["bucket"], "kind").where(size_ratio >= min_jaccard)
     return met.drop("bucket").distinct()
 
 
-def _measured(pairs: DataFrame, histories: DataFrame) -> DataFrame:
-    first, second = (
-        histories.select(F.col("kind").alias(name), "movie_id") for name in ("kind_a", "kind_b")
-    )
-    common = lookup(lookup(first, materialize(pairs), "kind_a"), second, ["kind_b", "movie_id"])
+def _measured(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Count the proposed pairs' common movies, shuffling only the histories that take part."""
+    first, second = (cells.withColumnRenamed("user_id", kind) for kind in ("kind_a", "kind_b"))
+    involved = lookup(second, pairs.select("kind_b").distinct(), "kind_b", "left_semi")
+    common = lookup(lookup(first, pairs, "kind_a"), involved, ["kind_b", "movie_id"])
     counts = common.groupBy(*pairs.columns).agg(F.count("*").alias("shared_movies"))
     either = F.col("size_a") + F.col("size_b") - F.col("shared_movies")
     return counts.withColumn("jaccard", F.col("shared_movies") / either)
@@ -88,5 +88,6 @@ def _members_of(alike: DataFrame, accounts: DataFrame) -> DataFrame:
     return tiled_join(half_expanded, second, ["kind_b"]).select(
         F.least("first", "second").alias("user_a"),
         F.greatest("first", "second").alias("user_b"),
-        *_FIGURES,
+        "shared_movies",
+        "jaccard",
     )

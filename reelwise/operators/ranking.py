@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.joins import partition_count
 from reelwise.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -18,10 +19,8 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
     """
     if k < 1:
         raise ValueError(f"A top list needs a length of at least 1, not {k}.")
-    settings = rows.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts))
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(partition_count(rows)))
         rows = _first_rows(rows, [*group, salt], order, k).drop("rank")
     return _first_rows(rows, group, order, k)
 

@@ -93,18 +93,17 @@ def titled(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def recommend_from_lists(
-    lists: DataFrame, tastes: DataFrame, seen: DataFrame, n: int = LIST_LENGTH
-) -> DataFrame:
-    """Top ``n`` for any number of users, from short neighbour ``lists``: linear in the ratings.
+def recommend_from_lists(lists: DataFrame, tastes: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Top ``n`` unseen movies for any number of users, from stored neighbour ``lists``.
 
-    Seen movies ride through the scoring aggregation as markers, which spares a second shuffle
-    and the sort of an anti-join between two tables as large as the archive.
+    ``tastes`` are materialized summed cells. A cell with no ratings just marks a movie as seen.
     """
-    markers = seen.select(*CELL, F.lit(True).alias("is_seen"))
-    evidence = gather_evidence(lists, tastes).unionByName(markers, allowMissingColumns=True)
-    predictions = predict(evidence, F.max("is_seen").alias("is_seen"))
-    return best_per_user(predictions.where(F.col("is_seen").isNull()), n)
+
+    def best(evidence: DataFrame) -> DataFrame:
+        predictions = predict(evidence, F.bool_or(F.col("similarity").isNull()).alias("is_seen"))
+        return best_per_user(predictions.where(~F.col("is_seen")), n)
+
+    return neighbours.follow_lists(lists, tastes, best)
 
 
 def with_reasons(ratings: DataFrame, profiles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:

@@ -138,10 +138,11 @@ def bursts(
     )
 
     users = ratings.groupBy("user_id").agg((F.min("movie_id") == F.max("movie_id")).alias("is_lone"))
+    visits = dated.select("user_id", *day).distinct()
     lone = (
-        lookup(dated, users.where("is_lone"), "user_id", "left_semi")
+        lookup(visits, users.where("is_lone"), "user_id", "left_semi")
         .groupBy(*day)
-        .agg(F.count_distinct("user_id").alias("lone_users"))
+        .agg(F.count("*").alias("lone_users"))
     )
     return (
         flooded.join(lone, day, "left")

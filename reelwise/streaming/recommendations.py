@@ -55,7 +55,7 @@ class LiveRecommendations(TableJob):
         """Store the archive's neighbour lists and who has seen what. A resumed job keeps its own."""
         if _ARCHIVE not in self._neighbours.batches():
             self._archive.replace(matrix.summed_cells(archive), _ARCHIVE)
-            self._neighbours.replace(neighbours.nearest(self._archive.read()), _ARCHIVE)
+            self._neighbours.replace(neighbours.nearest_lists(self._archive.read()), _ARCHIVE)
 
     def read(self) -> DataFrame:
         return self._lists.read().select("user_id", F.inline("movies"))
@@ -66,9 +66,10 @@ class LiveRecommendations(TableJob):
     def _apply(self, changes: DataFrame, batch: str) -> None:
         self._tastes.add(matrix.summed_cells(changes), batch)
         users = materialize(changes.select("user_id").distinct())
-        tastes = self._tastes.read(matching=users)
-        seen = tastes.unionByName(self._archive.read(matching=users))
-        best = recommender.recommend_from_lists(self._neighbours.read(), tastes, seen, self._n)
+        only_seen = {"n": F.lit(0), "total": F.lit(0.0)}
+        archived = self._archive.read(matching=users).withColumns(only_seen)
+        tastes = materialize(self._tastes.read(matching=users).unionByName(archived).drop("squares"))
+        best = recommender.recommend_from_lists(self._neighbours.read(), tastes, self._n)
         lists = best.groupBy("user_id").agg(ranked_list("movie_id", "score").alias("movies"))
         # A user who has now seen everything on their list needs a row too, to clear the old one.
         self._lists.add(users.join(lists, "user_id", "left"), batch)
