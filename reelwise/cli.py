@@ -39,7 +39,7 @@ _JOB_MODULES = [
 ]
 
 # Options of the run command that are handed to a job as the parameter of the same name.
-_JOB_OPTIONS = ["output_dir", "batch", "interval", "strict"]
+_JOB_OPTIONS = ["output_dir", "model_dir", "batch", "interval", "strict"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -98,16 +98,29 @@ def _parser() -> argparse.ArgumentParser:
     advice.add_argument("--unicode", action="store_true", help="keep titles' non-ASCII characters")
     advice.set_defaults(action=_recommend)
 
+    load = commands.add_parser("import", help="turn CSV files into a folder of Parquet tables")
+    load.add_argument("csv_dir", help="the folder with ratings.csv and movies.csv")
+    load.add_argument("output_dir", help="a new data folder")
+    load.add_argument("--profiles-file", help="personal ratings, laid out like ratings.csv")
+    load.set_defaults(action=_import)
+
+    watch = commands.add_parser("watch", help="load rating CSV files as they land in a folder")
+    watch.add_argument("landing_dir")
+    watch.add_argument("output_dir", help="for the tables and the progress; reuse it to resume")
+    watch.add_argument("--interval", help="keep running, such as every '1 minute'")
+    watch.set_defaults(action=_watch)
+
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=table_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where a job that stores tables or state keeps them")
     run.add_argument("--result-dir", help="store the returned rows here instead of showing some")
+    run.add_argument("--model-dir", help="recommend: use the model that item_cosine stored here")
     run.add_argument("--batch", help="refresh jobs: the name of the data being merged")
     run.add_argument("--interval", help="streaming jobs: keep running, such as every '1 minute'")
     run.set_defaults(action=_run)
 
-    for command in (board, advice, run):
+    for command in (board, advice, load, run):
         command.add_argument("--strict", action="store_true", help="fail on a malformed line")
     commands.add_parser("jobs", help="list the jobs of the run command")
     return parser
@@ -152,6 +165,20 @@ def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(row.line)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    ingest.import_files(
+        spark, arguments.csv_dir, arguments.output_dir, arguments.profiles_file, arguments.strict
+    )
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files.require_present(spark, arguments.landing_dir)
+    ledger = streams.load_landing_folder(
+        spark, arguments.landing_dir, arguments.output_dir, arguments.interval
+    )
+    ledger.show()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     files.require_present(spark, arguments.data_dir)
     result = table_jobs()[arguments.job](spark, arguments.data_dir, **_job_options(arguments))

@@ -20,10 +20,11 @@ class StoredCatalogue:
         """Start from a catalogue with repeated ids, keeping each id's greatest title and genres."""
         entry = F.struct(*(null_if_empty(name).alias(name) for name in ("title", "genres")))
         greatest = movies.groupBy("movie_id").agg(F.max(entry).alias("entry"))
-        self._table.replace(greatest.select("movie_id", "entry.*", F.lit("added").alias("status")), batch)
+        rows = greatest.select("movie_id", "entry.*", F.lit("added").alias("status"))
+        self._table.replace(rows, batch)
 
     def merge(self, export: DataFrame, batch: str) -> None:
-        """Take each exported movie's last line, nulls included. Movies it lacks stay as they are."""
+        """Take each exported movie's last line, nulls included. Other movies stay as they are."""
         entry = F.struct("title", "genres")
         stored = self._table.read().select("movie_id", entry.alias("old"))
         exported = last_listed(export).select("movie_id", entry.alias("new"))
@@ -33,7 +34,8 @@ class StoredCatalogue:
             .when(F.col("old") == F.col("new"), "same")
             .otherwise("changed")
         )
-        merged = stored.join(exported, "movie_id", "full").withColumn("entry", F.coalesce("new", "old"))
+        both = stored.join(exported, "movie_id", "full")
+        merged = both.withColumn("entry", F.coalesce("new", "old"))
         self._table.replace(merged.select("movie_id", "entry.*", status.alias("status")), batch)
 
     def read(self) -> DataFrame:

@@ -19,10 +19,11 @@ class CurrentRatings:
 
     def load(self, archive: DataFrame, batch: str) -> None:
         """Start the table from the archive."""
-        self._table.replace(matrix.latest_ratings(archive).withColumn("status", F.lit("kept")), batch)
+        latest = matrix.latest_ratings(archive)
+        self._table.replace(latest.withColumn("status", F.lit("kept")), batch)
 
     def merge(self, ratings: DataFrame, batch: str) -> None:
-        """Write just the cells for which the batch has a greater ``(ts, rating)`` than the table."""
+        """Write just the cells for which the batch has the greater ``(ts, rating)``."""
         incoming = materialize(matrix.latest_ratings(ratings))
         version = F.struct("ts", "rating")
         stored = self._table.read(matching=incoming.select(*CELL)).select(

@@ -35,7 +35,7 @@ class StoredLeaderboard:
         self._counts.compact()
 
     def read(self) -> DataFrame:
-        """The board, with the newest batch's ``added_count`` and the ``previous_rank`` before it."""
+        """The board, with the newest batch's ``added_count`` and each user's ``previous_rank``."""
         return self._board.read()
 
     def _board_after(self, batch: str) -> DataFrame:

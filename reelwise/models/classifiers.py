@@ -32,14 +32,15 @@ def like_probabilities(training: DataFrame, cells: DataFrame, movies: DataFrame)
         only_guess = 0.5 if liked_share is None else liked_share
         return cells.select(*CELL, F.lit(only_guess).alias("probability"))
 
-    rows = training.select(*CELL, "rating").unionByName(cells.select(*CELL), allowMissingColumns=True)
+    rows = training.select(*CELL, "rating").union(cells.select(*CELL, F.lit(None)))
     features = F.array(
         "movie_lean", "user_lean", "genre_lean", F.log1p("movie_support"), F.log1p("user_support")
     )
     examples = _records(rows, movies, mean).withColumns(
         {"features": array_to_vector(features), "label": liked}
     )
-    model = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(examples.dropna(subset="label"))
+    regression = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4)
+    model = regression.fit(examples.where(F.col("label").isNotNull()))
     predictions = model.transform(examples.where(F.col("label").isNull()))
     return predictions.select(*CELL, vector_to_array("probability")[1].alias("probability"))
 
@@ -60,10 +61,15 @@ def suggest_genres(ratings: DataFrame, movies: DataFrame, held_out: Column) -> D
 
     mixes = materialize(_genre_mixes(cells, training))
     audiences = lookup(cells, targets, "movie_id", "left_semi")
-    votes = lookup(audiences, mixes, "user_id").groupBy("movie_id", "genre").agg(F.sum("share").alias("votes"))
+    votes = (
+        lookup(audiences, mixes, "user_id")
+        .groupBy("movie_id", "genre")
+        .agg(F.sum("share").alias("votes"))
+    )
     usual_share = F.sum("weight") / mixes.select(F.sum("weight")).scalar()
     usual = mixes.groupBy("genre").agg(usual_share.alias("usual_share"))
-    excess = F.col("votes") - F.col("usual_share") * F.sum("votes").over(Window.partitionBy("movie_id"))
+    all_votes = F.sum("votes").over(Window.partitionBy("movie_id"))
+    excess = F.col("votes") - F.col("usual_share") * all_votes
     ballots = lookup(votes, usual, "genre").withColumn("excess", excess)
     winners = top_k(ballots, ["movie_id"], [best_first("excess"), "genre"], 1)
 
@@ -75,18 +81,21 @@ def suggest_genres(ratings: DataFrame, movies: DataFrame, held_out: Column) -> D
 
 def _records(rows: DataFrame, movies: DataFrame, mean: float) -> DataFrame:
     """How far the other ratings of each row's movie, user and user's genres lean from the mean."""
+    surprise = F.col("surprise")
     rows = _with_lean(rows, ["movie_id"], F.col("rating") - mean, F.lit(0.0), "movie")
     rows = materialize(rows.withColumn("surprise", F.col("rating") - mean - F.col("movie_lean")))
-    rows = materialize(_with_lean(rows, ["user_id"], F.col("surprise"), F.lit(0.0), "user"))
+    rows = materialize(_with_lean(rows, ["user_id"], surprise, F.lit(0.0), "user"))
 
     by_genre = lookup(rows, catalogue.movie_genres(movies), "movie_id")
-    by_genre = _with_lean(by_genre, ["user_id", "genre"], F.col("surprise"), F.col("user_lean"), "genre")
+    by_genre = _with_lean(by_genre, ["user_id", "genre"], surprise, F.col("user_lean"), "genre")
     leans = by_genre.groupBy(*CELL).agg(F.avg("genre_lean").alias("genre_lean"))
     records = rows.join(leans, CELL, "left")
     return materialize(records.withColumn("genre_lean", F.coalesce("genre_lean", "user_lean")))
 
 
-def _with_lean(rows: DataFrame, group: list[str], value: Column, prior: Column, name: str) -> DataFrame:
+def _with_lean(
+    rows: DataFrame, group: list[str], value: Column, prior: Column, name: str
+) -> DataFrame:
     """Add the damped mean of ``value`` over the group's other rows, and their number.
 
     Leaving a row's own value out makes training rows look like the rows to be predicted.
@@ -106,6 +115,7 @@ def _genre_mixes(cells: DataFrame, labels: DataFrame) -> DataFrame:
     The windows here and in the vote hold one row per genre.
     """
     parts = labels.withColumn("part", 1 / F.count("*").over(Window.partitionBy("movie_id")))
-    weights = lookup(cells, parts, "movie_id").groupBy("user_id", "genre").agg(F.sum("part").alias("weight"))
+    rated = lookup(cells, parts, "movie_id")
+    weights = rated.groupBy("user_id", "genre").agg(F.sum("part").alias("weight"))
     history = F.sum("weight").over(Window.partitionBy("user_id"))
     return weights.withColumn("share", F.col("weight") / (history + _PRIOR_WEIGHT))

@@ -34,9 +34,11 @@ def movie_communities(ratings: DataFrame, passes: tuple[int, ...] = (3, 2)) -> D
             movies = _best_labels(to_movies, users, "movie_id", total)
         mergers = _mergers(links, users, movies, total)
         merged = lookup(movies, mergers, "label", "left")
-        movies = materialize(merged.select("movie_id", "degree", F.coalesce("host", "label").alias("label")))
+        movies = materialize(merged.withColumn("label", F.coalesce("host", "label")).drop("host"))
 
-    communities = movies.groupBy("label").agg(F.min("movie_id").alias("lowest"), F.count("*").alias("size"))
+    communities = movies.groupBy("label").agg(
+        F.min("movie_id").alias("lowest"), F.count("*").alias("size")
+    )
     members = lookup(movies, communities, "label")
     return (
         cells.select("movie_id")
@@ -69,23 +71,27 @@ def _volumes(nodes: DataFrame) -> DataFrame:
 
 def _best_labels(links: DataFrame, senders: DataFrame, receiver: str, total: int) -> DataFrame:
     """Give each receiver the label to which it has the most links beyond what chance would give."""
+    sender = "movie_id" if receiver == "user_id" else "user_id"
     votes = (
-        lookup(links, senders.drop("degree"), senders.columns[0])
+        lookup(links, senders.drop("degree"), sender)
         .groupBy(receiver, "degree", "label")
         .count()
     )
     surplus = F.col("count") - F.col("degree") * F.col("volume") / total
-    best = top_k(lookup(votes, _volumes(senders), "label"), [receiver], [surplus.desc(), "label"], 1)
+    options = lookup(votes, _volumes(senders), "label")
+    best = top_k(options, [receiver], [surplus.desc(), "label"], 1)
     return materialize(best.select(receiver, "degree", "label"))
 
 
 def _mergers(links: DataFrame, users: DataFrame, movies: DataFrame, total: int) -> DataFrame:
-    """For each ``label`` that gains by it, a larger ``host`` community that is not itself moving."""
+    """For each ``label`` that gains by moving, a larger ``host`` community that stays put."""
     ends = lookup(links, users.select("user_id", F.col("label").alias("a")), "user_id")
     ends = lookup(ends, movies.select("movie_id", F.col("label").alias("b")), "movie_id")
     between = ends.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (label, host)")
     sizes = (
-        _volumes(users).toDF("label", "users").join(_volumes(movies).toDF("label", "movies"), "label")
+        _volumes(users)
+        .toDF("label", "users")
+        .join(_volumes(movies).toDF("label", "movies"), "label")
     )
     options = lookup(between.groupBy("label", "host").count(), sizes, "label")
     options = lookup(options, sizes.toDF("host", "other_users", "other_movies"), "host")
@@ -93,5 +99,6 @@ def _mergers(links: DataFrame, users: DataFrame, movies: DataFrame, total: int)
     gainful = options.withColumn("gain", F.col("count") - by_chance).where(
         "gain > 0 AND (other_movies > movies OR other_movies = movies AND host < label)"
     )
-    wishes = materialize(top_k(gainful, ["label"], [F.desc("gain"), "host"], 1).select("label", "host"))
+    best = top_k(gainful, ["label"], [F.desc("gain"), "host"], 1)
+    wishes = materialize(best.select("label", "host"))
     return lookup(wishes, wishes.select(F.col("label").alias("host")), "host", "left_anti")

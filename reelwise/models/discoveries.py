@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numeric import best_first, cosine
+from reelwise.functions.numeric import best_first
 from reelwise.operators import audiences, matrix, neighbours, recommender
 from reelwise.operators.co_ratings import PAIR
 from reelwise.operators.joins import lookup
@@ -46,7 +46,7 @@ def beyond_blockbusters(
 
 
 def _links(cells: DataFrame, k: int) -> DataFrame:
-    likeness = cosine(F.col("shared_users"), F.col("audience_a").cast("double"), F.col("audience_b"))
+    likeness = F.col("shared_users") / F.sqrt("audience_a") / F.sqrt("audience_b")
     pairs = audiences.directed(audiences.overlaps(cells, 2)).withColumn("similarity", likeness)
     closest = top_k(pairs, ["movie_a"], [best_first("similarity"), "movie_b"], k)
     return materialize(neighbours.as_lists(closest.select(*PAIR, "rank", "similarity")))

@@ -43,7 +43,8 @@ def taste_segments(
 def _mixes(ratings: DataFrame, genres: DataFrame, dimensions: int, min_movies: int) -> DataFrame:
     """Each user's ``mix``: movies per genre axis, scaled to sum to 1. Axis 0 counts the movies."""
     axes = genres.select("movie_id", F.explode(F.array(F.lit(0), "axis")).alias("axis")).distinct()
-    counts = lookup(matrix.rated_cells(ratings), axes, "movie_id").groupBy("user_id", "axis").count()
+    rated = lookup(matrix.rated_cells(ratings), axes, "movie_id")
+    counts = rated.groupBy("user_id", "axis").count()
     users = counts.groupBy("user_id").agg(
         F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         F.sum(F.when(F.col("axis") == 0, F.col("count"))).alias("movie_count"),

@@ -61,7 +61,8 @@ def starting_at(cells: DataFrame, movies: DataFrame, few: int = STRIP_ROWS) -> D
 def of_pairs(pairs: DataFrame, cells_a: DataFrame, cells_b: DataFrame | None = None) -> DataFrame:
     """The co-ratings of the given distinct pairs, found by probing the cells of a few users."""
     with_a = lookup(pairs.select(*PAIR), _side(cells_a, "a"), "movie_a")
-    return lookup(with_a, _side(cells_a if cells_b is None else cells_b, "b"), ["user_id", "movie_b"])
+    side_b = _side(cells_a if cells_b is None else cells_b, "b")
+    return lookup(with_a, side_b, ["user_id", "movie_b"])
 
 
 def supported(cells: DataFrame, min_users: int) -> DataFrame:

@@ -56,10 +56,11 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def audience_clusters(ratings: DataFrame, min_users: int = 3, one_in: int = 5) -> DataFrame:
-    """Connected groups of movies; two are linked if they share one in ``one_in`` of their raters."""
+    """Connected groups of movies, where two that share one in ``one_in`` raters are linked."""
     cells = materialize(matrix.rated_cells(ratings))
     overlaps = audiences.overlaps(cells, min_users)
-    roots = component_roots(overlaps.where(F.col("shared_users") * one_in >= audiences.either_users()))
+    is_link = F.col("shared_users") * one_in >= audiences.either_users()
+    roots = component_roots(overlaps.where(is_link))
     members = (
         cells.select("movie_id")
         .distinct()
@@ -86,7 +87,7 @@ def neighbour_pagerank(
     stays = movies.selectExpr("movie_id", "movie_id AS target", "0.0D AS share")
     links = materialize(stays.union(lists.select(*PAIR, share)))
     nodes = links.groupBy("movie_id").agg((F.max("share") == 0).alias("is_isolated"))
-    count, isolated = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if("is_isolated")).first()
+    count, isolated = nodes.selectExpr("greatest(count(*), 1)", "count_if(is_isolated)").first()
     inflow = F.sum(F.col("pagerank") * F.col("share"))
 
     floor = 1 / count
@@ -111,7 +112,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Reattach each movie's higher neighbours to the lowest id around it."""
     return (
-        lookup(links, _lowest_neighbours(links).withColumnRenamed("movie_b", "movie_a"), "movie_a", "left")
+        lookup(links, _lowest_neighbours(links).toDF("movie_a", "lowest"), "movie_a", "left")
         .select(F.coalesce("lowest", "movie_a").alias("movie_a"), "movie_b")
         .distinct()
     )

@@ -31,16 +31,17 @@ def stream_lookup(
     stream: DataFrame,
     table: DataFrame,
     on: str,
-    broadcast_rows: int = 1_000_000,
+    broadcast_bytes: int = 64 * 2**20,
     salts: int = 32,
 ) -> DataFrame:
     """An inner `lookup` for stateful streams, in which Spark does not adapt plans.
 
-    The table is stored and counted once. Up to ``broadcast_rows`` it is broadcast. Beyond that it
-    is copied ``salts`` times, and each key's rows are dealt out over the copies.
+    The table is stored and measured once. Up to ``broadcast_bytes`` as JSON text it is broadcast.
+    Beyond that it is copied ``salts`` times, and each key's rows are dealt out over the copies.
     """
     table = materialize(table)
-    if table.count() <= broadcast_rows:
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
         return stream.join(F.broadcast(table), on)
     dealt = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -68,7 +69,7 @@ def kept_in_place(rows: DataFrame, key: str) -> Iterator[Joiner]:
     def join(table: DataFrame) -> DataFrame:
         if hot:
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return placed.join(table.hint("merge"), keys).drop("_salt")
+        return placed.join(over_all_tasks(table, *keys).hint("merge"), keys).drop("_salt")
 
     try:
         # Spark relies on a cache's partitioning only once the cache is filled.
@@ -79,8 +80,10 @@ def kept_in_place(rows: DataFrame, key: str) -> Iterator[Joiner]:
 
 
 def partition_count(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions, or its number of cores if it names none."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:

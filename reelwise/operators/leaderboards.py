@@ -74,7 +74,7 @@ def full_activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def rank_users(activity: DataFrame, metric: str | None = None, k: int = BOARD_LENGTH) -> DataFrame:
-    """Each genre's ``k`` users with the most ratings; ties go to the higher metric, then lower id."""
+    """Each genre's ``k`` most active users; a tie goes to the higher metric, then the lower id."""
     figures = ["genre_count", metric] if metric else ["genre_count"]
     order = [*map(F.desc, figures), "user_id"]
     return top_k(activity, ["genre"], order, k).select("genre", "rank", "user_id", *figures)
@@ -83,7 +83,7 @@ def rank_users(activity: DataFrame, metric: str | None = None, k: int = BOARD_LE
 def leaderboard(
     ratings: DataFrame, movies: DataFrame, board: str = "count", k: int = BOARD_LENGTH
 ) -> DataFrame:
-    """One of the boards in `BOARD_METRICS`. Metrics break ties, so boards can list different users."""
+    """One of the `BOARD_METRICS` boards. Metrics break ties, so boards can list different users."""
     metric = BOARD_METRICS[board]
     activity = full_activity if metric in ("total_count", "overall_avg") else genre_activity
     return rank_users(activity(ratings, movies), metric, k)
@@ -147,7 +147,7 @@ def yearly_leaders(ratings: DataFrame, movies: DataFrame, k: int = BOARD_LENGTH)
 def best_movies(
     ratings: DataFrame, movies: DataFrame, k: int = BOARD_LENGTH, prior_ratings: int = 25
 ) -> DataFrame:
-    """Each genre's best movies, as if each also had ``prior_ratings`` ratings at the global mean."""
+    """Each genre's best movies, as if each had ``prior_ratings`` more at the global mean."""
     tallies = materialize(
         ratings.groupBy("movie_id").agg(
             F.count("*").alias("rating_count"), F.sum("rating").alias("total")

@@ -37,7 +37,7 @@ def lookalike_pairs(
 
 def _accounts(cells: DataFrame, min_movies: int) -> DataFrame:
     """Each user's ``size`` and ``kind``, the lowest id with the same 128-bit set fingerprint."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")).alias(f"half_{seed}") for seed in (0, 1)]
+    halves = [F.expr(f"bit_xor(xxhash64({seed}, movie_id)) AS half_{seed}") for seed in (0, 1)]
     users = cells.groupBy("user_id").agg(F.count("*").alias("size"), *halves)
     users = users.where(F.col("size") >= min_movies)
     fingerprint = ["size", "half_0", "half_1"]

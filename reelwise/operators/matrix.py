@@ -35,7 +35,8 @@ def summed_cells(ratings: DataFrame) -> DataFrame:
 
 def merged_cells(cells: DataFrame) -> DataFrame:
     """Combine the `summed_cells` of several batches."""
-    return cells.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares")))
+    sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
+    return cells.groupBy(*CELL).agg(*sums)
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

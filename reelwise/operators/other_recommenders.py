@@ -26,7 +26,7 @@ def slope_one(
     differences = (
         co_ratings.starting_at(latest, profiles)
         .groupBy(*co_ratings.PAIR)
-        .agg(F.sum(F.col("rating_b") - F.col("rating_a")).alias("gain"), F.count("*").alias("votes"))
+        .agg(F.sum(F.expr("rating_b - rating_a")).alias("gain"), F.count("*").alias("votes"))
     )
     own = matrix.latest_ratings(profiles).withColumnRenamed("movie_id", "movie_a")
     vote_total = F.sum(F.col("rating") * F.col("votes") + F.col("gain"))
@@ -61,7 +61,8 @@ def user_based(
         )
         .where((F.col("common") >= min_common) & (F.col("similarity") > 0))
     )
-    closest = top_k(likeness, ["user_id"], [best_first("similarity"), F.desc("common"), "peer"], peers)
+    most_alike_first = [best_first("similarity"), F.desc("common"), "peer"]
+    closest = top_k(likeness, ["user_id"], most_alike_first, peers)
     predictions = (
         lookup(archive, materialize(closest), "peer")
         .groupBy(*CELL)
@@ -75,7 +76,7 @@ def user_based(
 def by_genre_taste(
     ratings: DataFrame, movies: DataFrame, profiles: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Rank the movies nobody has rated by the cosine of their genres and a person's genre weights."""
+    """Rank the movies nobody has rated by the cosine of their genres and a person's taste."""
     genres = materialize(catalogue.movie_genres(movies))
     weights = (
         lookup(profiles, genres, "movie_id")

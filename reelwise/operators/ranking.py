@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import partition_count
@@ -39,7 +39,7 @@ def with_running_total(
     spans several slices carries its earlier total forward. ``order`` must leave no ties.
     """
     sliced = _sorted_slices(rows, group, order)
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _across_slices(group).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group, "_slice")
         .agg(F.sum(amount).alias("_total"))
@@ -60,11 +60,10 @@ def with_next(
 ) -> DataFrame:
     """Add the non-null ``value`` of the group's next row in ascending order; null at the end."""
     sliced = _sorted_slices(rows, group, order)
-    by_slice = Window.partitionBy(*group).orderBy("_slice")
     continued = (
         sliced.groupBy(*group, "_slice")
         .agg(F.min_by(value, F.struct(*order)).alias("_first"))
-        .select(*group, "_slice", F.lead("_first").over(by_slice).alias("_across"))
+        .select(*group, "_slice", F.lead("_first").over(_across_slices(group)).alias("_across"))
     )
     following = F.coalesce(F.lead(value).over(_within_slice(group, order)), "_across")
     return _stitched(sliced, continued, group).select(*rows.columns, following.alias(name))
@@ -81,7 +80,11 @@ def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataF
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
-def _within_slice(group: Sequence[str], order: Order):
+def _across_slices(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("_slice")
+
+
+def _within_slice(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group, "_slice").orderBy(*order)
 
 

@@ -20,14 +20,17 @@ def gather_evidence(similarities: DataFrame, tastes: DataFrame) -> DataFrame:
     ``tastes`` are summed cells, and ``similarities`` lead from ``movie_a`` to ``movie_b``.
     """
     links = similarities.select(
-        F.col("movie_a").alias("source"), F.col("movie_b").alias("movie_id"), "similarity", "co_raters"
+        F.col("movie_a").alias("source"),
+        F.col("movie_b").alias("movie_id"),
+        "similarity",
+        "co_raters",
     )
     rated = tastes.select("user_id", F.col("movie_id").alias("source"), "n", "total")
     return lookup(rated, links, "source")
 
 
 def profile_evidence(ratings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`gather_evidence` for people outside the archive, from just the slice of the model they need."""
+    """`gather_evidence` for people outside the archive, from just their slice of the model."""
     similarities = similarity.similarities_from(ratings, profiles)
     return gather_evidence(similarities, matrix.summed_cells(profiles))
 

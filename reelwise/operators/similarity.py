@@ -48,7 +48,7 @@ def similarity_column() -> Column:
 
 
 def from_sums(sums: DataFrame, *also: str) -> DataFrame:
-    """The pairs that have a ``similarity``, with ``co_raters`` and any columns named in ``also``."""
+    """The pairs that have a ``similarity``, with ``co_raters`` and the columns in ``also``."""
     scored = sums.select(*PAIR, similarity_column().alias("similarity"), "co_raters", *also)
     return scored.where(F.col("similarity").isNotNull())
 

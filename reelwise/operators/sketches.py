@@ -38,7 +38,7 @@ def audiences_by_source(sketches: DataFrame, sources: Sequence[str]) -> DataFram
 def audience_overlaps(sketches: DataFrame) -> DataFrame:
     """The estimated users of both and of either of every two genres, from one sketch per genre."""
     sized = sketches.select(
-        F.lit(0).alias("catalogue"), "genre", "sketch", F.hll_sketch_estimate("sketch").alias("users")
+        F.lit(0).alias("catalogue"), "*", F.hll_sketch_estimate("sketch").alias("users")
     )
     pairs = tiled_self_join(materialize(sized), ["catalogue"], "genre", strip_rows=32)
     either = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))

@@ -43,7 +43,8 @@ def movie_statistics(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count, audience, mean, spread and exact median of every catalogued or rated movie."""
     audiences = matrix.audience_sizes(matrix.rated_cells(ratings))
     catalogued = movies.select("movie_id", F.lit(True).alias("in_catalogue")).distinct()
-    described = _distributions(ratings).join(audiences, "movie_id").join(catalogued, "movie_id", "full")
+    rated = _distributions(ratings).join(audiences, "movie_id")
+    described = rated.join(catalogued, "movie_id", "full")
     return described.fillna({"in_catalogue": False, "rating_count": 0, "audience": 0}).select(
         "movie_id",
         "in_catalogue",
@@ -137,7 +138,8 @@ def bursts(
         & (F.col("rating_count") * prior_days >= F.col("prior_count") * times_usual)
     )
 
-    users = ratings.groupBy("user_id").agg((F.min("movie_id") == F.max("movie_id")).alias("is_lone"))
+    is_lone = F.min("movie_id") == F.max("movie_id")
+    users = ratings.groupBy("user_id").agg(is_lone.alias("is_lone"))
     visits = dated.select("user_id", *day).distinct()
     lone = (
         lookup(visits, users.where("is_lone"), "user_id", "left_semi")

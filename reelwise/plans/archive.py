@@ -53,6 +53,11 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.rating_lists(load_ratings(spark, data_dir))
 
 
+def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's distinct ratings, newest first, in pages of 100, so that no row is large."""
+    return histories.rating_pages(load_ratings(spark, data_dir))
+
+
 def sample_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable sample of at most 20 ratings per user."""
     return histories.sample_per_user(load_ratings(spark, data_dir))

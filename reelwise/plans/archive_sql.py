@@ -77,6 +77,17 @@ USER_HISTORIES = f"""
     FROM {sql.RATINGS} GROUP BY ALL HAVING count(*) > 1
 """
 
+USER_HISTORY_PAGES = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY user_id
+                                     ORDER BY ts DESC, movie_id DESC, rating DESC) AS number
+        FROM (SELECT DISTINCT * FROM {sql.RATINGS})
+    )
+    SELECT user_id, (number + 99) // 100 AS page,
+           list(struct_pack(ts, movie_id, rating) ORDER BY number) AS entries
+    FROM numbered GROUP BY ALL
+"""
+
 _BIAS_PASSES = "".join(
     f""",
     movies_{i} AS MATERIALIZED (

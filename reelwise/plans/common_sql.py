@@ -52,7 +52,7 @@ def top(rows: str, group: str, order: str, k: int) -> str:
 
 
 def activity(ratings: str, movies: str = "movies") -> str:
-    """Each user's figures per genre and overall. printf rounds the exact binary value."""
+    """Each user's figures per genre and overall. printf sees the exact binary value."""
     return f"""(
         SELECT genre, user_id, genre_count, genre_sum, genre_avg, total_count, overall_avg
         FROM (SELECT genre, user_id, count(*) AS genre_count, sum(rating) AS genre_sum,

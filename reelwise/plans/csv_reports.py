@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import catalogue, leaderboards, recommender, similarity
 from reelwise.sources import csv_files, files, line_archive, reports
-from reelwise.sources.csv_files import MOVIES_FILE, RATINGS_FILE
-from reelwise.sources.workspace import materialize, output_folder, scratch_folder
+from reelwise.sources.csv_files import MOVIES_FILE, PERSONAL_FILE, RATINGS_FILE
+from reelwise.sources.workspace import materialize, output_folder
 
 
 def leaderboard_from_files(
@@ -54,7 +54,8 @@ def recommendations_from_files(
     if opening_pairs_only:
         model = similarity.opening_similarities(ratings, "line_id")
     else:
-        model = similarity.similarities_from(ratings, profile)
+        parsed_once = materialize(ratings.select("user_id", "movie_id", "rating"))
+        model = similarity.similarities_from(parsed_once, profile)
     best = recommender.recommend(model, profile, n, k, exclude_rated=not opening_pairs_only)
     titled = recommender.titled(best, catalogue.last_listed(movies)).drop("user_id")
     report = materialize(titled.withColumn("line", reports.recommendation_line(plain_ascii)))
@@ -101,8 +102,8 @@ def recommend_as_written(
 def _archived_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None, board: str
 ) -> DataFrame:
-    ratings_file = line_archive.unpack(spark, data_dir, "rating_lines")
-    movies_file = line_archive.unpack(spark, data_dir, "movie_lines")
+    csv_dir = line_archive.unpack(spark, data_dir, [RATINGS_FILE, MOVIES_FILE])
+    ratings_file, movies_file = f"{csv_dir}/{RATINGS_FILE}", f"{csv_dir}/{MOVIES_FILE}"
     folder = output_folder(spark, output_dir, f"leaderboard-{board}")
     return leaderboard_from_files(spark, ratings_file, movies_file, folder, board)
 
@@ -110,11 +111,10 @@ def _archived_leaderboard(
 def _archived_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None, opening_pairs_only: bool
 ) -> DataFrame:
-    csv_dir = scratch_folder(spark)
-    ratings_file, movies_file = f"{csv_dir}/{RATINGS_FILE}", f"{csv_dir}/{MOVIES_FILE}"
-    line_archive.unpack(spark, data_dir, "rating_lines", ratings_file, in_order=opening_pairs_only)
-    line_archive.unpack(spark, data_dir, "movie_lines", movies_file, in_order=True)
-    personal_file = line_archive.unpack(spark, data_dir, "profile_lines")
+    exports = [RATINGS_FILE, MOVIES_FILE, PERSONAL_FILE]
+    in_order = [MOVIES_FILE, RATINGS_FILE] if opening_pairs_only else [MOVIES_FILE]
+    csv_dir = line_archive.unpack(spark, data_dir, exports, in_order)
+    personal_file = f"{csv_dir}/{PERSONAL_FILE}"
     folder = output_folder(spark, output_dir, "recommendations")
     return recommendations_from_files(
         spark, csv_dir, personal_file, folder, opening_pairs_only=opening_pairs_only

@@ -28,7 +28,8 @@ def top_user_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four leaderboards from one pass, as one ordered list per board and genre."""
-    return leaderboards.all_leaderboards(load_ratings(spark, data_dir), load_movies(spark, data_dir))
+    ratings, movies = load_ratings(spark, data_dir), load_movies(spark, data_dir)
+    return leaderboards.all_leaderboards(ratings, movies)
 
 
 def yearly_genre_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def genre_user_stats(
 
     The table is partitioned so that `read_genre_stats` opens one genre's files only.
     """
-    activity = leaderboards.full_activity(load_ratings(spark, data_dir), load_movies(spark, data_dir))
+    ratings, movies = load_ratings(spark, data_dir), load_movies(spark, data_dir)
+    activity = leaderboards.full_activity(ratings, movies)
     folder = output_folder(spark, output_dir, "genre-user-stats")
     keyed = activity.withColumn("genre_key", _genre_key(F.col("genre")))
     return store(keyed, folder, partition_by=["genre_key"]).drop("genre_key")
@@ -85,7 +87,8 @@ def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of users' activity and mean rating per genre, as context for the leaders."""
-    return sketches.activity_percentiles(load_ratings(spark, data_dir), load_movies(spark, data_dir))
+    ratings, movies = load_ratings(spark, data_dir), load_movies(spark, data_dir)
+    return sketches.activity_percentiles(ratings, movies)
 
 
 def _genre_key(genre: Column) -> Column:

@@ -18,7 +18,7 @@ TOP_USERS_BY_GENRE = f"""
     FROM {sql.top(_ACTIVITY, "genre", "genre_count DESC, user_id", 5)}
 """
 
-TOP_USER_PER_GENRE = f"SELECT genre, user_id, genre_count FROM ({TOP_USERS_BY_GENRE}) WHERE rank = 1"
+TOP_USER_PER_GENRE = f"SELECT * EXCLUDE (rank) FROM ({TOP_USERS_BY_GENRE}) WHERE rank = 1"
 
 NESTED_LEADERBOARDS = f"""
     WITH activity AS {_ACTIVITY},
@@ -53,7 +53,8 @@ YEARLY_GENRE_LEADERS = f"""
 TOP_MOVIES_BY_GENRE = f"""
     WITH scored AS (
         SELECT movie_id, count(*) AS rating_count,
-               (sum(rating) + 25 * (SELECT avg(rating) FROM {sql.RATINGS})) / (count(*) + 25) AS score
+               (sum(rating) + 25 * (SELECT avg(rating) FROM {sql.RATINGS}))
+                   / (count(*) + 25) AS score
         FROM {sql.RATINGS} GROUP BY movie_id
     ),
     listed AS (

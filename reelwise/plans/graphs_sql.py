@@ -76,7 +76,8 @@ RECOMMEND_RANDOM_WALK = f"""
         FROM {sql.CELLS}
     ),
     walk_0 AS MATERIALIZED (
-        SELECT user_id, movie_id, sum(rating) / sum(sum(rating)) OVER (PARTITION BY user_id) AS score
+        SELECT user_id, movie_id,
+               sum(rating) / sum(sum(rating)) OVER (PARTITION BY user_id) AS score
         FROM {sql.PROFILES} SEMI JOIN links USING (movie_id) GROUP BY user_id, movie_id
     ){_WALK_STEPS},
     candidates AS {sql.unseen("walk_10", sql.PROFILES)}

@@ -1,12 +1,13 @@
-"""Jobs that load and validate the archived CSV exports."""
+"""Jobs that load and validate CSV exports."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.sources import csv_files, line_archive
-from reelwise.sources.dataset import read_table
+from reelwise.sources import csv_files, files, line_archive
+from reelwise.sources.csv_files import MOVIES_FILE, RATINGS_FILE
+from reelwise.sources.dataset import read_table, table_path
 from reelwise.sources.tables import store
 from reelwise.sources.workspace import output_folder
 
@@ -17,15 +18,46 @@ _PARSERS = {
 }
 
 
+def import_files(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    profiles_file: str | None = None,
+    strict: bool = False,
+) -> None:
+    """Turn CSV files into a new data folder that the table jobs can run on.
+
+    ``csv_dir`` holds ``ratings.csv`` and ``movies.csv``; ``profiles_file`` may hold any number of
+    people. Rejected lines go to ``quarantine/<table>``, with their position and reason.
+    """
+    files.require_absent(spark, output_dir)
+    inputs = {
+        "ratings": (f"{csv_dir}/{RATINGS_FILE}", csv_files.parse_rating_lines),
+        "movies": (f"{csv_dir}/{MOVIES_FILE}", csv_files.parse_movie_lines),
+        "profiles": (profiles_file, csv_files.parse_rating_lines),
+    }
+    tables = {
+        name: parse(csv_files.read_lines(spark, path))
+        for name, (path, parse) in inputs.items()
+        if path
+    }
+    typed = {name: csv_files.accepted(parsed, strict) for name, parsed in tables.items()}
+    for name, parsed in tables.items():
+        typed[name].drop("line_id").write.parquet(table_path(output_dir, name))
+        csv_files.rejected(parsed).write.parquet(f"{output_dir}/quarantine/{name}")
+
+
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the ratings CSV files into a typed table, without headers and malformed lines."""
-    ratings = csv_files.read_ratings_csv(spark, line_archive.unpack(spark, data_dir, "rating_lines"))
+    csv_dir = line_archive.unpack(spark, data_dir, [RATINGS_FILE])
+    ratings = csv_files.read_ratings_csv(spark, f"{csv_dir}/{RATINGS_FILE}")
     return store(ratings.drop("line_id"), output_folder(spark, output_dir, "ratings"))
 
 
 def read_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the catalogue CSV file into a typed table, keeping commas and quotes in titles."""
-    movies = csv_files.read_movies_csv(spark, line_archive.unpack(spark, data_dir, "movie_lines"))
+    csv_dir = line_archive.unpack(spark, data_dir, [MOVIES_FILE])
+    movies = csv_files.read_movies_csv(spark, f"{csv_dir}/{MOVIES_FILE}")
     return store(movies.drop("line_id"), output_folder(spark, output_dir, "movies"))
 
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The write option that makes Spark leave a _SUCCESS file, which a cluster may have turned off.
+MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that file system takes it."""

@@ -22,7 +22,8 @@ def leaderboard_lines(board: DataFrame, metric: str | None = None) -> DataFrame:
     else:
         entry = F.format_string("('%d', (%d, %d))", "user_id", "genre_count", metric)
     entries = F.sort_array(F.collect_list(F.struct("rank", entry.alias("text"))))["text"]
-    line = F.format_string("(%s, [%s])", python_literal(F.col("genre")), F.array_join(entries, ", "))
+    genre = python_literal(F.col("genre"))
+    line = F.format_string("(%s, [%s])", genre, F.array_join(entries, ", "))
     return board.groupBy("genre").agg(line.alias("line"))
 
 

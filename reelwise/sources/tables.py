@@ -108,8 +108,7 @@ class Table:
         number = writes[-1].number + 1 if writes else 0
         attempt = uuid4().hex[:8]
         folder = f"{self.path}/{number:06d}-{attempt}-{kind}-{quote(batch, safe='')}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        rows.write.option(files.MARK_FINISHED, "true").partitionBy(*partition_by).parquet(folder)
         self.schema = self.schema or rows.schema
 
     def _writes(self) -> list[_Write]:

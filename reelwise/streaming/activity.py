@@ -20,7 +20,11 @@ class GenreLeaders(TableJob):
     """Each genre's most active users in the feed, with their mean rating in the genre."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, movies: DataFrame, k: int = leaderboards.BOARD_LENGTH
+        self,
+        spark: SparkSession,
+        folder: str,
+        movies: DataFrame,
+        k: int = leaderboards.BOARD_LENGTH,
     ):
         super().__init__(spark, folder)
         self._movies = movies

@@ -52,7 +52,7 @@ class LiveRecommendations(TableJob):
         )
 
     def learn(self, archive: DataFrame) -> None:
-        """Store the archive's neighbour lists and who has seen what. A resumed job keeps its own."""
+        """Store the archive's neighbour lists and who has seen what, unless the job has them."""
         if _ARCHIVE not in self._neighbours.batches():
             self._archive.replace(matrix.summed_cells(archive), _ARCHIVE)
             self._neighbours.replace(neighbours.nearest_lists(self._archive.read()), _ARCHIVE)
@@ -68,7 +68,7 @@ class LiveRecommendations(TableJob):
         users = materialize(changes.select("user_id").distinct())
         only_seen = {"n": F.lit(0), "total": F.lit(0.0)}
         archived = self._archive.read(matching=users).withColumns(only_seen)
-        tastes = materialize(self._tastes.read(matching=users).unionByName(archived).drop("squares"))
+        tastes = materialize(self._tastes.read(matching=users).union(archived).drop("squares"))
         best = recommender.recommend_from_lists(self._neighbours.read(), tastes, self._n)
         lists = best.groupBy("user_id").agg(ranked_list("movie_id", "score").alias("movies"))
         # A user who has now seen everything on their list needs a row too, to clear the old one.

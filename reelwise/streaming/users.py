@@ -93,13 +93,14 @@ class RatingSessions(TableJob):
         numbered = pieces.withColumn("is_cut", pause > self._gap).withColumn(
             "session", F.count_if("is_cut").over(in_time)
         )
+        stored_start = F.when(F.col("slot").isNull(), F.col("first_ts"))
         sessions = numbered.groupBy("user_id", "session").agg(
             F.min("first_ts").alias("start"),
             F.max("last_ts").alias("last_ts"),
             F.sum("rating_count").alias("rating_count"),
             F.sum("total").alias("total"),
             F.count("slot").alias("new_slots"),
-            F.collect_list(F.when(F.col("slot").isNull(), F.col("first_ts"))).alias("stored_starts"),
+            F.collect_list(stored_start).alias("stored_starts"),
         )
         starts = F.explode(F.array_union(F.array("start"), "stored_starts")).alias("first_ts")
         revised = sessions.where(F.col("new_slots") > 0).select(

@@ -72,7 +72,7 @@ def tables(seed=7):
     file_names = ["a.csv", "b c+d%20é=.csv", "_hidden", "sub/folder.csv", "007", ""]
     numbered_lines = [(n * 3, rng.choice(file_names), line) for n, line in enumerate(rating_lines)]
     rng.shuffle(numbered_lines)
-    own_lines = [_line((n % 2, movie, rng.choice(_STARS), 5)) for n, movie in enumerate(_MOVIES[:16])]
+    own_lines = [_line((n % 2, _MOVIES[n], rng.choice(_STARS), 5)) for n in range(16)]
     return {
         "ratings": ratings,
         "movies": [*_movies(rng), (4000, "Not exported", "Quest")],
@@ -90,15 +90,16 @@ def _ratings(rng):
         for user in [-3, LARGEST_ID, *range(45)]
         for movie in rng.choices(_MOVIES, range(len(_MOVIES), 0, -1), k=rng.choice([1, 3, 8, 16]))
     ]
-    copies = [(user, movie, 4.5, NEW_YEAR - movie) for user in range(100, 112) for movie in range(11)]
+    copies = [(100 + n, movie, 4.5, NEW_YEAR - movie) for n in range(12) for movie in range(11)]
     raid = [(user, 20, 0.5, NEW_YEAR - 50) for user in range(200, 225)]
-    chain = [(300 + link * 3 + n, 60 + link + end, 3.0, n) for link in range(6) for n in range(3) for end in (0, 1)]
+    chain = [(300 + n, 60 + n // 3 + end, 3.0, n % 3) for n in range(18) for end in (0, 1)]
     crawl = [
         (CRAWLER, movie, rng.choice(_STARS), rng.randrange(NEW_YEAR - 20, NEW_YEAR))
         for movie in [*_MOVIES[:20], *range(1000, 1130)]
         for _ in range(rng.choice([1, 1, 1, 2, 3]))
     ]
-    odd_times = [(400, n, 2.0, ts) for n, ts in enumerate([-1, 0, -62_135_596_801, 2**50, -(2**50)])]
+    extremes = [-1, 0, -62_135_596_801, 2**50, -(2**50)]
+    odd_times = [(400, movie, 2.0, ts) for movie, ts in enumerate(extremes)]
     alone = [(401, 80, 4.0, 1), (402, 81, 0.0, 1), (402, 82, 3.0, 1)]
     same_second = [(user, movie, 1.5, ts) for user, movie, _, ts in rows[::9]]
     extras = [*copies, *raid, *chain, *crawl, *odd_times, *alone, *same_second]

@@ -62,7 +62,7 @@ def leaderboard(spark, site, board, **options):
 def recommendations(spark, site, **options):
     paths = [str(path) for path in (site, site / "me.csv", site / "out")]
     report = csv_reports.recommendations_from_files(spark, *paths, **options)
-    return [(movie, round(score, 6)) for _, movie, score in tuples(report, "rank", "movie_id", "score")]
+    return [(row.movie_id, round(row.score, 6)) for row in report.orderBy("rank").collect()]
 
 
 @pytest.mark.parametrize(
@@ -151,7 +151,9 @@ def test_movie_fields_follow_standard_csv(spark):
 def test_the_surviving_lines_do_not_depend_on_the_columns_read(spark, site):
     (site / "ratings.csv").write_text("1,2,4,5\n1,2,abc,5\n1,2,4\n1,2,4,5,6\n1,2,4,x\n")
     ratings = csv_files.read_ratings_csv(spark, f"{site}/ratings.csv")
-    assert ratings.count() == len(ratings.select("user_id").collect()) == len(ratings.collect()) == 1
+    assert ratings.count() == 1
+    assert tuples(ratings, "user_id") == [(1,)]
+    assert tuples(ratings.drop("line_id")) == [(1, 2, 4.0, 5)]
 
 
 def test_strict_reading_names_the_bad_line(spark, site):
@@ -178,9 +180,26 @@ def test_leaderboard_command(spark, site):
     assert report_lines(site / "out")[1] == "('Action', [('1', (2, 3))])"
 
 
-def test_run_command_stores_the_result(spark, awkward_dir, tmp_path):
-    cli.main(["run", "ratings_audit", awkward_dir, "--result-dir", str(tmp_path)])
-    assert Table(spark, str(tmp_path)).read().count() == 8
+def test_from_files_through_a_stored_model_to_recommendations(spark, site):
+    commands = [
+        "import {0} {0}/data --profiles-file {0}/me.csv",
+        "run item_cosine {0}/data --output-dir {0}/model",
+        "run recommend {0}/data --model-dir {0}/model --result-dir {0}/lists",
+    ]
+    for command in commands:
+        cli.main(command.format(site).split())
+    lists = Table(spark, f"{site}/lists").read()
+    assert tuples(lists, "rank", "title") == [(1, "Delta (2003)"), (2, "Café (2001)"), (3, None)]
+    quarantine = spark.read.parquet(f"{site}/data/quarantine/movies")
+    assert tuples(quarantine, "line", "reason") == [("12,Broken row", "bad_shape")]
+
+
+def test_watch_command_loads_a_file_once(spark, site):
+    (site / "landing").mkdir()
+    (site / "landing" / "monday.csv").write_text(RATINGS)
+    for _ in range(2):
+        cli.main(["watch", f"{site}/landing", f"{site}/loaded"])
+    assert Table(spark, f"{site}/loaded/ratings").read().count() == 14
 
 
 def test_jobs_command_describes_every_job(capsys):

@@ -23,13 +23,15 @@ def test_means_round_from_their_exact_binary_value(session):
 def test_rounding_agrees_with_python_at_and_around_every_tie(session):
     ties = [base + n / 20 for base in (0, 2**30, 2**47, 2**48, 2**49) for n in range(-201, 201, 2)]
     values = [math.nextafter(tie, side) for tie in ties for side in (-math.inf, tie, math.inf)]
-    assert evaluate(session, numeric.nearest_tenth, values, "double") == [round(v, 1) for v in values]
+    rounded = evaluate(session, numeric.nearest_tenth, values, "double")
+    assert rounded == [round(value, 1) for value in values]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False), min_size=20, max_size=200))
 def test_rounding_agrees_with_python_for_any_double(session, values):
-    assert evaluate(session, numeric.nearest_tenth, values, "double") == [round(v, 1) for v in values]
+    rounded = evaluate(session, numeric.nearest_tenth, values, "double")
+    assert rounded == [round(value, 1) for value in values]
 
 
 def test_white_space_is_the_unicode_property():
@@ -63,4 +65,5 @@ def test_years_ignore_the_session_time_zone(session):
     first, new_year, last = map(seconds, (datetime.min, datetime(2024, 1, 1), datetime.max))
     values = [first - 1, first, new_year - 1, new_year, last, last + 1]
     with support.settings(session, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert evaluate(session, epoch.utc_year, values, "long") == [None, 1, 2023, 2024, 9999, None]
+        years = evaluate(session, epoch.utc_year, values, "long")
+        assert years == [None, 1, 2023, 2024, 9999, None]

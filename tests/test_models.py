@@ -63,7 +63,8 @@ def test_sharded_ids_still_recover_a_low_rank_matrix(spark):
     rng = np.random.default_rng(2)
     values = rng.normal(size=(120, 2)) @ rng.normal(size=(2, 20))
     cells = [(2**40 + row, -column, value) for (row, column), value in np.ndenumerate(values)]
-    indexed = IndexedMatrix.of(ratings_frame(spark, cells), *matrix.CELL, "rating", shard_entries=40)
+    ratings = ratings_frame(spark, cells)
+    indexed = IndexedMatrix.of(ratings, *matrix.CELL, "rating", shard_entries=40)
     assert indexed.entries.select("column").distinct().count() == 20 * 3
     rows, columns = (dict(side.collect()) for side in indexed.factorize(2, regParam=0.001))
     errors = [np.dot(rows[row], columns[column]) - value for row, column, value in cells]
@@ -84,7 +85,7 @@ def test_a_stored_model_predicts_and_recommends_by_its_factors(spark, awkward_di
     expected = []
     for user_id, bias, factors in tuples(model.fold_in(matrix.latest_ratings(profiles))):
         unseen = [movie for movie in movies if (user_id, movie.movie_id) not in seen]
-        scores = [model.mean + bias + movie.bias + np.dot(factors, movie.factors) for movie in unseen]
+        scores = [model.mean + bias + m.bias + np.dot(factors, m.factors) for m in unseen]
         expected += sorted(scores, reverse=True)[:10]
     listed = tuples(model.recommend(profiles, n=10), "user_id", "rank", "score")
     np.testing.assert_allclose([score for *_, score in listed], expected, atol=2e-6)
@@ -102,7 +103,7 @@ def test_held_out_ratings_do_not_leak(spark, awkward_dir, tmp_path, job):
         for name, rows in (("honest", latest), ("altered", flipped))
     )
     assert [row[:2] for row in honest] == [row[:2] for row in altered] != []
-    np.testing.assert_allclose(*([row[-1] for row in rows] for rows in (honest, altered)), atol=1e-4)
+    assert [row[-1] for row in honest] == pytest.approx([row[-1] for row in altered], abs=1e-4)
 
 
 def test_held_out_genres_do_not_leak(spark, awkward_dir):

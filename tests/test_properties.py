@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, ratings_frame, tuples
 
 
 def recommend(ratings, profiles, **options):
-    return recommender.recommend(similarity.similarities_from(ratings, profiles), profiles, **options)
+    model = similarity.similarities_from(ratings, profiles)
+    return recommender.recommend(model, profiles, **options)
 
 
 def shuffled(rows):
@@ -31,7 +32,9 @@ def test_a_shorter_list_is_the_start_of_a_longer_one_in_any_row_order(spark, awk
 
 def test_scores_lie_within_a_persons_own_ratings(spark, small_dir):
     ratings, profiles = load_ratings(spark, small_dir), load_profiles(spark, small_dir)
-    ranges = profiles.groupBy("user_id").agg(F.min("rating").alias("low"), F.max("rating").alias("high"))
+    ranges = profiles.groupBy("user_id").agg(
+        F.min("rating").alias("low"), F.max("rating").alias("high")
+    )
     scores = recommender.predict_unseen(ratings, profiles).join(ranges, "user_id")
     assert scores.where("score NOT BETWEEN low - 1e-9 AND high + 1e-9").isEmpty()
 

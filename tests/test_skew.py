@@ -46,11 +46,11 @@ def test_a_lookup_between_aggregations_is_split(spark):
         assert "skew=true" in plan_after(joins.lookup(facts, sizes, "key"))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_stream_lookup_equals_a_join(spark, rows, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_stream_lookup_equals_a_join(spark, rows, broadcast_bytes):
     sizes = rows.groupBy("key").count()
     with settings(spark, NO_BROADCAST | NO_COALESCING):
-        joined = joins.stream_lookup(rows, sizes, "key", broadcast_rows)
+        joined = joins.stream_lookup(rows, sizes, "key", broadcast_bytes)
         assert_same_rows(joined, rows.join(sizes, "key"))
         assert largest_share(joined) < 0.35
 
@@ -116,7 +116,7 @@ def test_many_profile_movies_give_the_same_slice_as_few(spark, awkward_dir):
 
 def crawled_cells(spark, seed, stars, crawlers=1):
     rng = random.Random(seed)
-    ordinary = [(user, rng.randrange(420), rng.choice(stars)) for user in range(150) for _ in "1234"]
+    ordinary = [(number // 4, rng.randrange(420), rng.choice(stars)) for number in range(600)]
     fans = [(user, movie, 4.0) for user in range(200, 204) for movie in range(user - 195)]
     crawls = [
         (-crawler, movie, rng.choice(stars))
@@ -149,3 +149,13 @@ def test_crawlers_are_probed_for_supported_pairs_only(spark):
     everything, probed = co_ratings.ascending(cells), co_ratings.supported(cells, 4)
     assert_same_rows(frequent(probed), frequent(everything))
     assert 0 < frequent(probed).count() < probed.count() < everything.count() / 50
+
+
+def test_long_and_short_histories_follow_lists_alike(spark, awkward_dir):
+    def counted(offers):
+        return offers.groupBy(*matrix.CELL).agg(F.sum("similarity"), F.count("*"))
+
+    cells = materialize(matrix.summed_cells(load_ratings(spark, awkward_dir)))
+    lists = materialize(neighbours.nearest_lists(cells))
+    mixed, gathered = (neighbours.follow_lists(lists, cells, counted, short) for short in (5, 999))
+    assert_same_rows(mixed, gathered)

@@ -59,7 +59,8 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(keyed, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(keyed, rows):
     keyed.add(rows((1, "safe")), "first")
     with pytest.raises(Exception, match="disk full"):
-        keyed.replace(keyed.read().withColumn("value", F.raise_error("disk full").cast("string")), "next")
+        failure = F.raise_error("disk full").cast("string")
+        keyed.replace(keyed.read().withColumn("value", failure), "next")
     assert tuples(keyed.read()) == [(1, "safe")]
     keyed.replace(rows((2, "retried")), "next")
     assert tuples(keyed.read()) == [(2, "retried")]
