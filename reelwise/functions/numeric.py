@@ -12,6 +12,16 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def clamped(value: Column | str, low: float, high: float) -> Column:
+    """The nearest number between ``low`` and ``high`` to a value that is not null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def on_star_scale(rating: Column | str) -> Column:
+    """A rating cut to the range of 0.5 to 5 stars, so that no stray value can derail a model."""
+    return clamped(rating, 0.5, 5.0)
+
+
 def nearest_tenth(value: Column) -> Column:
     """Round the exact binary value of a double to one decimal, ties to even.
 

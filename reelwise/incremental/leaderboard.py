@@ -30,7 +30,7 @@ class StoredLeaderboard:
     def apply(self, ratings: DataFrame, movies: DataFrame, batch: str) -> None:
         """Count a batch of ratings and bring the board up to date."""
         self._counts.add(leaderboards.activity_tallies(ratings, movies).drop("genre_sum"), batch)
-        for pending in self._counts.missing_from(self._board):
+        for pending in self._counts.batches_ahead_of(self._board):
             self._board.replace(self._board_after(pending), pending)
         self._counts.compact()
 

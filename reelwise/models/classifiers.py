@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.numeric import best_first
+from reelwise.functions.numeric import best_first, on_star_scale
 from reelwise.operators import catalogue, matrix
 from reelwise.operators.audiences import LIKED_FROM
 from reelwise.operators.joins import lookup
@@ -26,6 +26,7 @@ def like_probabilities(training: DataFrame, cells: DataFrame, movies: DataFrame)
     A logistic regression weighs the movie's, the user's and the user's genre record in
     ``training``. Only the ids of ``cells`` are read, so their ratings cannot leak.
     """
+    training = training.withColumn("rating", on_star_scale("rating"))
     liked = (F.col("rating") >= LIKED_FROM).cast("double")
     mean, liked_share = training.agg(F.avg("rating"), F.avg(liked)).first()
     if liked_share in (None, 0, 1):

@@ -57,8 +57,9 @@ def kept_in_place(rows: DataFrame, key: str) -> Iterator[Joiner]:
     rows are cached with their lineage, so a lost executor's part is rebuilt. Results must be
     stored before the block ends.
     """
-    fair_share = rows.count() // partition_count(rows) + 1
-    needs = rows.groupBy(key).agg(F.ceil(F.count("*") / fair_share).alias("salts"))
+    sizes = rows.groupBy(key).count()
+    fair_share = sizes.select(F.sum("count") / partition_count(rows)).scalar()
+    needs = sizes.select(key, F.ceil(F.col("count") / fair_share).alias("salts"))
     hot = ", ".join(f"{row[key]}L, {row.salts}L" for row in needs.where("salts > 1").collect())
     keys = [key, "_salt"] if hot else [key]
     if hot:

@@ -8,7 +8,7 @@ raters, so any slice of the model can be computed without the rest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numeric import cosine
+from reelwise.functions.numeric import clamped, cosine
 from reelwise.operators import co_ratings, matrix
 from reelwise.operators.co_ratings import PAIR
 from reelwise.operators.joins import lookup
@@ -95,7 +95,7 @@ def supported_similarities(ratings: DataFrame, min_users: int) -> DataFrame:
         _cosine_of("rating_a", "rating_b").alias("similarity"), F.count("*").alias("co_raters")
     )
     kept = measured.where((F.col("co_raters") >= min_users) & F.col("similarity").isNotNull())
-    return kept.withColumn("similarity", F.greatest(F.least("similarity", F.lit(1.0)), F.lit(-1.0)))
+    return kept.withColumn("similarity", clamped("similarity", -1.0, 1.0))
 
 
 def centred_similarities(ratings: DataFrame, min_users: int = 3) -> DataFrame:

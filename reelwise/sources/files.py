@@ -1,5 +1,8 @@
 """Questions about paths, asked of the same file systems that Spark reads and writes."""
 
+import re
+from collections.abc import Container
+
 from pyspark.sql import SparkSession
 
 # The write option that makes Spark leave a _SUCCESS file, which a cluster may have turned off.
@@ -37,8 +40,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly below ``parent`` that a Spark write has completed."""
-    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+def finished_folders(spark: SparkSession, parent: str, known: Container[str] = ()) -> list[str]:
+    """Names of the folders directly below ``parent`` that a Spark write has completed.
+
+    Those already ``known`` to be finished are not checked again, so a repeat costs one listing.
+    """
+    if not is_folder(spark, parent):
+        return []
+    file_system, hadoop_path = locate(spark, parent)
+    apache = spark._jvm.org.apache
+    children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    # Fetch the paths as one text, "{a,b}", because every call into the JVM takes a while.
+    names = re.findall(r"/([^/,]+)[,}]", apache.commons.lang3.ArrayUtils.toString(children))
+    return [
+        name
+        for name in names
+        if name in known or file_system.exists(hadoop_path.suffix(f"/{name}/_SUCCESS"))
+    ]

@@ -3,11 +3,15 @@
 Every write goes to a new numbered folder, and readers see only the folders that Spark has marked
 as finished. So a stopped write leaves the earlier table readable, and a write that carries a
 batch name happens once however often it is retried. A table has one writer at a time.
+
+Nothing is ever deleted here. Folders numbered below the newest full copy only serve to recognise
+old batch names, and a retention policy may remove them once those batches cannot come again.
 """
 
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -54,6 +58,7 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self.tombstone = tombstone
+        self._finished: set[str] = set()
 
     def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -69,10 +74,14 @@ class Table:
         """The names of all batches written so far, oldest first."""
         return [write.batch for write in self._writes() if write.batch]
 
-    def missing_from(self, other: "Table") -> list[str]:
-        """The batches that this table has and ``other`` lacks, oldest first."""
-        done = set(other.batches())
-        return [batch for batch in self.batches() if batch not in done]
+    def batches_ahead_of(self, follower: "Table") -> list[str]:
+        """The batches that came after the last one that a table derived from this one has."""
+        done = set(follower.batches())
+        return list(takewhile(lambda batch: batch not in done, reversed(self.batches())))[::-1]
+
+    def began_with(self, batch: str) -> bool:
+        """Whether nothing was written before this batch."""
+        return not self._live_writes(before=batch)
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table's rows, now or as they were ``before`` a batch.
@@ -112,8 +121,9 @@ class Table:
         self.schema = self.schema or rows.schema
 
     def _writes(self) -> list[_Write]:
+        self._finished = set(files.finished_folders(self.spark, self.path, self._finished))
         writes = []
-        for name in files.finished_folders(self.spark, self.path):
+        for name in self._finished:
             if match := _FOLDER_NAME.fullmatch(name):
                 number, kind, batch = match.groups()
                 writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))

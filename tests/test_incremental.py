@@ -1,5 +1,7 @@
 """Stored results equal a rebuild, however the data is batched, repeated or interrupted."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reelwise.incremental.similarities import StoredSimilarities
 from reelwise.operators import leaderboards, similarity
 from reelwise.plans import refresh, refresh_sql
 from reelwise.sources.dataset import load_feed, load_movies, load_ratings, table_path
+from reelwise.sources.tables import Table
 from tests import awkward_site
 from tests.support import Crash, assert_same_rows, crash_before_write, run_sql, write_dataset
 
@@ -49,6 +52,17 @@ def test_similarities_catch_up_after_a_crash(spark, archived, feed, halves, tmp_
     assert_same_rows(model.read(), similarity.item_similarities(archived.union(feed)))
 
 
+def test_similarities_survive_compaction_and_retention(spark, archived, feed, tmp_path):
+    StoredSimilarities(spark, str(tmp_path)).apply(archived, "archive")
+    for name in ("cells", "pairs"):
+        Table(spark, f"{tmp_path}/{name}").compact(after=0)
+        (superseded,) = tmp_path.glob(f"{name}/*-archive")
+        shutil.rmtree(superseded)
+    model = StoredSimilarities(spark, str(tmp_path))
+    model.apply(feed, "feed")
+    assert_same_rows(model.read(), similarity.item_similarities(archived.union(feed)))
+
+
 def test_leaderboard_catches_up_after_a_crash(spark, awkward_dir, archived, feed, halves, tmp_path):
     movies = load_movies(spark, awkward_dir)
     board = StoredLeaderboard(spark, str(tmp_path))
