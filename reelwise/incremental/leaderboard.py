@@ -41,7 +41,7 @@ class StoredLeaderboard:
     def _board_after(self, batch: str) -> DataFrame:
         added = self._counts.read_batch(batch).withColumn("added_count", F.col("genre_count"))
         previous = self._board.read().select(*_ENTRY, F.col("rank").alias("previous_rank"))
-        contenders = added.select("user_id").union(previous.select("user_id"))
+        contenders = added.select("user_id").union(previous.select("user_id")).distinct()
         earlier = self._counts.read(matching=contenders, before=batch)
         standings = (
             added.unionByName(earlier.withColumn("added_count", F.lit(0)))

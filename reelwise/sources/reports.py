@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType
 
 from reelwise.functions.text import ascii_only, python_literal, rank_line
 
+# The first line of every recommendation report.
 RECOMMENDATION_HEADING = "Movies recommended for you:"
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.operators.joins import lookup
 from reelwise.sources import files
 
 # Reading slows with every folder added since the last full copy; this many call for a new copy.
@@ -86,8 +87,8 @@ class Table:
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table's rows, now or as they were ``before`` a batch.
 
-        ``matching`` keeps the rows that agree with one of its rows on all its columns, which in
-        a keyed table must be key columns. Only those rows are then shuffled.
+        ``matching`` holds distinct values of some columns, which in a keyed table must be part
+        of the key. Only the rows with those values are kept, before versions are compared.
         """
         live = self._live_writes(before)
         if not live:
@@ -168,4 +169,4 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def _semi_join(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+    return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")

@@ -1,5 +1,7 @@
-"""Live counts and top lists. Running totals sit in Spark's state store, and a batch costs only
-as much as the groups that it touches."""
+"""Live counts and top lists.
+
+Running totals sit in Spark's state store, so a batch costs only as much as the groups it touches.
+"""
 
 from collections.abc import Sequence
 
@@ -116,7 +118,7 @@ class TrendingMovies(TableJob):
         )
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
-        listed = self._lists.read(matching=changes.select("window_start"))
+        listed = self._lists.read(matching=changes.select("window_start").distinct())
         contenders = _contenders(listed, changes, ["window_start", "movie_id"])
         lists = top_k(contenders, ["window_start"], [F.desc("rating_count"), "movie_id"], self._k)
         self._lists.add(lists, batch)

@@ -33,7 +33,7 @@ class UserStatistics(TableJob):
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
         self._current.add(changes, batch)
-        touched = self._current.read(matching=changes.select("user_id"))
+        touched = self._current.read(matching=changes.select("user_id").distinct())
         figures = touched.groupBy("user_id").agg(
             F.count("*").alias("movie_count"),
             F.avg("rating").alias("mean_rating"),
@@ -80,8 +80,8 @@ class RatingSessions(TableJob):
             F.count("*").alias("rating_count"),
             F.sum("rating").alias("total"),
         )
-        stored = self._sessions.read(matching=changes.select("user_id")).drop("superseded")
-        pieces = slots.unionByName(stored, allowMissingColumns=True)
+        stored = self._sessions.read(matching=changes.select("user_id").distinct())
+        pieces = slots.unionByName(stored.drop("superseded"), allowMissingColumns=True)
         self._sessions.add(self._revisions(pieces), batch)
         self._sessions.compact()
 
