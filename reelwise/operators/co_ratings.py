@@ -7,6 +7,7 @@ Cells are read several times, so they should be materialized. Callers aggregate
 stage that produces them, and no history is ever cut short.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from reelwise.sources.workspace import materialize
 PAIR = ["movie_a", "movie_b"]
 
 # No more histories than this are set aside to be probed; any further long ones are tiled.
-_MOST_PROBED = 16
+_MOST_DOMINANT = 16
 
 
 class Division(NamedTuple):
@@ -68,14 +69,17 @@ def of_pairs(pairs: DataFrame, cells_a: DataFrame, cells_b: DataFrame | None = N
 def supported(cells: DataFrame, min_users: int) -> DataFrame:
     """Like `ascending`, but complete only for the pairs with at least ``min_users`` raters.
 
-    Such a pair also has raters besides the few with the longest histories. So when those few
-    would cause most of the work, the others propose the pairs and the few are only probed.
+    Dominant histories are not paired out. A supported pair is proposed by the other users, or
+    else lies where ``min_users`` dominant histories overlap, and only such pairs are probed.
     """
-    dominant, others = divide(cells, min(min_users // 2, _MOST_PROBED))
+    dominant, others = divide(cells)
     if not dominant:
         return others
+    own = cells.where(F.col("user_id").isin(dominant))
     proposed = others.groupBy(*PAIR).count().where(F.col("count") >= min_users - len(dominant))
-    return others.unionByName(of_pairs(proposed, cells.where(F.col("user_id").isin(dominant))))
+    if len(dominant) >= min_users:
+        proposed = distinct_pairs(proposed, within_overlap(own, min_users))
+    return others.unionByName(of_pairs(proposed, own))
 
 
 def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
@@ -84,16 +88,21 @@ def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
     return materialize(lookup(cells, audiences, "movie_id"))
 
 
-def divide(cells: DataFrame, at_most: int) -> Division:
-    """Set aside ``at_most`` users, each with more co-ratings than the remaining users together."""
+def within_overlap(cells: DataFrame, min_users: int) -> DataFrame:
+    """The `ascending` co-ratings, without values, among movies that ``min_users`` users share."""
+    return ascending(of_popular_movies(cells.select(*matrix.CELL), min_users).drop("audience"))
+
+
+def divide(cells: DataFrame) -> Division:
+    """Set aside the few users who each have more co-ratings than all ordinary users together."""
     lengths = matrix.history_lengths(cells)
     longest = (
         lengths.orderBy(F.desc("movie_count"), "user_id")
-        .limit(at_most + 1)
+        .limit(_MOST_DOMINANT + 1)
         .withColumn("all_work", lengths.select(F.sum(F.pow("movie_count", 2))).scalar())
         .collect()
     )
-    heavy = longest[:at_most]
+    heavy = longest[:_MOST_DOMINANT]
     heavy_work = sum(user.movie_count**2 for user in heavy)
     dominant = [user.user_id for user in heavy if user.movie_count**2 > user.all_work - heavy_work]
     longest_other = max((user.movie_count for user in longest[len(dominant) :]), default=0)
@@ -101,6 +110,11 @@ def divide(cells: DataFrame, at_most: int) -> Division:
     return Division(dominant, ascending(others, longest_other))
 
 
+def distinct_pairs(*sources: DataFrame) -> DataFrame:
+    """The pairs of movies that occur in any of the sources."""
+    return reduce(DataFrame.union, (source.select(*PAIR) for source in sources)).distinct()
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair and its mirror image, in one pass. The other columns must be symmetric."""
     mirror = F.struct(F.col("movie_b").alias("movie_a"), F.col("movie_a").alias("movie_b"))

@@ -83,8 +83,10 @@ def tiled_self_join(
     return matches.select(*on, *(name + end for name in values for end in ("_a", "_b")))
 
 
-def head_join(rows: DataFrame, queue: DataFrame, strip_rows: int = STRIP_ROWS) -> DataFrame:
-    """Match each row with the head of a numbered ``queue``, up to ``position <= reach``.
+def head_join(
+    rows: DataFrame, queue: DataFrame, on: Sequence[str] = (), strip_rows: int = STRIP_ROWS
+) -> DataFrame:
+    """Match each row with the head of its key's numbered ``queue``, up to ``position <= reach``.
 
     As a plain inequality this would be a nested-loop join. Here each row asks for its positions
     one strip at a time, so a long reach is spread over the tasks as well.
@@ -93,7 +95,7 @@ def head_join(rows: DataFrame, queue: DataFrame, strip_rows: int = STRIP_ROWS) -
     strips = rows.where(F.col("reach") > 0).withColumn("_start", F.explode(starts))
     positions = F.sequence("_start", F.least(F.col("_start") + strip_rows - 1, F.col("reach")))
     requests = over_all_tasks(strips, *strips.columns).withColumn("position", F.explode(positions))
-    return lookup(requests, queue, "position").drop("_start")
+    return lookup(requests, queue, [*on, "position"]).drop("_start")
 
 
 def _into_triangle(rows: DataFrame, on: Sequence[str], large: DataFrame) -> DataFrame:

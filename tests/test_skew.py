@@ -7,10 +7,29 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import co_ratings, joins, matrix, neighbours, ranking, similarity, tiling
+from reelwise.operators import (
+    audiences,
+    co_ratings,
+    joins,
+    matrix,
+    neighbours,
+    ranking,
+    similarity,
+    tiling,
+)
+from reelwise.plans import recommendations, recommendations_sql
 from reelwise.sources.dataset import load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
-from tests.support import assert_same_rows, final_plan, frame, ratings_frame, settings, tuples
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    ratings_frame,
+    run_sql,
+    settings,
+    tuples,
+    write_dataset,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -114,41 +133,67 @@ def test_many_profile_movies_give_the_same_slice_as_few(spark, awkward_dir):
     assert_same_rows(similarity.from_co_ratings(listed), similarity.from_co_ratings(tiled))
 
 
-def crawled_cells(spark, seed, stars, crawlers=1):
-    rng = random.Random(seed)
+def crawled_ratings(stars, crawlers):
+    """Light users, and crawlers whose 400 movies each partly overlap."""
+    rng = random.Random(1)
     ordinary = [(number // 4, rng.randrange(420), rng.choice(stars)) for number in range(600)]
     fans = [(user, movie, 4.0) for user in range(200, 204) for movie in range(user - 195)]
     crawls = [
-        (-crawler, movie, rng.choice(stars))
-        for crawler in range(1, crawlers + 1)
-        for movie in range(400)
+        (-1 - crawler, movie, rng.choice(stars))
+        for crawler in range(crawlers)
+        for movie in [*range(30), *range(30 + 350 * crawler, 400 + 350 * crawler)]
         for _ in range(rng.choice([1, 1, 2, 3]))
     ]
-    return materialize(matrix.summed_cells(ratings_frame(spark, ordinary + fans + crawls)))
+    return [(*row, rng.randrange(100)) for row in ordinary + fans + crawls]
+
+
+def crawled_cells(spark, stars, crawlers):
+    return materialize(matrix.summed_cells(ratings_frame(spark, crawled_ratings(stars, crawlers))))
 
 
 @pytest.mark.parametrize(
-    "stars",
-    [[1.0, 3.0, 5.0], [-2.0, 0.0, 2.0, 2.1, 4.0], [4.0, 4.001, 4.02, 4.2], [-1.0] * 30 + [1.0]],
-    ids=["plain", "signed", "nearly steady", "few steady"],
+    ("stars", "crawlers"),
+    [
+        pytest.param([1.0, 3.0, 5.0], 1, id="plain"),
+        pytest.param([-2.0, 0.0, 2.0, 2.1, 4.0], 1, id="signed"),
+        pytest.param([4.0, 4.001, 4.02, 4.2], 1, id="nearly steady"),
+        pytest.param([-1.0] * 30 + [1.0], 1, id="few steady"),
+        pytest.param([0.0, 1.0, 3.0, 5.0], 3, id="several crawlers"),
+    ],
 )
-def test_sparing_a_crawler_changes_no_neighbour_list(spark, stars):
-    cells = crawled_cells(spark, 1, stars)
-    assert co_ratings.divide(cells, 1).dominant == [-1]
+def test_sparing_crawlers_changes_no_neighbour_list(spark, stars, crawlers):
+    cells = crawled_cells(spark, stars, crawlers)
+    assert sorted(co_ratings.divide(cells).dominant) == list(range(-crawlers, 0))
     model = co_ratings.both_ways(similarity.from_co_ratings(co_ratings.ascending(cells)))
     expected = ranking.top_k(model, ["movie_a"], neighbours.most_similar_first("movie_b"), 10)
     spared = neighbours.nearest(cells)
     assert_same_rows(spared, expected.select(*spared.columns))
 
 
-def test_crawlers_are_probed_for_supported_pairs_only(spark):
-    def frequent(pairs):
-        return pairs.groupBy(*co_ratings.PAIR).count().where("count >= 4")
+def frequent(pairs, min_users):
+    counts = pairs.groupBy(*co_ratings.PAIR).agg(F.count("*").alias("shared_users"))
+    return counts.where(F.col("shared_users") >= min_users)
+
 
-    cells = crawled_cells(spark, 2, [3.0], crawlers=2)
+def test_crawlers_are_probed_for_proposed_pairs_only(spark):
+    cells = crawled_cells(spark, [3.0], crawlers=3)
     everything, probed = co_ratings.ascending(cells), co_ratings.supported(cells, 4)
-    assert_same_rows(frequent(probed), frequent(everything))
-    assert 0 < frequent(probed).count() < probed.count() < everything.count() / 50
+    assert_same_rows(frequent(probed, 4), frequent(everything, 4))
+    assert 0 < frequent(probed, 4).count() < probed.count() < everything.count() / 50
+
+
+def test_crawlers_support_each_others_pairs_and_yield_no_others(spark):
+    cells = crawled_cells(spark, [3.0], crawlers=3)
+    expected = materialize(frequent(co_ratings.ascending(cells), 2))
+    assert_same_rows(audiences.overlaps(cells, 2).select(*expected.columns), expected)
+    crawled = co_ratings.supported(cells, 2).where("user_id < 0")
+    assert crawled.join(expected, co_ratings.PAIR, "left_anti").isEmpty()
+
+
+def test_crawlers_predict_each_others_held_out_ratings(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, ratings=crawled_ratings([0.0, 1.0, 3.0, 5.0], crawlers=3))
+    expected = run_sql(data_dir, recommendations_sql.HOLDOUT_ERROR_BY_NEIGHBOURS)
+    assert_same_rows(recommendations.holdout_error_by_neighbours(spark, data_dir), expected)
 
 
 def test_long_and_short_histories_follow_lists_alike(spark, awkward_dir):
