@@ -76,9 +76,9 @@ def supported(cells: DataFrame, min_users: int) -> DataFrame:
     if not dominant:
         return others
     own = cells.where(F.col("user_id").isin(dominant))
-    proposed = others.groupBy(*PAIR).count().where(F.col("count") >= min_users - len(dominant))
+    proposed = _held_by(others, min_users - len(dominant))
     if len(dominant) >= min_users:
-        proposed = distinct_pairs(proposed, within_overlap(own, min_users))
+        proposed = distinct_pairs(proposed, common_pairs(own, min_users))
     return others.unionByName(of_pairs(proposed, own))
 
 
@@ -88,9 +88,10 @@ def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
     return materialize(lookup(cells, audiences, "movie_id"))
 
 
-def within_overlap(cells: DataFrame, min_users: int) -> DataFrame:
-    """The `ascending` co-ratings, without values, among movies that ``min_users`` users share."""
-    return ascending(of_popular_movies(cells.select(*matrix.CELL), min_users).drop("audience"))
+def common_pairs(cells: DataFrame, min_users: int) -> DataFrame:
+    """The pairs that ``min_users`` of a few users rated. Only their overlap is paired out."""
+    overlap = of_popular_movies(cells.select(*matrix.CELL), min_users)
+    return _held_by(ascending(overlap), min_users)
 
 
 def divide(cells: DataFrame) -> Division:
@@ -135,6 +136,10 @@ def smaller_first(co_ratings: DataFrame) -> DataFrame:
     )
 
 
+def _held_by(co_ratings: DataFrame, min_users: int) -> DataFrame:
+    return co_ratings.groupBy(*PAIR).count().where(F.col("count") >= min_users)
+
+
 def _side(cells: DataFrame, letter: str) -> DataFrame:
     names = {name: f"{name}_{letter}" for name in cells.columns if name not in matrix.CELL}
     return cells.withColumnsRenamed({"movie_id": f"movie_{letter}", **names})
