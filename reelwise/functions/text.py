@@ -1,5 +1,7 @@
 """Text expressions: trimming, CSV unquoting and the formats of the text reports."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_ESCAPES = {character: repr(character)[1:-1] for character in "\\\0" + WHITE_SPACE}
+
 
 def trimmed(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; Spark's ``trim`` strips plain spaces only."""
@@ -44,9 +48,9 @@ def rank_line(rank: Column | str, label: Column | str) -> Column:
 
 def python_literal(text: Column) -> Column:
     """Quote text as a Python string literal, so that ``ast.literal_eval`` reads it back."""
-    escaped = text
-    for character in "\\\0" + WHITE_SPACE.replace(" ", ""):
-        escaped = F.replace(escaped, F.lit(character), F.lit(repr(character)[1:-1]))
+    escapes = F.from_json(F.lit(json.dumps(_ESCAPES)), "map<string, string>")
+    characters = F.transform(F.split(text, ""), lambda one: F.coalesce(escapes[one], one))
+    escaped = F.array_join(characters, "")
     in_double_quotes = F.format_string('"%s"', escaped)
     in_single_quotes = F.format_string("'%s'", F.replace(escaped, F.lit("'"), F.lit("\\'")))
     has_only_apostrophes = text.contains("'") & ~text.contains('"')

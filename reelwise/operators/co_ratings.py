@@ -50,11 +50,11 @@ def starting_at(cells: DataFrame, movies: DataFrame, few: int = STRIP_ROWS) -> D
     plain lookup will do. More than that are joined in tiles. Cells need not be materialized.
     """
     wanted = movies.select("movie_id").distinct()
-    listed = [row.movie_id for row in wanted.limit(few + 1).collect()]
+    listed = [str(row.movie_id) for row in wanted.limit(few + 1).collect()]
     if len(listed) > few:
         cells = materialize(cells)
         return between(lookup(cells, wanted, "movie_id", "left_semi"), cells)
-    anchors = cells.where(F.col("movie_id").isin(listed))
+    anchors = cells.where(f"movie_id IN ({', '.join(listed)})" if listed else "false")
     matches = lookup(_side(cells, "b"), _side(anchors, "a"), "user_id")
     return matches.where(F.col("movie_a") != F.col("movie_b"))
 

@@ -1,9 +1,9 @@
-"""A Spark session with the settings that suit these jobs. Every job also runs on any other."""
+"""A Spark session with the settings that suit these jobs. The jobs do not depend on them."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loops and streams repeat their stages. These two let a repeat reuse the compiled code.
@@ -21,5 +21,5 @@ DEFAULTS = {
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -45,7 +45,7 @@ def test_trimming_leaves_the_inside_alone(session):
 
 
 def test_python_literals_read_back(session):
-    values = ["Heist", "", "Kids'", 'Say "Hi"', "'\"", "a\\b", "a\tb\xa0c\r\0", "Épopée"]
+    values = ["Heist", "", "Kids'", 'Say "Hi"', "'\"", "a\\b", "a\tb\xa0c\r\0", "Épopée 🎞"]
     literals = evaluate(session, text.python_literal, values, "string")
     assert literals == [repr(value) for value in values]
     assert list(map(ast.literal_eval, literals)) == values
