@@ -7,6 +7,10 @@ from reelwise.sources.workspace import scratch_scope
 from tests import awkward_site
 from tests.support import write_dataset
 
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
@@ -15,6 +19,8 @@ def session(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny stages, whose fixed costs the next two settings cut.
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
