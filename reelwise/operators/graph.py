@@ -44,15 +44,15 @@ def core(cells: DataFrame, min_ratings: int = 5) -> DataFrame:
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """Reduce links ``movie_a < movie_b`` until ``movie_a`` is the lowest id of each component.
+    """Reduce links, two columns with the lower id first, until that is a component's lowest id.
 
     This alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014). A chain of
-    n movies takes about log n passes, where passing labels along would take n.
+    n nodes takes about log n passes, where passing labels along would take n.
     """
-    links = materialize(links.select(*PAIR))
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    stars = materialize(links.toDF(*PAIR))
+    while not _are_stars(stars):
+        stars = materialize(_small_star(materialize(_large_star(stars))))
+    return stars.toDF(*links.columns)
 
 
 def audience_clusters(ratings: DataFrame, min_users: int = 3, one_in: int = 5) -> DataFrame:
@@ -60,7 +60,7 @@ def audience_clusters(ratings: DataFrame, min_users: int = 3, one_in: int = 5) -
     cells = materialize(matrix.rated_cells(ratings))
     overlaps = audiences.overlaps(cells, min_users)
     is_link = F.col("shared_users") * one_in >= audiences.either_users()
-    roots = component_roots(overlaps.where(is_link))
+    roots = component_roots(overlaps.where(is_link).select(*PAIR))
     members = (
         cells.select("movie_id")
         .distinct()
