@@ -8,8 +8,6 @@ are the same document. Keys sort by id, null first.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import lookup
-
 
 def text_column() -> Column:
     """The ``text`` as a string, even where the column has no type because all of it is null."""
@@ -19,7 +17,9 @@ def text_column() -> Column:
 def doc_key() -> Column:
     """The key of a row with ``doc_id`` and ``text``."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_column()).alias("version")).alias("doc")
+    # Both fields are nullable, as stored keys are. A join would otherwise cast and reshuffle.
+    version = F.when(F.isnotnull("text"), F.xxhash64(text_column())).alias("version")
+    return F.struct(doc_id, version).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` to a table with one row per ``doc``."""
-    return lookup(keyed_texts(docs), wanted, "doc").dropDuplicates(["doc"])
+    """Add the ``text`` to a table with one row per ``doc``. Texts are shuffled once."""
+    return keyed_texts(docs).dropDuplicates(["doc"]).join(wanted, "doc")
 
 
 def select_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:

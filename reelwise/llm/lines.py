@@ -89,7 +89,7 @@ def find_repeated_lines(
             .withColumn("line_id", F.monotonically_increasing_id())
         )
         members = stored(_bucket_members(distinct, max_edits, strip_lines))
-        variants = _verified_variants(with_texts(members, docs), max_edits)
+        variants = stored(_verified_variants(with_texts(members, docs), max_edits))
         repeated = distinct.join(variants, "line_id", "left").where("n > 1 OR is_variant")
         return keep(
             lookup(occurrences, repeated.select("digest", "first", "is_variant"), "digest")
