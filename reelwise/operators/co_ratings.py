@@ -15,71 +15,75 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import matrix
 from reelwise.operators.joins import lookup
-from reelwise.operators.tiling import STRIP_ROWS, tiled_join, tiled_self_join
+from reelwise.operators.ranking import top_k
+from reelwise.operators.tiling import tiled_join, tiled_self_join
 from reelwise.sources.workspace import materialize
 
 PAIR = ["movie_a", "movie_b"]
 
-# No more histories than this are set aside to be probed; any further long ones are tiled.
-_MOST_DOMINANT = 16
+# Up to this many movies can be written into a filter that reaches the scan.
+LISTED_MOVIES = 1_024
+
+# Pairing a history of this length is cheaper than working out whether to spare it.
+_ORDINARY_HISTORY = 256
 
 
 class Division(NamedTuple):
-    """The ``dominant`` users, and the `ascending` co-ratings of all the ``others``."""
+    """Co-ratings that are ``paired`` out, and the ``dominant`` users' cells, if there are any.
+
+    A dominant cell ``is_spared`` if it is left out of ``paired``, to be probed instead.
+    """
+
+    paired: DataFrame
+    dominant: DataFrame | None
 
-    dominant: list[int]
-    others: DataFrame
+    def completed_for(self, pairs: DataFrame) -> DataFrame:
+        """The paired co-ratings, and all the others that these distinct ascending pairs have."""
+        spared = _side(self.dominant.where("is_spared").drop("is_spared"), "a")
+        probes = lookup(both_ways(pairs.select(*PAIR)), spared, "movie_a")
+        found = lookup(probes, _side(self.dominant, "b"), ["user_id", "movie_b"])
+        once = found.where("movie_a < movie_b OR NOT is_spared_b").drop("is_spared_b")
+        return self.paired.unionByName(smaller_first(once))
 
 
-def ascending(cells: DataFrame, longest_history: int | None = None) -> DataFrame:
+def ascending(cells: DataFrame) -> DataFrame:
     """The co-ratings with ``movie_a < movie_b``, for jobs whose result is the whole model."""
-    renamed = cells.withColumnRenamed("movie_id", "movie")
-    return tiled_self_join(renamed, ["user_id"], "movie", largest_key=longest_history)
+    return tiled_self_join(cells.withColumnRenamed("movie_id", "movie"), ["user_id"], "movie")
 
 
 def between(cells_a: DataFrame, cells_b: DataFrame) -> DataFrame:
-    """The co-ratings of a movie in ``cells_a`` with a different movie in ``cells_b``."""
+    """The co-ratings of a movie in ``cells_a`` with a different movie in ``cells_b``.
+
+    A long history on either side is cut into strips, and the other side is copied to each.
+    """
     matches = tiled_join(_side(cells_a, "a"), _side(cells_b, "b"), ["user_id"])
     return matches.where(F.col("movie_a") != F.col("movie_b"))
 
 
-def starting_at(cells: DataFrame, movies: DataFrame, few: int = STRIP_ROWS) -> DataFrame:
-    """The co-ratings whose ``movie_a`` is one of ``movies``: linear in a history's length.
-
-    Up to ``few`` movies become a filter on the scan, and bound every cell's matches, so that a
-    plain lookup will do. More than that are joined in tiles. Cells need not be materialized.
-    """
-    wanted = movies.select("movie_id").distinct()
-    listed = [str(row.movie_id) for row in wanted.limit(few + 1).collect()]
-    if len(listed) > few:
-        cells = materialize(cells)
-        return between(lookup(cells, wanted, "movie_id", "left_semi"), cells)
-    anchors = cells.where(f"movie_id IN ({', '.join(listed)})" if listed else "false")
-    matches = lookup(_side(cells, "b"), _side(anchors, "a"), "user_id")
-    return matches.where(F.col("movie_a") != F.col("movie_b"))
+def of_movies(rows: DataFrame, movies: DataFrame, few: int = LISTED_MOVIES) -> DataFrame:
+    """The rows whose ``movie_id`` is in ``movies``. Up to ``few`` become a filter on the scan."""
+    listed = _listed(movies, few)
+    if listed:
+        return rows.where(f"movie_id IN {listed}")
+    return lookup(rows, movies.select("movie_id").distinct(), "movie_id", "left_semi")
 
 
-def of_pairs(pairs: DataFrame, cells_a: DataFrame, cells_b: DataFrame | None = None) -> DataFrame:
-    """The co-ratings of the given distinct pairs, found by probing the cells of a few users."""
-    with_a = lookup(pairs.select(*PAIR), _side(cells_a, "a"), "movie_a")
-    side_b = _side(cells_a if cells_b is None else cells_b, "b")
-    return lookup(with_a, side_b, ["user_id", "movie_b"])
+def leading_from(pairs: DataFrame, movies: DataFrame) -> DataFrame:
+    """`both_ways` for at least the pairs that touch one of ``movies``, filtered at the scan."""
+    listed = _listed(movies, LISTED_MOVIES)
+    touching = f"movie_a IN {listed} OR movie_b IN {listed}" if listed else "true"
+    return both_ways(pairs.where(touching))
 
 
 def supported(cells: DataFrame, min_users: int) -> DataFrame:
-    """Like `ascending`, but complete only for the pairs with at least ``min_users`` raters.
-
-    Dominant histories are not paired out. A supported pair is proposed by the other users, or
-    else lies where ``min_users`` dominant histories overlap, and only such pairs are probed.
-    """
-    dominant, others = divide(cells)
-    if not dominant:
-        return others
-    own = cells.where(F.col("user_id").isin(dominant))
-    proposed = _held_by(others, min_users - len(dominant))
-    if len(dominant) >= min_users:
-        proposed = distinct_pairs(proposed, common_pairs(own, min_users))
-    return others.unionByName(of_pairs(proposed, own))
+    """Like `ascending`, but complete only for the pairs with at least ``min_users`` raters."""
+    division = divide(cells, min_users)
+    if division.dominant is None:
+        return division.paired
+    spared = matrix.audience_sizes(division.dominant.where("is_spared"))
+    most_missing = spared.select(F.max("audience")).scalar()
+    counts = division.paired.groupBy(*PAIR).count()
+    return division.completed_for(counts.where(F.col("count") + most_missing >= min_users))
 
 
 def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
@@ -88,27 +92,36 @@ def of_popular_movies(cells: DataFrame, min_users: int) -> DataFrame:
     return materialize(lookup(cells, audiences, "movie_id"))
 
 
-def common_pairs(cells: DataFrame, min_users: int) -> DataFrame:
-    """The pairs that ``min_users`` of a few users rated. Only their overlap is paired out."""
-    overlap = of_popular_movies(cells.select(*matrix.CELL), min_users)
-    return _held_by(ascending(overlap), min_users)
+def divide(cells: DataFrame, min_users: int) -> Division:
+    """Spare long histories from pairing, such that each pair of ``min_users`` raters still shows.
 
+    This is prefix filtering. A movie spares only cells of its ``min_users - 1`` longest raters, so
+    the shortest common rater of such a pair is spared in neither movie. Completing a pair then
+    takes fewer than ``2 * min_users`` probes, however many long histories there are.
 
-def divide(cells: DataFrame) -> Division:
-    """Set aside the few users who each have more co-ratings than all ordinary users together."""
+    A user is dominant if sparing them saves more co-ratings than ordinary users form with the same
+    movies, each of which may cost a probe. That depends on no other user's being dominant.
+    """
     lengths = matrix.history_lengths(cells)
-    longest = (
-        lengths.orderBy(F.desc("movie_count"), "user_id")
-        .limit(_MOST_DOMINANT + 1)
-        .withColumn("all_work", lengths.select(F.sum(F.pow("movie_count", 2))).scalar())
-        .collect()
-    )
-    heavy = longest[:_MOST_DOMINANT]
-    heavy_work = sum(user.movie_count**2 for user in heavy)
-    dominant = [user.user_id for user in heavy if user.movie_count**2 > user.all_work - heavy_work]
-    longest_other = max((user.movie_count for user in longest[len(dominant) :]), default=0)
-    others = cells.where(~F.col("user_id").isin(dominant))
-    return Division(dominant, ascending(others, longest_other))
+    is_long = F.col("movie_count") > _ORDINARY_HISTORY
+    if min_users < 2 or lengths.where(is_long).isEmpty():
+        return Division(ascending(cells), None)
+
+    sized = lookup(cells.select(*matrix.CELL), lengths, "user_id")
+    longest_first = [F.desc("movie_count"), "user_id"]
+    leading = top_k(sized.where(is_long), ["movie_id"], longest_first, min_users - 1)
+    traffic = sized.where(~is_long).groupBy("movie_id").agg(F.sum("movie_count").alias("probes"))
+    offers = materialize(leading.join(traffic, "movie_id", "left").fillna(0, "probes"))
+    saved = F.count("*") * (F.max("movie_count") - F.count("*") / 2)
+    users = offers.groupBy("user_id").agg((saved > F.sum("probes")).alias("pays")).where("pays")
+    if users.isEmpty():
+        return Division(ascending(cells), None)
+
+    spared = lookup(offers, users, "user_id", "left_semi").select(*matrix.CELL, "rank")
+    marked = lookup(cells, spared, matrix.CELL, "left")
+    marked = materialize(marked.select(*cells.columns, F.isnotnull("rank").alias("is_spared")))
+    paired = ascending(marked.where("NOT is_spared").drop("is_spared"))
+    return Division(paired, materialize(lookup(marked, users, "user_id", "left_semi")))
 
 
 def distinct_pairs(*sources: DataFrame) -> DataFrame:
@@ -123,9 +136,9 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*PAIR), mirror)), *values)
 
 
-def smaller_first(co_ratings: DataFrame) -> DataFrame:
-    """Swap the ``_a`` and ``_b`` columns of the rows in which ``movie_a`` is the greater id."""
-    in_order = F.col("movie_a") < F.col("movie_b")
+def smaller_first(co_ratings: DataFrame, by: str = "movie") -> DataFrame:
+    """Swap the ``_a`` and ``_b`` columns of the rows in which ``<by>_a`` is the greater value."""
+    in_order = F.col(f"{by}_a") < F.col(f"{by}_b")
     stems = [name.removesuffix("_a") for name in co_ratings.columns if name.endswith("_a")]
     return co_ratings.withColumns(
         {
@@ -136,8 +149,10 @@ def smaller_first(co_ratings: DataFrame) -> DataFrame:
     )
 
 
-def _held_by(co_ratings: DataFrame, min_users: int) -> DataFrame:
-    return co_ratings.groupBy(*PAIR).count().where(F.col("count") >= min_users)
+def _listed(movies: DataFrame, few: int) -> str | None:
+    """The ids as an SQL list, unless there are more than ``few``."""
+    ids = [str(row[0]) for row in movies.select("movie_id").distinct().limit(few + 1).collect()]
+    return f"({', '.join(ids) or 'NULL'})" if len(ids) <= few else None
 
 
 def _side(cells: DataFrame, letter: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,13 @@ from reelwise.sources.workspace import materialize
 
 Joiner = Callable[[DataFrame], DataFrame]
 
+MATCHES_PER_TASK = 10_000_000
+
+_MOST_PARTITIONS = 200_000
+_KEY_SLOTS = 2**22
+_LISTED_KEYS = 4_096
+_KEY_RANGES = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -80,16 +89,44 @@ def kept_in_place(rows: DataFrame, key: str) -> Iterator[Joiner]:
         placed.unpersist()
 
 
-def partition_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or its number of cores if it names none."""
-    spark = rows.sparkSession
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+def with_keys(rows: DataFrame, keys: DataFrame, sorted_by: str | None = None) -> DataFrame:
+    """The rows of a large table that have one of the distinct ``keys``, without shuffling it all.
+
+    The keys' hashes are broadcast, which takes at most `_KEY_SLOTS` integers however many keys
+    there are, and only rows with such a hash go on to the exact join. If the table is stored
+    ``sorted_by`` an integer column of the keys, few keys also spare reading most of it.
+    """
+    if sorted_by and dict(keys.dtypes).get(sorted_by) == "bigint":
+        values = keys.select(sorted_by).dropna().distinct().limit(_LISTED_KEYS + 1).collect()
+        if len(values) <= _LISTED_KEYS:
+            rows = rows.where(_covering_ranges(sorted_by, sorted(row[0] for row in values)))
+    slot = F.pmod(F.hash(*keys.columns), F.lit(_KEY_SLOTS))
+    typed = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    slots = F.broadcast(typed.select(slot.alias("_slot")).distinct())
+    likely = rows.join(slots, slot == F.col("_slot"), "left_semi")
+    return lookup(likely, typed, keys.columns, "left_semi").select(*rows.columns)
+
+
+def partition_count(rows: DataFrame, matches: float = 0) -> int:
+    """The session's number of shuffle partitions, or more if so many ``matches`` call for it."""
+    chosen = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(chosen, min(ceil(matches / MATCHES_PER_TASK), _MOST_PARTITIONS))
 
 
-def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies rows.
+def over_all_tasks(rows: DataFrame, *keys: str, matches: float = 0) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies rows, into ``matches`` if known.
 
     Naming the count keeps Spark from merging partitions that are small only before that step.
     """
-    return rows.repartition(partition_count(rows), *keys)
+    return rows.repartition(partition_count(rows, matches), *keys)
+
+
+def _covering_ranges(column: str, values: list[int]) -> str:
+    """A filter that Parquet can prune by: sorted values as ranges, cut at their widest gaps."""
+    if not values:
+        return "false"
+    by_gap = sorted(range(1, len(values)), key=lambda at: values[at - 1] - values[at])
+    ranges = pairwise(sorted([0, *by_gap[: _KEY_RANGES - 1], len(values)]))
+    return " OR ".join(
+        f"({column} >= {values[first]} AND {column} <= {values[end - 1]})" for first, end in ranges
+    )

@@ -33,6 +33,12 @@ def summed_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
+def unsummed_cells(ratings: DataFrame) -> DataFrame:
+    """Each rating as a summed cell of its own, without a shuffle."""
+    sums = ["1L AS n", "rating AS total", "rating * rating AS squares"]
+    return ratings.selectExpr(*CELL, *sums)
+
+
 def merged_cells(cells: DataFrame) -> DataFrame:
     """Combine the `summed_cells` of several batches."""
     sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]

@@ -22,16 +22,16 @@ def slope_one(
     former plus their own difference between the two. Differences are summed per pair of movies
     before any person is joined, so the archive is read once however many people there are.
     """
-    latest = matrix.latest_ratings(ratings).drop("ts")
+    latest = matrix.stored_latest(ratings)
     differences = (
-        co_ratings.starting_at(latest, profiles)
+        co_ratings.between(co_ratings.of_movies(latest, profiles), latest)
         .groupBy(*co_ratings.PAIR)
         .agg(F.sum(F.expr("rating_b - rating_a")).alias("gain"), F.count("*").alias("votes"))
     )
     own = matrix.latest_ratings(profiles).withColumnRenamed("movie_id", "movie_a")
     vote_total = F.sum(F.col("rating") * F.col("votes") + F.col("gain"))
     predictions = (
-        lookup(own, differences, "movie_a")
+        lookup(differences, own, "movie_a")
         .groupBy("user_id", F.col("movie_b").alias("movie_id"))
         .agg((vote_total / F.sum("votes")).alias("score"), F.sum("votes").alias("votes"))
         .where(F.col("votes") >= min_votes)

@@ -26,7 +26,7 @@ def gather_evidence(similarities: DataFrame, tastes: DataFrame) -> DataFrame:
         "co_raters",
     )
     rated = tastes.select("user_id", F.col("movie_id").alias("source"), "n", "total")
-    return lookup(rated, links, "source")
+    return lookup(links, rated, "source")
 
 
 def profile_evidence(ratings: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -64,8 +64,12 @@ def item_similarities(ratings: DataFrame) -> DataFrame:
 
 
 def similarities_from(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The slice of the model that leads from one of ``movies`` (``movie_a``) to any other movie."""
-    return from_co_ratings(co_ratings.starting_at(matrix.summed_cells(ratings), movies))
+    """The slice of the model that leads from one of ``movies`` (``movie_a``) to any other movie.
+
+    The sums are linear in each side, so the archive is shuffled once, without being summed first.
+    """
+    anchors = matrix.summed_cells(co_ratings.of_movies(ratings, movies))
+    return from_co_ratings(co_ratings.between(anchors, matrix.unsummed_cells(ratings)))
 
 
 def opening_pairs(ratings: DataFrame, order: str) -> DataFrame:

@@ -18,63 +18,63 @@ from reelwise.sources.workspace import materialize
 # A strip has about this many rows, so a tile yields about a million matches.
 STRIP_ROWS = 1_024
 
-TILE = ["_row", "_column"]
+_TILE = ["_row", "_column"]
+
+# Up to this many large keys are broadcast, which spares the rows a shuffle. More are joined.
+_BROADCAST_KEYS = 200_000
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int = STRIP_ROWS
 ) -> DataFrame:
     """Inner join in which a key may have many distinct rows on both sides."""
-    left_tiles, right_tiles = into_tiles(left, right, on, strip_rows)
-    return left_tiles.join(right_tiles.hint("merge"), [*on, *TILE]).drop(*TILE)
+    left_tiles, right_tiles, keys = into_tiles(left, right, on, strip_rows)
+    return left_tiles.join(right_tiles.hint("merge"), keys).drop(*_TILE)
 
 
 def into_tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Copy each row to the tiles of its strip, which the key and the `TILE` columns identify."""
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with each row copied to the tiles of its strip, and the columns naming a tile."""
     sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
-    grids = sides.groupBy(*on).agg(
-        F.ceil(F.count_if("_is_left") / strip_rows).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_is_left")) / strip_rows).alias("_columns"),
+    sizes = sides.groupBy(*on).agg(
+        F.count_if("_is_left").alias("_rows"), F.count_if(~F.col("_is_left")).alias("_columns")
     )
-    large = materialize(grids.where(F.greatest("_rows", "_columns") > 1))
+    large, matches = _measure(sizes, on, strip_rows, "double(_rows) * _columns")
+    keys = list(on) if large is None else [*on, *_TILE]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(side, large, on, "left").fillna(1, ["_rows", "_columns"])
-        tiles = sized.where(F.col(f"{other}s") > 0).select(
-            *side.columns,
-            _own_strip(side.columns, f"{own}s").alias(own),
-            _every_strip(f"{other}s").alias(other),
-        )
-        return over_all_tasks(tiles, *on, *TILE)
+        if large is not None:
+            sized = lookup(side, large, on, "left").fillna(1, ["_rows", "_columns"])
+            side = sized.where(F.col(f"{other}s") > 0).select(
+                *side.columns,
+                _own_strip(side.columns, f"{own}s").alias(own),
+                _every_strip(f"{other}s").alias(other),
+            )
+        return over_all_tasks(side, *keys, matches=matches)
 
-    return spread(left, "_row", "_column"), spread(right, "_column", "_row")
+    return spread(left, "_row", "_column"), spread(right, "_column", "_row"), keys
 
 
 def tiled_self_join(
-    rows: DataFrame,
-    on: Sequence[str],
-    item: str,
-    strip_rows: int = STRIP_ROWS,
-    largest_key: int | None = None,
+    rows: DataFrame, on: Sequence[str], item: str, strip_rows: int = STRIP_ROWS
 ) -> DataFrame:
     """Match each row with the rows of the same key that have a greater ``item``.
 
     Columns other than the key appear twice, as ``<name>_a`` and ``<name>_b``. Tiles form a
-    triangle, and one shuffle serves both sides. A caller who knows the number of rows of the
-    ``largest_key`` can spare the measuring.
+    triangle, and one shuffle serves both sides.
     """
     values = [name for name in rows.columns if name not in on]
     keys, condition = list(on), f"{item}_a < {item}_b"
-    if largest_key is None or largest_key > strip_rows:
-        sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / strip_rows).alias("_strips"))
-        rows = _into_triangle(rows, on, materialize(sizes.where("_strips > 1")))
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_strips"))
+    large, count = _measure(sizes, on, strip_rows, "pow(_strips, 2) / 2")
+    if large is not None:
+        rows = _into_triangle(rows, on, large)
         keys.append("_tile")
         # Two rows of one strip share all of its tiles, and are matched in the diagonal one.
         condition += " AND (_own_a <> _own_b OR _own_a = _other_a AND _own_b = _other_b)"
 
-    tiles = over_all_tasks(rows, *keys)
+    tiles = over_all_tasks(rows, *keys, matches=count)
     side_a, side_b = (
         tiles.withColumnsRenamed({name: name + end for name in tiles.columns if name not in keys})
         for end in ("_a", "_b")
@@ -98,6 +98,20 @@ def head_join(
     return lookup(requests, queue, [*on, "position"]).drop("_start")
 
 
+def _measure(
+    sizes: DataFrame, on: Sequence[str], strip_rows: int, matches: str
+) -> tuple[DataFrame | None, float]:
+    """The keys that need several strips, with their row counts as strips, and all keys' matches."""
+    counts = [name for name in sizes.columns if name not in on]
+    is_large = " OR ".join(f"{name} > {strip_rows}" for name in counts)
+    large_keys, total = sizes.selectExpr(f"count_if({is_large})", f"sum({matches})").first()
+    if not large_keys:
+        return None, total or 0
+    strips = {name: F.ceil(F.col(name) / strip_rows) for name in counts}
+    large = materialize(sizes.where(is_large).withColumns(strips))
+    return F.broadcast(large) if large_keys <= _BROADCAST_KEYS else large, total
+
+
 def _into_triangle(rows: DataFrame, on: Sequence[str], large: DataFrame) -> DataFrame:
     sized = lookup(rows, large, on, "left").fillna(1, "_strips")
     copies = sized.select(
@@ -110,7 +124,8 @@ def _into_triangle(rows: DataFrame, on: Sequence[str], large: DataFrame) -> Data
 
 
 def _own_strip(columns: Sequence[str], strips: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), strips)
+    """Hashing the input partition too spreads copies of one row, and is the same on a retry."""
+    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), strips)
 
 
 def _every_strip(strips: str) -> Column:

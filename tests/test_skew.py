@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,11 +127,32 @@ def test_order_carries_across_slices(spark, rows):
         assert largest_share(totals) < 0.5
 
 
-def test_many_profile_movies_give_the_same_slice_as_few(spark, awkward_dir):
-    cells = matrix.summed_cells(load_ratings(spark, awkward_dir))
-    profiles = load_profiles(spark, awkward_dir)
-    listed, tiled = (co_ratings.starting_at(cells, profiles, few) for few in (1_000, 2))
-    assert_same_rows(similarity.from_co_ratings(listed), similarity.from_co_ratings(tiled))
+def test_many_profile_movies_select_the_same_rows_as_few(spark, awkward_dir):
+    ratings, profiles = load_ratings(spark, awkward_dir), load_profiles(spark, awkward_dir)
+    listed, joined = (co_ratings.of_movies(ratings, profiles, few) for few in (1_000, 2))
+    assert_same_rows(listed, joined.select(*listed.columns))
+
+
+@pytest.mark.parametrize("movie", ["id", "least(id, 100)"], ids=["many movies", "one repeated row"])
+def test_no_task_makes_a_tenth_of_a_hot_accounts_profile_pairs(spark, movie):
+    hot = spark.range(0, 200_000, numPartitions=100).selectExpr("0L", movie, "4.0D")
+    others = spark.range(50_000).selectExpr("1 + id DIV 10", "id % 977", "3.0D")
+    ratings = hot.union(others).toDF(*matrix.CELL, "rating")
+    with (
+        settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "64"}),
+        patch.object(similarity, "from_co_ratings", lambda pairs: pairs),
+    ):
+        pairs = similarity.similarities_from(ratings, spark.range(100).toDF("movie_id"))
+        made = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) > 19_999_000 and max(made) < sum(made) / 10
+
+
+def test_partitions_follow_the_matches_and_never_the_cores(spark, rows):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        with patch.object(joins, "MATCHES_PER_TASK", 1_000):
+            assert tiling.tiled_self_join(rows, ["key"], "item").rdd.getNumPartitions() == 13
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert joins.partition_count(rows) == 200
 
 
 def crawled_ratings(stars, crawlers):
@@ -159,11 +181,13 @@ def crawled_cells(spark, stars, crawlers):
         pytest.param([4.0, 4.001, 4.02, 4.2], 1, id="nearly steady"),
         pytest.param([-1.0] * 30 + [1.0], 1, id="few steady"),
         pytest.param([0.0, 1.0, 3.0, 5.0], 3, id="several crawlers"),
+        pytest.param([1.0, 3.0, 5.0], 17, id="many crawlers"),
     ],
 )
 def test_sparing_crawlers_changes_no_neighbour_list(spark, stars, crawlers):
     cells = crawled_cells(spark, stars, crawlers)
-    assert sorted(co_ratings.divide(cells).dominant) == list(range(-crawlers, 0))
+    dominant = co_ratings.divide(cells, 2).dominant.collect()
+    assert {cell.user_id for cell in dominant} == set(range(-crawlers, 0))
     model = co_ratings.both_ways(similarity.from_co_ratings(co_ratings.ascending(cells)))
     expected = ranking.top_k(model, ["movie_a"], neighbours.most_similar_first("movie_b"), 10)
     spared = neighbours.nearest(cells)
@@ -190,6 +214,16 @@ def test_crawlers_support_each_others_pairs_and_yield_no_others(spark):
     assert crawled.join(expected, co_ratings.PAIR, "left_anti").isEmpty()
 
 
+@pytest.mark.parametrize("crawlers", [16, 17, 100])
+def test_any_number_of_crawlers_is_spared_and_results_stay_exact(spark, crawlers):
+    cells = crawled_cells(spark, [1.0, 3.0, 5.0], crawlers)
+    everything, formed = co_ratings.ascending(cells), materialize(co_ratings.supported(cells, 20))
+    assert_same_rows(frequent(formed, 20), frequent(everything, 20))
+    assert everything.count() > 79_000 * crawlers
+    assert formed.count() < 1_000 + 450 * crawlers
+    assert co_ratings.divide(cells, 2).paired.count() < 1_000 + 1_250 * crawlers
+
+
 def test_crawlers_predict_each_others_held_out_ratings(spark, tmp_path):
     data_dir = write_dataset(tmp_path, ratings=crawled_ratings([0.0, 1.0, 3.0, 5.0], crawlers=3))
     expected = run_sql(data_dir, recommendations_sql.HOLDOUT_ERROR_BY_NEIGHBOURS)
