@@ -1,11 +1,14 @@
 """The parts of the learned models, against brute force on rows that the tests build."""
 
+from collections import Counter
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import classifiers, communities, embeddings, latent_factors, vector_search
-from reelwise.models.factorization import IndexedMatrix
+from reelwise.models.factorization import blocked_matrix
 from reelwise.operators import matrix
 from reelwise.operators.ranking import top_k
 from reelwise.plans import learning
@@ -35,16 +38,28 @@ def best_values(matches, value, order, wanted):
     return [v for query, rank, v in tuples(ranked, "query", "rank", value) if rank <= wanted[query]]
 
 
-def test_nearest_equals_brute_force(spark):
-    rng = np.random.default_rng(0)
-    clumps = rng.normal(size=(8, 5)).repeat(40, axis=0) + rng.normal(size=(320, 5)) / 2
-    items = np.concatenate([clumps, np.ones((160, 5))])
-    queries, wanted = np.concatenate([items[::12], rng.normal(size=(20, 5)) * 3]), [1, 7, 90] * 20
-    matches = vector_search.nearest(*search_inputs(spark, queries, items, wanted), cell_items=30)
-    squared = np.sort(((queries[:, None] - items) ** 2).sum(axis=2))
-    expected = np.concatenate([row[:count] for row, count in zip(squared, wanted)])
-    found = best_values(matches, "squared_distance", "squared_distance", wanted)
-    np.testing.assert_allclose(found, expected, atol=1e-9)
+def test_nearest_finds_nine_in_ten_and_its_cost_grows_slower_than_the_items(spark):
+    rng, search, costs = np.random.default_rng(0), vector_search._search, Counter()
+
+    def counting(queries, items):
+        sizes = [side.groupBy("cell").count() for side in (queries, items)]
+        pairs = sizes[0].join(sizes[1].toDF("cell", "offered"), "cell")
+        costs[count] += pairs.selectExpr("sum(count * offered)").first()[0] / count
+        return search(queries, items)
+
+    for count in (3_000, 24_000):
+        clumps = rng.normal(size=(60, 24)).repeat(count // 60, axis=0)
+        vectors = clumps + rng.normal(size=clumps.shape) / 2
+        vectors[:100] = 1
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        items = frame(spark, enumerate(vectors.tolist()), "movie_id long, vector array<double>")
+        with patch.object(vector_search, "_search", counting):
+            lists = embeddings.nearest_movies(materialize(items)).toPandas()
+        assert (lists.groupby("movie_a").movie_b.nunique() == 10).sum() == count
+        found = lists.sort_values(["movie_a", "rank"]).similarity.to_numpy().reshape(count, 10)
+        tenth_best = np.sort(vectors[::50] @ vectors.T)[:, [-11]]
+        assert (found[::50] >= tenth_best - 1e-9).mean() >= 0.9
+    assert costs[24_000] < 3 * costs[3_000] and costs[24_000] < 24_000 / 8
 
 
 def test_greatest_products_equal_brute_force(spark):
@@ -52,23 +67,43 @@ def test_greatest_products_equal_brute_force(spark):
     items = rng.normal(size=(300, 4)) * rng.uniform(0, 3, size=(300, 1))
     queries, wanted = rng.normal(size=(12, 4)), [5, 400] * 6
     inputs = search_inputs(spark, queries, items, wanted)
-    matches = vector_search.greatest_products(*inputs, dimensions=4, cell_items=30)
+    matches = vector_search.greatest_products(*inputs)
     products = -np.sort(-queries @ items.T)
     expected = np.concatenate([row[:count] for row, count in zip(products, wanted)])
     found = best_values(matches, "product", F.desc("product"), wanted)
     np.testing.assert_allclose(found, expected, atol=1e-9)
 
 
+def factor_products(spark, cells, shard_entries, **options):
+    ratings = ratings_frame(spark, cells)
+    with blocked_matrix(ratings, *matrix.CELL, "rating", shard_entries) as split:
+        rows, columns = (dict(side.collect()) for side in split.factorize(2, **options))
+    return rows, columns, [np.dot(rows[row], columns[column]) for row, column, _ in cells]
+
+
 def test_sharded_ids_still_recover_a_low_rank_matrix(spark):
     rng = np.random.default_rng(2)
     values = rng.normal(size=(120, 2)) @ rng.normal(size=(2, 20))
     cells = [(2**40 + row, -column, value) for (row, column), value in np.ndenumerate(values)]
-    ratings = ratings_frame(spark, cells)
-    indexed = IndexedMatrix.of(ratings, *matrix.CELL, "rating", shard_entries=40)
-    assert indexed.entries.select("column").distinct().count() == 20 * 3
-    rows, columns = (dict(side.collect()) for side in indexed.factorize(2, regParam=0.001))
-    errors = [np.dot(rows[row], columns[column]) - value for row, column, value in cells]
-    assert np.abs(errors).max() < 0.1
+    *_, products = factor_products(spark, cells, 40, sweeps=5, penalty=0.001)
+    assert np.abs(products - values.ravel()).max() < 0.1
+
+
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_a_hot_movie_has_one_vector_whatever_the_split(spark, confidence):
+    rng = np.random.default_rng(4)
+    pairs = {(user, 0) for user in range(900)} | {(n % 100, n % 23) for n in range(700)}
+    cells = [(user, movie, rng.uniform(0.5, 5)) for user, movie in sorted(pairs)]
+    options = {"sweeps": 2, "penalty": 0.1, "confidence": confidence}
+    users, movies, split = factor_products(spark, cells, 7, **options)
+    np.testing.assert_allclose(split, factor_products(spark, cells, 10**6, **options)[2], atol=1e-9)
+
+    raters = np.array([users[user] for user in range(900)])
+    values = np.array([value for _, movie, value in cells if movie == 0])
+    weights = 1 + (confidence or 0) * values
+    gram = (raters.T * weights) @ raters + 0.1 * 900 * np.eye(2)
+    best = np.linalg.solve(gram, raters.T @ (weights if confidence else values))
+    np.testing.assert_allclose(movies[0], best, atol=1e-9)
 
 
 def test_a_stored_model_predicts_and_recommends_by_its_factors(spark, awkward_dir, tmp_path):
