@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.incremental.deliveries import BatchNameError
 from reelwise.operators import leaderboards, recommender
 from reelwise.plans import (
     archive,
@@ -23,7 +24,7 @@ from reelwise.session import build_session
 from reelwise.sources import files, reports
 from reelwise.sources.csv_files import RejectedLinesError
 from reelwise.sources.tables import store
-from reelwise.sources.workspace import scratch_folder, scratch_scope
+from reelwise.sources.workspace import output_folder, scratch_folder, scratch_scope
 
 _JOB_MODULES = [
     csv_reports,
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             arguments.action(spark, arguments)
-    except (FileNotFoundError, FileExistsError, RejectedLinesError) as problem:
+    except (FileNotFoundError, FileExistsError, RejectedLinesError, BatchNameError) as problem:
         parser.exit(2, f"{parser.prog}: error: {problem}\n")
 
 
@@ -116,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where a job that stores tables or state keeps them")
     run.add_argument("--result-dir", help="store the returned rows here instead of showing some")
     run.add_argument("--model-dir", help="recommend: use the model that item_cosine stored here")
-    run.add_argument("--batch", help="refresh jobs: the name of the data being merged")
+    run.add_argument("--batch", help="refresh jobs: a name for the data being merged")
     run.add_argument("--interval", help="streaming jobs: keep running, such as every '1 minute'")
     run.set_defaults(action=_run)
 
@@ -181,7 +182,11 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     files.require_present(spark, arguments.data_dir)
-    result = table_jobs()[arguments.job](spark, arguments.data_dir, **_job_options(arguments))
+    job, options = table_jobs()[arguments.job], _job_options(arguments)
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = output_folder(spark, arguments.output_dir, arguments.job)
+        print(f"Output folder: {options['output_dir']}")
+    result = job(spark, arguments.data_dir, **options)
     if arguments.result_dir:
         store(result, arguments.result_dir)
     else:

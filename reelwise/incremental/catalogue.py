@@ -1,5 +1,7 @@
 """The catalogue with one row per movie, kept in step with newer exports."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,14 @@ class StoredCatalogue:
         self._table.replace(rows, batch)
 
     def merge(self, export: DataFrame, batch: str) -> None:
-        """Take each exported movie's last line, nulls included. Other movies stay as they are."""
+        """Take each exported movie's last line, nulls included. Other movies stay as they are.
+
+        Nothing happens only if the last merge had the same ``batch`` name and the same lines.
+        """
+        digest = export.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()
+        merged_so_far, signature = self._table.batches(), f":{batch}:{digest[0]}"
+        if merged_so_far and merged_so_far[-1].endswith(signature):
+            return
         entry = F.struct("title", "genres")
         stored = self._table.read().select("movie_id", entry.alias("old"))
         exported = last_listed(export).select("movie_id", entry.alias("new"))
@@ -36,7 +45,8 @@ class StoredCatalogue:
         )
         both = stored.join(exported, "movie_id", "full")
         merged = both.withColumn("entry", F.coalesce("new", "old"))
-        self._table.replace(merged.select("movie_id", "entry.*", status.alias("status")), batch)
+        rows = merged.select("movie_id", "entry.*", status.alias("status"))
+        self._table.replace(rows, f"{uuid4().hex[:8]}{signature}")
 
     def read(self) -> DataFrame:
         """The catalogue as of the last finished merge."""

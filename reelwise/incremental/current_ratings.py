@@ -36,6 +36,10 @@ class CurrentRatings:
         self._table.add(newer.select(*incoming.columns, status.alias("status")), batch)
         self._table.compact()
 
+    def batches(self) -> list[str]:
+        """The batches that the table includes."""
+        return self._table.batches()
+
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         return self._table.read()

@@ -23,17 +23,21 @@ class StoredLeaderboard:
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = leaderboards.BOARD_LENGTH):
-        self._counts = Table(spark, f"{folder}/counts", _COUNTS)
+        self._counts = Table(spark, f"{folder}/counts", _COUNTS, order=["user_id"])
         self._board = Table(spark, f"{folder}/board", _BOARD)
         self._k = k
 
     def apply(self, ratings: DataFrame, movies: DataFrame, batch: str) -> None:
         """Count a batch of ratings and bring the board up to date."""
         self._counts.add(leaderboards.activity_tallies(ratings, movies).drop("genre_sum"), batch)
-        for pending in self._counts.batches_ahead_of(self._board):
+        for pending in self._counts.batches_after(self.batches()):
             self._board.replace(self._board_after(pending), pending)
         self._counts.compact()
 
+    def batches(self) -> list[str]:
+        """The batches that the board includes."""
+        return self._board.batches()
+
     def read(self) -> DataFrame:
         """The board, with the newest batch's ``added_count`` and each user's ``previous_rank``."""
         return self._board.read()

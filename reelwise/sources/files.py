@@ -40,6 +40,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def finished_folders(spark: SparkSession, parent: str, known: Container[str] = ()) -> list[str]:
     """Names of the folders directly below ``parent`` that a Spark write has completed.
 

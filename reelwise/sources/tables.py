@@ -4,13 +4,13 @@ Every write goes to a new numbered folder, and readers see only the folders that
 as finished. So a stopped write leaves the earlier table readable, and a write that carries a
 batch name happens once however often it is retried. A table has one writer at a time.
 
-Nothing is ever deleted here. Folders numbered below the newest full copy only serve to recognise
+Nothing is ever deleted here. Folders that a later one replaces or merges only serve to recognise
 old batch names, and a retention policy may remove them once those batches cannot come again.
 """
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.operators.joins import lookup
+from reelwise.operators.joins import with_keys
 from reelwise.sources import files
 
-# Reading slows with every folder added since the last full copy; this many call for a new copy.
-COMPACT_AFTER = 32
+# Reading slows with every folder, so more than this many of a similar size are merged.
+COMPACT_AFTER = 8
 
 _FULL = "full"
 _PART = "part"
-_FOLDER_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({_FULL}|{_PART})-(.*)")
+# A folder of the kind "since12" takes the place of those from number 12 up to itself.
+_SINCE = "since"
+_FOLDER_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({_FULL}|{_PART}|{_SINCE}\d+)-(.*)")
 
 
 class _Write(NamedTuple):
@@ -43,7 +45,8 @@ class Table:
 
     With a ``key`` of non-null columns, an added row supersedes the earlier row with the same key,
     and removes it if its boolean column named by ``tombstone`` is true. With a ``schema``, the
-    table can be read before its first write, and is empty then.
+    table can be read before its first write, and is empty then. Rows are stored in the ``order``
+    of some columns, by default the key, so that a lookup by the first of them skips most data.
     """
 
     def __init__(
@@ -53,13 +56,16 @@ class Table:
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
         tombstone: str | None = None,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.tombstone = tombstone
+        self.order = list(order or key)
         self._finished: set[str] = set()
+        self._size_of = cache(partial(files.size_of, spark))
 
     def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -75,9 +81,9 @@ class Table:
         """The names of all batches written so far, oldest first."""
         return [write.batch for write in self._writes() if write.batch]
 
-    def batches_ahead_of(self, follower: "Table") -> list[str]:
-        """The batches that came after the last one that a table derived from this one has."""
-        done = set(follower.batches())
+    def batches_after(self, applied: Sequence[str]) -> list[str]:
+        """The batches that came after the last one ``applied`` to a table derived from this one."""
+        done = set(applied)
         return list(takewhile(lambda batch: batch not in done, reversed(self.batches())))[::-1]
 
     def began_with(self, batch: str) -> bool:
@@ -96,7 +102,7 @@ class Table:
         if self.key and len(live) > 1:
             rows = self._newest_per_key(live, matching)
         else:
-            rows = _semi_join(self._scan(live), matching)
+            rows = self._scan(live) if matching is None else self._only(self._scan(live), matching)
         return rows.where(~F.col(self.tombstone)) if self.tombstone else rows
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -107,9 +113,25 @@ class Table:
         return self._scan(writes)
 
     def compact(self, after: int = COMPACT_AFTER) -> None:
-        """Fold the added batches into a new full copy, if there are more than ``after``."""
-        if len(self._live_writes()) > after:
-            self.replace(self.read().hint("rebalance"))
+        """Merge the newest folders, if over ``after`` of them outweigh the oldest among them.
+
+        A folder is thus rewritten only into one of twice its size, and a large base is left alone
+        until as much again has been added.
+        """
+        live = self._live_writes()
+        for start in range(len(live) - after):
+            oldest, *later = (self._size_of(write.folder) for write in live[start:])
+            if oldest <= sum(later):
+                self._write(self._merged(live, start), f"{_SINCE}{live[start].number}", "", ())
+                return
+
+    def _merged(self, live: list[_Write], start: int) -> DataFrame:
+        """Tombstones stay unless the merge reaches back to the first folder."""
+        if start == 0:
+            rows = self.read()
+        else:
+            rows = self._newest_per_key(live[start:]) if self.key else self._scan(live[start:])
+        return rows if self.order else rows.hint("rebalance")
 
     def _write(self, rows: DataFrame, kind: str, batch: str, partition_by: Sequence[str]) -> None:
         writes = self._writes()
@@ -118,6 +140,8 @@ class Table:
         number = writes[-1].number + 1 if writes else 0
         attempt = uuid4().hex[:8]
         folder = f"{self.path}/{number:06d}-{attempt}-{kind}-{quote(batch, safe='')}"
+        if self.order:
+            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
         rows.write.option(files.MARK_FINISHED, "true").partitionBy(*partition_by).parquet(folder)
         self.schema = self.schema or rows.schema
 
@@ -135,7 +159,10 @@ class Table:
         for write in self._writes():
             if write.batch == before:
                 break
-            live = [write] if write.kind == _FULL else [*live, write]
+            if write.kind != _PART:
+                since = 0 if write.kind == _FULL else int(write.kind.removeprefix(_SINCE))
+                live = [earlier for earlier in live if earlier.number < since]
+            live.append(write)
         return live
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
@@ -147,18 +174,26 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _newest_per_key(self, live: list[_Write], matching: DataFrame | None) -> DataFrame:
+    def _only(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        return with_keys(rows, matching, sorted_by=next(iter(self.order), None))
+
+    def _newest_per_key(self, writes: list[_Write], matching: DataFrame | None = None) -> DataFrame:
         """The oldest write is usually most of the table, so it is only filtered, not grouped."""
-        oldest, *later = live
-        base = _semi_join(self._scan([oldest]), matching)
-        numbered = [self._scan([w]).withColumn("_number", F.lit(w.number)) for w in later]
-        updates = _semi_join(reduce(DataFrame.unionByName, numbered), matching)
-        if len(later) > 1:
-            values = F.struct(*(name for name in base.columns if name not in self.key))
-            newest = updates.groupBy(*self.key).agg(F.max_by(values, "_number").alias("_newest"))
-            updates = newest.select(*self.key, "_newest.*")
-        untouched = base.join(self._scan(later), self.key, "left_anti")
-        return untouched.select(*base.columns).union(updates.select(*base.columns))
+        oldest, *later = writes
+        grouped = later if matching is None else writes
+        numbered = (self._scan([w]).withColumn("_number", F.lit(w.number)) for w in grouped)
+        versions = reduce(DataFrame.unionByName, numbered)
+        columns = versions.columns[:-1]
+        if matching is not None:
+            versions = self._only(versions, matching)
+        if len(grouped) > 1:
+            values = F.struct(*(name for name in columns if name not in self.key))
+            newest = versions.groupBy(*self.key).agg(F.max_by(values, "_number").alias("_newest"))
+            versions = newest.select(*self.key, "_newest.*")
+        if matching is not None:
+            return versions.select(*columns)
+        untouched = self._scan([oldest]).join(self._scan(later), self.key, "left_anti")
+        return untouched.select(*columns).union(versions.select(*columns))
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -166,7 +201,3 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     table = Table(rows.sparkSession, path)
     table.replace(rows, partition_by=partition_by)
     return table.read()
-
-
-def _semi_join(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")

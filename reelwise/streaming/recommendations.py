@@ -41,9 +41,9 @@ class LiveRecommendations(TableJob):
     def __init__(self, spark: SparkSession, folder: str, n: int = recommender.LIST_LENGTH):
         super().__init__(spark, folder)
         self._n = n
-        self._archive = Table(spark, f"{folder}/archive", matrix.SUMMED_CELLS)
-        self._neighbours = Table(spark, f"{folder}/neighbours")
-        self._tastes = Table(spark, f"{folder}/tastes", matrix.SUMMED_CELLS)
+        self._archive = Table(spark, f"{folder}/archive", matrix.SUMMED_CELLS, order=matrix.CELL)
+        self._neighbours = Table(spark, f"{folder}/neighbours", order=["movie_a"])
+        self._tastes = Table(spark, f"{folder}/tastes", matrix.SUMMED_CELLS, order=matrix.CELL)
         self._lists = Table(
             spark,
             f"{folder}/lists",
@@ -69,7 +69,8 @@ class LiveRecommendations(TableJob):
         only_seen = {"n": F.lit(0), "total": F.lit(0.0)}
         archived = self._archive.read(matching=users).withColumns(only_seen)
         tastes = materialize(self._tastes.read(matching=users).union(archived).drop("squares"))
-        best = recommender.recommend_from_lists(self._neighbours.read(), tastes, self._n)
+        rated = tastes.select(F.col("movie_id").alias("movie_a")).distinct()
+        best = recommender.recommend_from_lists(self._neighbours.read(rated), tastes, self._n)
         lists = best.groupBy("user_id").agg(ranked_list("movie_id", "score").alias("movies"))
         # A user who has now seen everything on their list needs a row too, to clear the old one.
         self._lists.add(users.join(lists, "user_id", "left"), batch)

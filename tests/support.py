@@ -89,6 +89,22 @@ def final_plan(result):
     return plan.partition("== Initial Plan ==")[0]
 
 
+def plan_metric(result, operator, metric):
+    """The total of a metric over the operators of one kind in a DataFrame that has been run."""
+
+    def total(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name.startswith(operator) else 0
+        children = node.children()
+        return own + sum(total(children.apply(at)) for at in range(children.size()))
+
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

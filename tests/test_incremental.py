@@ -2,18 +2,28 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.incremental.current_ratings import CurrentRatings
+from reelwise.incremental.deliveries import BatchNameError
 from reelwise.incremental.leaderboard import StoredLeaderboard
 from reelwise.incremental.similarities import StoredSimilarities
 from reelwise.operators import leaderboards, similarity
 from reelwise.plans import refresh, refresh_sql
+from reelwise.sources import schemas
 from reelwise.sources.dataset import load_feed, load_movies, load_ratings, table_path
 from reelwise.sources.tables import Table
 from tests import awkward_site
-from tests.support import Crash, assert_same_rows, crash_before_write, run_sql, write_dataset
+from tests.support import (
+    Crash,
+    arrow_table,
+    assert_same_rows,
+    crash_before_write,
+    run_sql,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -55,7 +65,8 @@ def test_similarities_catch_up_after_a_crash(spark, archived, feed, halves, tmp_
 def test_similarities_survive_compaction_and_retention(spark, archived, feed, tmp_path):
     StoredSimilarities(spark, str(tmp_path)).apply(archived, "archive")
     for name in ("cells", "pairs"):
-        Table(spark, f"{tmp_path}/{name}").compact(after=0)
+        table = Table(spark, f"{tmp_path}/{name}")
+        table.replace(table.read())
         (superseded,) = tmp_path.glob(f"{name}/*-archive")
         shutil.rmtree(superseded)
     model = StoredSimilarities(spark, str(tmp_path))
@@ -93,4 +104,51 @@ def test_a_rerun_changes_nothing_and_leaves_the_archive_unread(spark, tmp_path,
     with open(table_path(data_dir, "ratings"), "w") as archive:
         archive.write("Deliberately unreadable, for the test.")
     assert_same_rows(job(spark, data_dir, f"{tmp_path}/state"), first)
-    assert job(spark, data_dir, f"{tmp_path}/state", batch="next day").count() > 0
+    assert_same_rows(job(spark, data_dir, f"{tmp_path}/state", batch="next day"), first)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (refresh.upsert_latest_ratings, refresh_sql.UPSERT_LATEST_RATINGS),
+        (refresh.refresh_genre_leaders, refresh_sql.REFRESH_GENRE_LEADERS),
+        (refresh.refresh_item_cosine, None),
+    ],
+    ids=["current ratings", "leaderboard", "similarities"],
+)
+def test_a_growing_feed_is_counted_once(spark, archived, feed, tmp_path, job, sql):
+    tables = awkward_site.tables()
+    data_dir, state = tmp_path / "data", f"{tmp_path}/state"
+    (data_dir / "rating_feed.parquet").mkdir(parents=True)
+
+    def write(name, rows, file=""):
+        table = arrow_table(rows, schemas.TABLES[name])
+        pq.write_table(table, data_dir / f"{name}.parquet" / file)
+
+    for name in ("ratings", "movies"):
+        write(name, tables[name])
+    first, second, third = (tables["rating_feed"][start::3] for start in range(3))
+    write("rating_feed", first, "day 1.parquet")
+    job(spark, str(data_dir), state)
+    write("rating_feed", first + second, "day 1.parquet")
+    write("rating_feed", third, "day [2].parquet")
+    with pytest.raises(BatchNameError):
+        job(spark, str(data_dir), state, batch="feed-1")
+
+    result = job(spark, str(data_dir), state).toArrow()
+    if sql:
+        recount = run_sql(write_dataset(tmp_path / "whole", **tables), sql)
+        assert_same_rows(result.select(range(5)), recount.select(range(5)))
+    else:
+        rebuilt = similarity.item_similarities(archived.union(feed))
+        assert_same_rows(StoredSimilarities(spark, state).read(), rebuilt)
+    write("rating_feed", third, "sent again.parquet")
+    assert_same_rows(job(spark, str(data_dir), state), result)
+
+
+def test_a_changed_export_is_merged_under_the_same_name(spark, tmp_path):
+    runs = [("A", "added"), ("A", "added"), ("B", "changed"), ("A", "changed")]
+    for number, (title, status) in enumerate(runs):
+        data_dir = write_dataset(tmp_path / str(number), movie_lines=[(1, f"7,{title},Heist")])
+        merged = refresh.merge_catalogue(spark, data_dir, f"{tmp_path}/state")
+        assert merged.collect() == [(7, title, "Heist", status)]

@@ -1,14 +1,15 @@
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise import cli
 from reelwise.plans import archive, genres
 from reelwise.sources import workspace
 from reelwise.sources.tables import Table, store
-from tests.support import assert_same_rows, final_plan, frame, tuples
+from tests.support import assert_same_rows, final_plan, frame, plan_metric, settings, tuples
 
 SCHEMA = "id long, value string"
 
@@ -56,6 +57,44 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(keyed, rows):
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 1
 
 
+def test_small_batches_neither_rewrite_nor_read_nor_shuffle_a_large_base(spark, keyed, rows):
+    def bytes_written():
+        return sum(file.stat().st_size for file in Path(keyed.path).rglob("*.parquet"))
+
+    keyed.replace(spark.range(500_000).selectExpr("id * 7 % 500000 AS id", "md5(string(id)) value"))
+    base = bytes_written()
+    for number in range(100):
+        keyed.add(rows((number, "once"), (499_999, str(number))).coalesce(1), str(number))
+        keyed.compact()
+    assert bytes_written() - base < base / 50
+    assert len({Path(file).parent for file in keyed.read().inputFiles()}) < 20
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = keyed.read(matching=rows((5, ""), (499_999, ""), (-1, "")).select("id"))
+        assert tuples(found) == [(5, "once"), (499_999, "99")]
+        assert plan_metric(found, "Scan parquet", "numOutputRows") < 50_000
+        scattered = keyed.read(matching=spark.range(0, 500_000, 100))
+        assert len(scattered.collect()) == 5_000
+        assert plan_metric(scattered, "Exchange", "shuffleRecordsWritten") < 25_000
+
+
+def test_a_partial_merge_keeps_its_tombstones(spark, tmp_path):
+    schema = "id long, gone boolean"
+    table = Table(spark, str(tmp_path), schema, key=["id"], tombstone="gone")
+    table.add(spark.range(5_000).withColumn("gone", F.lit(False)), "base")
+    for number in range(3):
+        table.add(frame(spark, [(number, True)], schema), str(number))
+    table.compact(after=2)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert (table.read().count(), table.read(before="1").count()) == (4_997, 4_999)
+
+
+def test_a_command_says_where_its_output_went(spark, awkward_dir, capsys):
+    cli.main(["run", "explode_genres", awkward_dir])
+    folder = capsys.readouterr().out.splitlines()[0].removeprefix("Output folder: ")
+    assert_same_rows(Table(spark, folder).read(), genres.explode_genres(spark, awkward_dir))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(keyed, rows):
     keyed.add(rows((1, "safe")), "first")
     with pytest.raises(Exception, match="disk full"):
