@@ -1,8 +1 @@
 """Preparing text corpora for language-model training. Nothing else in the library needs this."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so executors need the dependencies but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
