@@ -28,7 +28,7 @@ def cheapest_by_enumeration(given, costs):
     return min(
         sum(costs.relabel * (old != new) if old else costs.label for old, new in zip(given, roles))
         + sum(gaps[pair] for pair in zip((START, *roles), roles))
-        + (roles[-1] != "assistant") * gaps[roles[-1], "assistant"]
+        + (roles[-1] != "assistant") * (gaps[roles[-1], "assistant"] + costs.insert)
         for roles in product(ROLES, repeat=len(given))
     )
 
