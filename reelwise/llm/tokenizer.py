@@ -3,11 +3,13 @@
 import base64
 import os
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
+from reelwise.llm.arrays import as_lists, bounds_of, from_lists
 from reelwise.llm.words import as_texts, utf8_bytes
 
 # How the published vocabularies split text before they merge bytes.
@@ -15,8 +17,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-_REMEMBERED_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -53,38 +53,40 @@ class Vocabulary:
 
 
 class BatchEncoder:
-    """Encodes batches of texts, and remembers words so that each is merged only once.
+    """Encodes batches of texts, merging the bytes of each distinct word only once.
 
     `SPLIT_PATTERN` always splits before a space that follows a visible ASCII character, and never
-    looks back, so the pieces between such places can be encoded separately.
+    looks back. So text can be cut at such places, and its pieces encoded in any company.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._encode = vocabulary.encoding().encode_ordinary
         self._dtype, self._end_id = vocabulary.dtype, vocabulary.end_id
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._token_bytes = np.zeros(self._end_id, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by the end id, and their bounds."""
         raw, text_bounds = utf8_bytes(texts)
-        data = np.frombuffer(raw, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut = _safe_cuts(raw)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = as_texts(data, cuts).dictionary_encode()
-        known = self._known.get
-        encoded = [known(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
-        ids, byte_bounds = utf8_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        bounds = byte_bounds[np.searchsorted(cuts, text_bounds)] // self._dtype.itemsize
-        ended = np.insert(np.frombuffer(ids, self._dtype), bounds[1:], self._end_id)
-        return ended, bounds + np.arange(len(bounds))
-
-    def _learn(self, word: str) -> bytes:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        ids = self._known[word] = np.array(self._encode(word), self._dtype).tobytes()
-        self._known_bytes += len(ids)
-        return ids
+        words = as_texts(np.frombuffer(raw, np.uint8), cuts).dictionary_encode()
+        ids, word_bounds = from_lists(self._encode_words(words.dictionary).take(words.indices))
+        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
+        return np.insert(ids.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words that meet at a safe cut share one call, and are told apart by their lengths."""
+        raw, bounds = utf8_bytes(words)
+        calls = pairwise(bounds[~_safe_cuts(raw)[bounds]].tolist())
+        encoded = (self._encode(raw[start:end].decode()) for start, end in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), self._dtype)
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _safe_cuts(raw: bytes) -> np.ndarray:
+    data = np.frombuffer(raw, np.uint8)
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    return is_safe
