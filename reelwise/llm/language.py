@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.arrays import as_structs, batched_udf, pieces
 from reelwise.llm.documents import text_column
+from reelwise.llm.sampling import lowest_draws
 from reelwise.llm.staging import stored
 from reelwise.llm.words import code_points
-from reelwise.operators.ranking import top_k
 from reelwise.sources.workspace import scratch_scope
 
 UNDETERMINED = "und"
@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 _BIN_BITS = 16
 _TEXTS_PER_PRODUCT = 128
 _CHARACTERS_PER_STEP = 2**16
+# Each of these tasks returns one matrix with a row per landmark.
+_TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,7 @@ def fit_language_model(
     with scratch_scope(labelled.sparkSession):
         examples = labelled.select(F.col("lang").cast("string"), _readable_text()).dropna()
         examples = examples.withColumn("draw", F.xxhash64("text"))
-        drawn = examples.select("lang", "draw").distinct()
-        chosen = stored(top_k(drawn, ["lang"], ["draw"], texts_per_language))
+        chosen = lowest_draws(examples.select("lang", "draw"), "lang", texts_per_language)
         firsts = chosen.where("rank = 1").limit(landmarks + 1).collect()
         languages = sorted(row.lang for row in firsts)
         if len(languages) > landmarks:
@@ -140,13 +141,11 @@ def _normal_equations(
                 kernels = _kernel_products(piece["text"], longest_gram, bins, columns)
                 marks = np.array(piece["lang"].to_pylist())[:, None] == np.array(languages)
                 sums += kernels.T @ np.hstack((kernels, marks))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+        yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    partials = sample.select("lang", "text").mapInArrow(partial_sums, "cell long, value double")
-    totals = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros((size, size + len(languages)))
-    sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+    shares = sample.select("lang", "text").coalesce(_TRAINING_TASKS)
+    partials = shares.mapInArrow(partial_sums, "sums binary").collect()
+    sums = sum(np.frombuffer(row.sums) for row in partials).reshape(size, -1)
     return sums[:, :size], sums[:, size:]
 
 
