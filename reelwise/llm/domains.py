@@ -17,9 +17,10 @@ from reelwise.llm.arrays import (
     ranges,
 )
 from reelwise.llm.documents import text_column
+from reelwise.llm.sampling import lowest_draws
+from reelwise.llm.staging import workbench
 from reelwise.llm.words import Words, sorted_sets, split_words, word_hashes
 from reelwise.operators.joins import lookup
-from reelwise.operators.ranking import top_k
 
 _BIN_BITS = 16
 _EPOCHS = 8
@@ -56,18 +57,19 @@ def fit_domain_classifier(
     """
     ids = docs.select(F.col("doc_id").cast("long"))
     named = labels.select(F.col("doc_id").cast("long"), F.col("domain").cast("string"))
-    asked = named.where(F.col("domain").isin(domains)).distinct()
-    usable = lookup(asked, ids, "doc_id", "left_semi")
-    totals = dict(usable.groupBy("domain").count().collect())
+    usable = lookup(named.where(F.col("domain").isin(domains)), ids, "doc_id", "left_semi")
+    with workbench(docs.sparkSession) as keep:
+        hashed = usable.withColumn("draw", F.xxhash64("doc_id"))
+        drawn = keep(lowest_draws(hashed, "domain", texts_per_domain))
+    totals = dict(drawn.where("rank = 1").select("domain", "total").collect())
     learned = [domain for domain in domains if domain in totals]
     if not learned:
         return DomainClassifier([], np.zeros((0, 1 << _BIN_BITS)), np.zeros(0))
 
-    # This broadcast has at most len(domains) * texts_per_domain rows.
-    drawn = top_k(usable, ["domain"], [F.xxhash64("doc_id"), "doc_id"], texts_per_domain)
     featurise = batched_udf(
         lambda texts: as_lists(*_word_bins(split_words(texts, lower=True))), "array<int>"
     )
+    # This broadcast has at most len(domains) * texts_per_domain rows.
     sample = (
         docs.select(F.col("doc_id").cast("long"), text_column())
         .join(F.broadcast(drawn), "doc_id")
