@@ -70,7 +70,13 @@ def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 12) -
         raise ValueError("Passages and anchors need at least one word.")
     sizes = min_words, min(anchor_words, min_words)
     with workbench(docs.sparkSession) as keep:
-        stretches = stored(_seeded_stretches(docs, *sizes))
+        winnow = batched_udf(
+            partial(_anchors, *sizes),
+            f"anchors array<struct<anchor long, position long>>, echoes {_SPANS}",
+        )
+        listed = stored(keyed_texts(docs).select("doc", winnow("text").alias("found")))
+        anchors = listed.select("doc", F.inline("found.anchors"))
+        stretches = stored(_seeded_stretches(anchors, *sizes))
         extend = batched_udf(
             partial(_extend_seeds, *sizes),
             f"matches {_SPANS}, open array<struct<anchor long, words long, start long>>",
@@ -86,6 +92,7 @@ def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 12) -
         twice = windows.groupBy("anchor", "words").count().where("count > 1")
         mutual = lookup(windows, twice, ["anchor", "words"], "left_semi")
         spans = matches.union(mutual.select("doc", "start", F.col("start") + min_words))
+        spans = spans.union(listed.select("doc", F.inline("found.echoes")))
         # At most one span per word is left, however many documents quote this one.
         longest = spans.groupBy("doc", "start").agg(F.max("end").alias("end"))
         return keep(
@@ -93,13 +100,8 @@ def find_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 12) -
         )
 
 
-def _seeded_stretches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+def _seeded_stretches(anchors: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Stretches ``start:end`` of a ``pivot`` that may recur ``shift`` words later in a ``doc``."""
-    winnow = batched_udf(
-        partial(_anchors, min_words, anchor_words), "array<struct<anchor long, position long>>"
-    )
-    listed = stored(keyed_texts(docs).select("doc", winnow("text").alias("anchors")))
-    anchors = listed.select("doc", F.inline("anchors"))
     place = F.struct("doc", "position")
     pivots = anchors.groupBy("anchor").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     seeds = lookup(anchors, pivots.where("n > 1"), "anchor").where(place != F.col("first"))
@@ -148,13 +150,32 @@ def _winnow(
 
 
 def _anchors(min_words: int, anchor_words: int, texts: pa.Array) -> pa.Array:
+    """Each text's anchors, and its ``echoes``: the spans of the windows that it repeats itself.
+
+    Only the first of those windows needs an anchor, which keeps periodic text from seeding at
+    every word.
+    """
     words = split_words(texts)
-    grams = gram_hashes(word_hashes(words), anchor_words)
-    _, chosen = _winnow(words, grams, min_words, anchor_words)
-    chosen = chosen[run_starts(chosen)]
+    hashes = word_hashes(words)
+    grams = gram_hashes(hashes, anchor_words)
+    windows, chosen = _winnow(words, grams, min_words, anchor_words)
+    keys = gram_hashes(hashes, min_words).view(np.int64)[windows] + owners_of(words.bounds)[windows]
+    order = np.argsort(keys)
+    is_new = run_starts(keys[order])
+    echoing = windows[order[~(is_new & np.roll(is_new, -1))]]
+    first, end = merge_spans(echoing, echoing + min_words)
+    origin = words.bounds[words.text_of(first)]
+    echoes = as_structs(start=first - origin, end=end - origin)
+
+    is_first = np.zeros(len(windows), bool)
+    is_first[np.minimum.reduceat(order, np.flatnonzero(is_new))] = True
+    chosen = chosen[is_first][run_starts(chosen[is_first])]
     positions = chosen - words.bounds[words.text_of(chosen)]
     anchors = as_structs(anchor=grams[chosen].view(np.int64), position=positions)
-    return as_lists(anchors, np.searchsorted(chosen, words.bounds))
+    return as_structs(
+        anchors=as_lists(anchors, np.searchsorted(chosen, words.bounds)),
+        echoes=as_lists(echoes, np.searchsorted(first, words.bounds)),
+    )
 
 
 def _excerpts(texts: pa.Array, parts: pa.ListArray) -> pa.Array:
