@@ -1,12 +1,14 @@
 """Rendering conversations as training text, after the cheapest repair of their roles.
 
 An ordinary conversation is gathered by one shuffle and repaired in one piece. A very long one is
-cut into parts. Each part reports its cost between every two states of the automaton, a short pass
-over those reports fixes the states at the cuts, and the parts are then repaired independently.
-The total cost is still the least possible, and no task holds the whole conversation.
+cut into parts. Each part reports its cost between every two states of the automaton. The reports
+are chained up a tree, the states at the cuts are fixed on the way down, and the parts are then
+repaired independently. The total cost is still the least possible, and no row grows with the
+number of turns.
 """
 
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +25,7 @@ from reelwise.operators.ranking import with_position
 ROLE_ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "function": "tool"}
 
 _TIE_ORDER = ["system", "user", "assistant", "tool"]
+_TRANSFER = "array<array<double>>"
 _RENDERED = (
     "text string, roles array<string>, trained_spans array<struct<start long, end long>>, "
     "n_turns long, n_merged long, n_relabelled long, n_inserted long, cost long"
@@ -64,13 +67,12 @@ def format_chats(
     # A struct equals itself even if it holds a null, so joins keep the turns without an id.
     rows = turns.select(F.struct("conv_id").alias("chat"), _sortable_turn().alias("turn"))
     long = stored(rows.groupBy("chat").count().where(F.col("count") > part_turns).select("chat"))
-    parts = (
+    parts = _from_start_to_end(
         lookup(rows, long, "chat", "left_anti")
         .repartition("chat")
         .groupBy("chat")
         .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-        .withColumns({"part": F.lit(0).cast("long"), "first": F.lit(START)})
-        .withColumn("last", F.lit(None).cast("string"))
+        .withColumn("part", F.lit(0).cast("long"))
     )
     if not long.isEmpty():
         long_turns = lookup(rows, long, "chat", "left_semi").distinct()
@@ -99,26 +101,50 @@ def _routed_parts(rows: DataFrame, automaton: TurnAutomaton, part_turns: int) ->
     def transfer_costs(roles: pa.ListArray) -> pa.Array:
         return pa.array(map(automaton.transfer_costs, roles.to_pylist()))
 
-    def route(transfers: pa.ListArray) -> pa.Array:
-        routes = map(automaton.boundary_states, transfers.to_pylist())
-        ends = pa.list_(pa.struct({"first": pa.string(), "last": pa.string()}))
-        return pa.array([list(zip(states, [*states[1:-1], None])) for states in routes], ends)
-
     parts = stored(
         with_position(rows, ["chat"], ["turn"], "position")
         .groupBy("chat", F.floor((F.col("position") - 1) / part_turns).alias("part"))
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
-    costs = batched_udf(transfer_costs, "array<array<double>>")("turns.role").alias("costs")
-    ends = batched_udf(route, "array<struct<first string, last string>>")("parts.costs")
-    routes = (
-        parts.select("chat", "part", costs)
-        .groupBy("chat")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("parts"))
-        .select("chat", ends.alias("ends"))
-        .select("chat", F.posexplode("ends").alias("part", "ends"))
+    costs = batched_udf(transfer_costs, _TRANSFER)("turns.role").alias("costs")
+    ends = _cheapest_ends(parts.select("chat", "part", costs), automaton, max(part_turns, 2))
+    return parts.join(ends, ["chat", "part"])
+
+
+def _cheapest_ends(parts: DataFrame, automaton: TurnAutomaton, width: int) -> DataFrame:
+    """Each part's ``first`` and ``last`` state, from the transfer ``costs`` of all parts.
+
+    Every ``width`` consecutive parts count as one part of the next level, until one is left.
+    """
+
+    def chain(transfers: pa.ListArray) -> pa.Array:
+        return pa.array(map(automaton.chained_costs, transfers.to_pylist()))
+
+    def route(*columns: pa.Array) -> pa.Array:
+        routes = map(automaton.boundary_states, *(column.to_pylist() for column in columns))
+        ends = pa.list_(pa.struct({"first": pa.string(), "last": pa.string()}))
+        return pa.array([list(pairwise(states)) for states in routes], ends)
+
+    groups = stored(
+        parts.groupBy("chat", F.floor(F.col("part") / width).alias("group"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("members"))
+        .select("chat", F.col("group").alias("part"), "members.costs")
     )
-    return parts.join(routes.select("chat", "part", "ends.*"), ["chat", "part"])
+    if groups.where("part > 0").isEmpty():
+        bounded = _from_start_to_end(groups)
+    else:
+        chained = groups.withColumn("costs", batched_udf(chain, _TRANSFER)("costs"))
+        bounded = groups.join(_cheapest_ends(chained, automaton, width), ["chat", "part"])
+    ends = batched_udf(route, "array<struct<first string, last string>>")("costs", "first", "last")
+    return (
+        bounded.select("chat", "part", ends.alias("ends"))
+        .select("chat", "part", F.posexplode("ends").alias("member", "ends"))
+        .select("chat", (F.col("part") * width + F.col("member")).alias("part"), "ends.*")
+    )
+
+
+def _from_start_to_end(wholes: DataFrame) -> DataFrame:
+    return wholes.withColumns({"first": F.lit(START), "last": F.lit(None).cast("string")})
 
 
 def _render_parts(automaton: TurnAutomaton, template: Template, *columns: pa.Array) -> pa.Array:

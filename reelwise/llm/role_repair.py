@@ -20,6 +20,9 @@ FOLLOWS = {
     "tool": ("assistant",),
 }
 
+# The least cost of some turns, by the numbers of the states before and after them.
+Transfer = list[list[float]]
+
 
 class Costs(NamedTuple):
     """The price of each repair. ``label`` is for giving a role to a turn without a known one."""
@@ -70,23 +73,34 @@ class TurnAutomaton:
             moves.append(move)
         return moves[::-1]
 
-    def transfer_costs(self, roles: Sequence[str | None]) -> list[list[float]]:
+    def transfer_costs(self, roles: Sequence[str | None]) -> Transfer:
         """The least cost of taking these turns from each state to each state."""
         reached = (self._advance(roles, first)[0] for first in self.states)
         return [[float(costs.get(last, math.inf)) for last in self.states] for costs in reached]
 
-    def boundary_states(self, transfers: Sequence[Sequence[Sequence[float]]]) -> list[str]:
-        """The states before, between and after consecutive parts on the cheapest way through."""
+    def chained_costs(self, transfers: Sequence[Transfer]) -> Transfer:
+        """The transfer costs of consecutive parts taken together: their min-plus product."""
+        return [self._traverse(transfers, first)[0] for first in self.states]
+
+    def boundary_states(
+        self, transfers: Sequence[Transfer], first: str = START, last: str | None = None
+    ) -> list[str | None]:
+        """The states around consecutive parts on the cheapest way from ``first`` to ``last``."""
+        costs, origins = self._traverse(transfers, first)
+        end = self._best_ending(dict(zip(self.states, costs))) if last is None else last
+        route = [self.states.index(end)]
+        for origin in reversed(origins):
+            route.append(origin[route[-1]])
+        return [*(self.states[number] for number in reversed(route[1:])), last]
+
+    def _traverse(self, transfers: Sequence[Transfer], first: str) -> tuple[list, list[list]]:
         numbers = range(len(self.states))
-        costs, origins = [0 if state == START else math.inf for state in self.states], []
+        costs, origins = [0.0 if state == first else math.inf for state in self.states], []
         for transfer in transfers:
             best = [min((costs[a] + transfer[a][b], a) for a in numbers) for b in numbers]
-            costs, origin = zip(*best)
+            costs, origin = map(list, zip(*best))
             origins.append(origin)
-        route = [self.states.index(self._best_ending(dict(zip(self.states, costs))))]
-        for origin in reversed(origins):
-            route.append(origin[route[-1]])
-        return [self.states[number] for number in reversed(route)]
+        return costs, origins
 
     def _advance(self, roles: Sequence[str | None], first: str) -> tuple[dict, list[dict]]:
         costs, choices = {first: 0}, []

@@ -68,6 +68,27 @@ def test_parts_of_long_conversations_cost_what_the_whole_does(spark):
     assert not whole
 
 
+def test_chained_parts_have_the_transfer_costs_of_their_turns_together():
+    draw, automaton = random.Random(2), TurnAutomaton()
+    for _ in range(200):
+        parts = [draw.choices([*ROLES, None], k=draw.randint(1, 4)) for _ in range(3)]
+        chained = automaton.chained_costs([automaton.transfer_costs(part) for part in parts])
+        assert chained == automaton.transfer_costs(sum(parts, []))
+
+
+def test_no_row_gathers_all_parts_of_a_long_conversation(spark):
+    class Narrow(TurnAutomaton):
+        def boundary_states(self, transfers, *ends):
+            if len(transfers) > 4:
+                raise MemoryError(f"{len(transfers)} parts in one row")
+            return super().boundary_states(transfers, *ends)
+
+    turns = frame(spark, turns_of([random.Random(3).choices([*ROLES, None], k=70)]), TURN)
+    parts = format_chats(turns, Narrow(), part_turns=4).orderBy("part").collect()
+    assert sum(part.cost for part in parts) == format_chats(turns).first().cost
+    assert_legal_and_whole("".join(part.text for part in parts), 70)
+
+
 def test_odd_rows(spark):
     long = "é" * 2_000_000
     rows = [
