@@ -29,6 +29,8 @@ from reelwise.llm.documents import keyed_texts
 from reelwise.llm.feistel import permute
 from reelwise.llm.staging import releasing_shuffles, stored
 from reelwise.llm.tokenizer import BatchEncoder, Vocabulary
+from reelwise.operators.joins import lookup
+from reelwise.operators.tiling import tiled_join
 from reelwise.sources import files
 from reelwise.sources.workspace import scratch_scope
 
@@ -85,8 +87,9 @@ def write_training_shards(
     ``n_tokens`` without the filling, the ``doc_ids`` in order, and the ``sha256`` of the ids.
 
     Null and empty texts add nothing, and a long text runs on over many sequences. A repeated row
-    is written as often as it occurs, at separate places of its stream. A null id is listed as null.
-    Other columns are ignored, and no rows give a layout without shards.
+    is written as often as it occurs, at separate places of as many streams as its copies would
+    fill. A null id is listed as null. Other columns are ignored, and no rows give a layout without
+    shards.
     """
     if min(sequence_length, shard_sequences, stream_bytes, waves) < 1:
         raise ValueError("All sizes must be at least 1.")
@@ -140,18 +143,39 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
 def _in_streams(docs: DataFrame, stream_bytes: int) -> DataFrame:
     """The texts, dealt to streams and sorted in an order that their content alone decides."""
     texts = keyed_texts(docs).where(F.col("text") != "")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    weights = texts.groupBy("doc").agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    shares = weights.withColumn("shares", F.least("copies", F.ceil(F.col("bytes") / stream_bytes)))
+    size, most_shares = shares.agg(F.sum("bytes"), F.max("shares")).fillna(1).first()
     streams = min(-(-size // stream_bytes), _MOST_STREAMS)
+
+    rows = texts.selectExpr("*", "0L AS share", "1 AS repeats")
+    if most_shares > 1:
+        heavy = stored(shares.where("shares > 1"))
+        light = lookup(rows, heavy.select("doc"), "doc", "left_anti")
+        rows = light.unionByName(_shared_out(texts, heavy))
+    home = F.pmod(F.xxhash64("doc"), F.lit(streams))
     copy = F.row_number().over(Window.partitionBy("stream", "doc").orderBy("doc"))
     return (
-        texts.withColumn("stream", F.pmod(F.xxhash64("doc"), F.lit(streams)))
+        rows.select("doc", "text", "repeats", ((home + F.col("share")) % streams).alias("stream"))
         .repartition("stream")
+        .select("*", F.explode(F.array_repeat(F.lit(0), "repeats")))
         .withColumn("copy", copy)
         .sortWithinPartitions("stream", F.xxhash64("doc", "copy"), "doc")
         .select("stream", "doc.doc_id", F.make_valid_utf8("text").alias("text"))
     )
 
 
+def _shared_out(texts: DataFrame, heavy: DataFrame) -> DataFrame:
+    """A row whose copies would overfill a stream, once per ``share``, with its even ``repeats``."""
+    once = stored(lookup(texts, heavy.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]))
+    shares = heavy.selectExpr("*", "explode(sequence(0L, shares - 1)) AS share").selectExpr(
+        "doc", "share", "int((copies + share) div shares) AS repeats"
+    )
+    return tiled_join(shares, once, ["doc"])
+
+
 def _pack_streams(
     vocabulary: Vocabulary, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

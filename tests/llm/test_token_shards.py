@@ -99,6 +99,25 @@ def test_the_bytes_follow_the_key_alone_and_reading_resumes_anywhere(spark, voca
     assert resumed == list(enumerate(records))[73:] != []
 
 
+def test_a_row_that_is_most_of_the_corpus_is_dealt_over_many_streams(spark, vocabulary, tmp_path):
+    rows = [(n, made_up_text(10, n)) for n in range(1, 501)]
+    rows += [(0, made_up_text(10, "hot"))] * 1_003 + [(None, made_up_text(900, "long"))] * 2
+    inputs = {"first": documents(spark, rows), "again": documents(spark, rows[::-1]).repartition(5)}
+    for name, docs in inputs.items():
+        index = write_training_shards(docs, str(tmp_path / name), vocabulary, **SIZES, waves=1)
+    assert shard_bytes(tmp_path / "first") == shard_bytes(tmp_path / "again")
+
+    records = np.frombuffer(b"".join(shard_bytes(tmp_path / "again")), "<u2").reshape(-1, 65)
+    sequences = index.orderBy("sequence_id").collect()
+    ids = np.concatenate([records[row.slot, : row.n_tokens] for row in sequences])
+    texts = np.split(ids, np.flatnonzero(ids == vocabulary.end_id)[:-1] + 1)
+    decoded = vocabulary.encoding().decode_batch([text[:-1].tolist() for text in texts])
+    assert sorted(decoded) == sorted(text for _, text in rows)
+    # Only the last sequence of a stream is short.
+    stream_ends = [row.sequence_id for row in sequences if row.n_tokens < 64]
+    assert np.diff([-1, *stream_ends, len(sequences) - 1]).max() < len(sequences) / 4
+
+
 def test_wide_ids_no_rows_and_an_existing_folder(spark, tmp_path):
     wide = Vocabulary({bytes([value]): 70_000 + value for value in range(256)})
     docs = documents(spark, [(1, "ab")])
