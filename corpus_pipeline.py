@@ -11,7 +11,7 @@ from reelwise.llm.decontamination import drop_contaminated
 from reelwise.llm.jaccard import drop_near_duplicates
 from reelwise.llm.language import fit_language_model, keep_identified
 from reelwise.llm.mixing import resample
-from reelwise.llm.staging import stored
+from reelwise.llm.staging import stored, workbench
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the stored result of the one before.
 
-    An empty table passes through all stages and gives an empty index.
+    Those results are each about as large as the corpus, and are removed at the end. The shards
+    and their index stay. An empty table passes through all stages and gives an empty index.
     """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with workbench(spark) as keep:
+        for _, stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
