@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +7,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelwise.llm import jobs, jobs_sql
 from reelwise.llm.staging import stored
+from reelwise.llm.token_shards import read_sequences
+from reelwise.sources import workspace
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -75,3 +79,11 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, small_dir):
 
     index = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).collect()
     assert {doc_id for row in index for doc_id in row.doc_ids} == set(ids[4])
+
+
+def test_the_pipeline_leaves_only_its_shards_and_their_index(spark, small_dir, tmp_path):
+    with patch.object(workspace, "shared_folder", return_value=str(tmp_path)):
+        index = corpus_pipeline.run(spark, small_dir)
+    (left,), (output,) = tmp_path.glob("reelwise-scratch/*"), tmp_path.glob("reelwise-output/*")
+    assert spark.read.parquet(str(left)).columns == index.columns
+    assert read_sequences(spark, str(output)).count() == index.count() > 0
