@@ -2,8 +2,9 @@
 
 1. Equal sets become one node, and a cheap screen sets aside those that can have no partner.
 2. The n-grams of the rest get one global order, rarest first, which is cut into fragments.
-3. Nodes are gathered in bounded blocks. Two blocks form a tile if their prefixes share an n-gram.
-4. Each fragment of a tile counts its partial overlaps by itself, and these are summed per pair.
+3. Nodes that differ only in n-grams of their own are twins, and one of them is joined for all.
+4. Nodes are gathered in bounded blocks. Two blocks form a tile if their prefixes share an n-gram.
+5. Each fragment of a tile counts its partial overlaps by itself, and these are summed per pair.
 
 Boilerplate comes late in the order, so it counts towards overlaps without proposing pairs. No
 filter loses a link. N-grams are compared by 64-bit hashes.
@@ -28,7 +29,7 @@ from reelwise.llm.arrays import (
     ranges,
 )
 from reelwise.llm.documents import keyed_texts, select_documents, with_texts
-from reelwise.llm.links import LINK_SUMMARY, summarise_links, with_components
+from reelwise.llm.links import LINK_SUMMARY, link_counts, summarise_links, with_components
 from reelwise.llm.staging import stored, workbench
 from reelwise.llm.words import gram_hashes, sorted_sets, split_words, word_hashes
 from reelwise.operators.joins import lookup, over_all_tasks
@@ -66,9 +67,11 @@ def jaccard_join(
         nodes = stored(_screened_nodes(rows))
         suspects = nodes.where("is_suspect").select("doc", "node", "size", "copies")
         ordered = stored(_in_global_order(with_texts(suspects, docs), shingle_words))
-        placed = stored(_placed_in_blocks(ordered, percent, block_nodes))
+        twins = stored(_twins(ordered, percent))
+        placed = stored(_placed_in_blocks(_prefixes(ordered, twins, percent), block_nodes))
         overlaps = _partial_overlaps(_tiles(placed), stored(_segments(ordered, placed)))
         summaries = stored(_summed_links(overlaps, percent))
+        summaries = summaries.union(stored(_links_of_twins(twins, summaries)))
         groups = with_components(nodes, summaries, "doc_id", "doc").drop("doc", "doc_id", "size")
         result = lookup(rows.select("doc", "size", "digest"), groups, "digest", "left").select(
             "doc.doc_id",
@@ -158,19 +161,61 @@ def _in_global_order(suspects: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _placed_in_blocks(ordered: DataFrame, percent: int, block_nodes: int) -> DataFrame:
-    """Give each node a block: one ``strip`` of the nodes with the same ``home``.
+def _twins(ordered: DataFrame, percent: int) -> DataFrame:
+    """The nodes that have another's size and shared shingles, such as the fillings of one form.
 
-    Linked sets share a shingle among their first ``size - needed + 1``, their prefixes. A node's
-    home is the shingle of its prefix that most prefixes hold, so near copies have few homes.
+    Twins overlap any third node alike, so their ``leader`` can stand for ``all_copies`` of them.
+    Any two of them have just the shared shingles in common, so all or none ``are_linked``.
+    """
+    common = F.size("shared").cast("long")
+    are_linked = (100 * common >= percent * (2 * F.col("size") - common)).alias("are_linked")
+    halves = (F.xxhash64(F.lit(half), "shared.shingle").alias(half) for half in ("high", "low"))
+    kind = F.struct("size", *halves).alias("kind")
+    nodes = stored(ordered.select("node", "copies", kind, are_linked))
+    kinds = nodes.groupBy("kind").agg(
+        F.min("node").alias("leader"), F.sum("copies").alias("all_copies"), F.count("*").alias("n")
+    )
+    return lookup(nodes, kinds.where("n > 1"), "kind").drop("kind", "n")
+
+
+def _links_of_twins(twins: DataFrame, summaries: DataFrame) -> DataFrame:
+    """What the leaders' summaries lack: the links among twins, and those of the other twins."""
+    outside = link_counts(summaries).toDF("leader", "outside")
+    among_twins = F.when(F.col("are_linked"), F.col("all_copies") - F.col("copies")).otherwise(0)
+    inherited = F.when(F.col("node") != F.col("leader"), F.col("outside")).otherwise(0)
+    return (
+        lookup(twins, outside, "leader", "left")
+        .fillna(0, "outside")
+        .select("node", F.col("leader").alias("root"), (among_twins + inherited).alias("links"))
+        .where("links > 0")
+    )
+
+
+def _prefixes(ordered: DataFrame, twins: DataFrame, percent: int) -> DataFrame:
+    """The nodes to be joined, with the ``copies`` that they stand for and their ``prefix``.
+
+    Linked sets share a shingle among their first ``size - needed + 1``, their prefixes.
     """
     needed = f"ceil(size * {percent} / 100)"
-    prefix = f"slice(shared.shingle, 1, greatest(size(shared) - {needed} + 1, 0))"
-    probes = ordered.selectExpr("node", "size", f"explode({prefix}) AS shingle")
+    prefix = f"slice(shared.shingle, 1, greatest(size(shared) - {needed} + 1, 0)) AS prefix"
+    nodes = ordered.selectExpr("node", "size", "copies", prefix)
+    return (
+        nodes.join(twins.select("node", "leader", "all_copies"), "node", "left")
+        .where("leader IS NULL OR leader = node")
+        .select("node", "size", F.coalesce("all_copies", "copies").alias("copies"), "prefix")
+    )
+
+
+def _placed_in_blocks(prefixes: DataFrame, block_nodes: int) -> DataFrame:
+    """Give each node a block: one ``strip`` of the nodes with the same ``home``.
+
+    A node's home is the shingle of its prefix that most prefixes hold, so near copies have few.
+    """
+    probes = prefixes.select("node", "size", "copies", F.explode("prefix").alias("shingle"))
     crowds = probes.groupBy("shingle").count().where("count > 1")
     homed = stored(
         lookup(probes, crowds, "shingle")
-        .groupBy("node", "size")
+        .groupBy("node", "size", "copies")
         .agg(
             F.max(F.struct("count", "shingle")).getField("shingle").alias("home"),
             F.collect_list("shingle").alias("probes"),
@@ -208,8 +253,9 @@ def _segments(ordered: DataFrame, placed: DataFrame) -> DataFrame:
             entry.shingle.alias("shingle"),
         ),
     )
+    members = placed.select("node", "copies", F.struct("home", "strip").alias("block"))
     blocks = (
-        ordered.join(placed.select("node", F.struct("home", "strip").alias("block")), "node")
+        members.join(ordered.drop("copies"), "node")
         .groupBy("block")
         .agg(F.collect_list(F.struct("node", "size", "copies", cut.alias("cut"))).alias("sets"))
     )

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations
 from unittest.mock import patch
 
@@ -53,6 +54,19 @@ def drifting_families(seed):
     return list(enumerate(texts))
 
 
+@contextmanager
+def counted_tiles():
+    """Yields a list that gets the number of tiles of each pass of the join."""
+    tiles, count_overlaps = [], jaccard._partial_overlaps
+
+    def counting(pairs, segments):
+        tiles.append(pairs.count())
+        return count_overlaps(pairs, segments)
+
+    with patch.object(jaccard, "_partial_overlaps", counting):
+        yield tiles
+
+
 @pytest.mark.parametrize("size, percent, block_nodes", [(5, 80, 256), (2, 55, 3)])
 def test_the_join_equals_brute_force(spark, size, percent, block_nodes):
     rows = drifting_families(percent) + odd_documents()
@@ -82,18 +96,33 @@ def test_the_threshold_itself_links_and_chains_form_one_component(spark):
 def test_boilerplate_and_exact_copies_form_no_tiles(spark):
     footer = made_up_text(60, "footer")
     rows = [(number, f"{made_up_text(40, min(number, 300))} {footer}") for number in range(900)]
-    tiles, count_overlaps = [], jaccard._partial_overlaps
-
-    def counting(pairs, segments):
-        tiles.append(pairs.count())
-        return count_overlaps(pairs, segments)
-
-    with patch.object(jaccard, "_partial_overlaps", counting):
+    with counted_tiles() as tiles:
         kept = jaccard.drop_near_duplicates(documents(spark, rows))
     assert tiles == [0]
     assert tuples(kept) == rows[:301]
 
 
+def test_the_fillings_of_a_form_are_joined_once_and_keep_all_their_links(spark):
+    def filled(form, words, count):
+        body = made_up_text(104, form)
+        return [f"{body} {made_up_text(words, f'{form} {words} {n}', 10**9)}" for n in range(count)]
+
+    texts = [
+        *filled("all linked", 2, 300),
+        *filled("all linked", 2, 5),
+        *filled("all linked", 9, 40),
+        *filled("linked only through the blank form", 20, 40),
+        *filled("linked only through the blank form", 0, 2),
+        *filled("not linked", 20, 40),
+    ]
+    random.Random(1).shuffle(texts)
+    rows = list(enumerate(texts))
+    with counted_tiles() as tiles:
+        result = jaccard.jaccard_join(documents(spark, rows), block_nodes=4)
+    assert tuples(result, *COLUMNS) == brute_force(rows)
+    assert tiles == [2]
+
+
 def test_components_span_tasks(spark):
     order = random.Random(1).sample(range(40), 40)
     summaries = frame(spark, [(a, b, 1) for a, b in zip(order, order[1:])], links.LINK_SUMMARY)
