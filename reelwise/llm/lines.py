@@ -179,7 +179,7 @@ def _later_variants(max_edits: int, tiles: pa.ListArray) -> pa.ListArray:
     entries, tile_bounds = from_lists(tiles)
     characters, bounds = code_points(entries.field("line").to_pylist())
     lengths, parities = np.diff(bounds), _bigram_parities(characters, bounds)
-    side, is_indexed = field(entries, "side"), field(entries, "is_indexed")
+    ids, side, is_indexed = (field(entries, name) for name in ("line_id", "side", "is_indexed"))
     untried = tile_bounds[owners_of(tile_bounds)]
     is_variant = np.zeros(len(entries), bool)
     waiting = np.arange(len(entries))
@@ -187,14 +187,14 @@ def _later_variants(max_edits: int, tiles: pa.ListArray) -> pa.ListArray:
         tries = np.minimum(waiting - untried[waiting], _PARTNERS_PER_STEP)
         a, b = ranges(untried[waiting], tries), np.repeat(waiting, tries)
         untried[waiting] += tries
-        meet = (side[a] == -side[b]) & (is_indexed[a] | is_indexed[b])
+        meet = (ids[a] != ids[b]) & (side[a] == -side[b]) & (is_indexed[a] | is_indexed[b])
         meet &= np.abs(lengths[a] - lengths[b]) <= max_edits
         a, b = a[meet], b[meet]
         alike = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1) <= 4 * max_edits
         a, b = a[alike], b[alike]
         is_variant[b[within_edits(characters, bounds, a, b, max_edits)]] = True
     variants = np.flatnonzero(is_variant)
-    return as_lists(field(entries, "line_id")[variants], np.searchsorted(variants, tile_bounds))
+    return as_lists(ids[variants], np.searchsorted(variants, tile_bounds))
 
 
 def _bigram_parities(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:

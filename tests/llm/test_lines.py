@@ -55,6 +55,13 @@ def test_removal_equals_brute_force(spark, edits, min_length, strip_lines):
     ]
 
 
+def test_a_line_whose_shifted_segments_are_equal_is_no_copy_of_itself(spark):
+    rule, entry = "-" * 40, "Preface " + "." * 30 + " 7"
+    rows = [(1, f"{rule}\n{entry}"), (2, f"{rule}-")]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert tuples(result, "doc_id", "removed_lines") == [(1, []), (2, [0])]
+
+
 def test_odd_rows(spark):
     long = made_up_text(200_000, 1)
     rows = [
