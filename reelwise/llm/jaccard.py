@@ -11,13 +11,14 @@ filter loses a link. N-grams are compared by 64-bit hashes.
 """
 
 import hashlib
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.llm import jaccard_tiles
 from reelwise.llm.arrays import (
     as_lists,
     as_structs,
@@ -29,21 +30,22 @@ from reelwise.llm.arrays import (
     ranges,
 )
 from reelwise.llm.documents import keyed_texts, select_documents, with_texts
-from reelwise.llm.links import LINK_SUMMARY, link_counts, summarise_links, with_components
+from reelwise.llm.links import LINK_SUMMARY, link_counts, roots_of, summarise_links, with_components
 from reelwise.llm.staging import stored, workbench
 from reelwise.llm.words import gram_hashes, sorted_sets, split_words, word_hashes
-from reelwise.operators.joins import lookup, over_all_tasks
-from reelwise.operators.tiling import tiled_self_join
+from reelwise.operators.joins import lookup
 
 # A new fragment begins wherever the number of holders has grown by this factor.
 _FRAGMENT_GROWTH = 8.0
-# Blocks of long documents get fewer nodes, so that they hold about this many n-grams at most.
-_BLOCK_SHINGLES = 250_000
 _COLUMNS_PER_PRODUCT = 8_192
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_nodes: int = 256
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_nodes: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``percent``.
 
@@ -52,7 +54,8 @@ def jaccard_join(
 
     - ``doc_id``, its key ``doc`` and ``n_shingles``;
     - ``component_id``, the smallest id that links reach, the row's own included;
-    - ``n_links``, the number of other rows linked directly;
+    - ``n_links``, the number of other rows linked directly, if ``count_links``. Without it the
+      components are the same, but a large group of near copies is not compared pair by pair;
     - ``kept``, true for the document with the least key in each component.
 
     A null, empty or blank text has no shingles and no links, and is kept. Long texts are read
@@ -67,11 +70,7 @@ def jaccard_join(
         nodes = stored(_screened_nodes(rows))
         suspects = nodes.where("is_suspect").select("doc", "node", "size", "copies")
         ordered = stored(_in_global_order(with_texts(suspects, docs), shingle_words))
-        twins = stored(_twins(ordered, percent))
-        placed = stored(_placed_in_blocks(_prefixes(ordered, twins, percent), block_nodes))
-        overlaps = _partial_overlaps(_tiles(placed), stored(_segments(ordered, placed)))
-        summaries = stored(_summed_links(overlaps, percent))
-        summaries = summaries.union(stored(_links_of_twins(twins, summaries)))
+        summaries = _link_summaries(ordered, percent, block_nodes, count_links)
         groups = with_components(nodes, summaries, "doc_id", "doc").drop("doc", "doc_id", "size")
         result = lookup(rows.select("doc", "size", "digest"), groups, "digest", "left").select(
             "doc.doc_id",
@@ -81,12 +80,13 @@ def jaccard_join(
             (F.col("doc") == F.coalesce("least_doc", "doc")).alias("kept"),
             "doc",
         )
-        return keep(result)
+        return keep(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component of `jaccard_join`, with all its columns unchanged."""
-    return select_documents(docs, jaccard_join(docs, shingle_words, percent).where("kept"))
+    groups = jaccard_join(docs, shingle_words, percent, count_links=False)
+    return select_documents(docs, groups.where("kept"))
 
 
 def _sketched(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -206,42 +206,32 @@ def _prefixes(ordered: DataFrame, twins: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _placed_in_blocks(prefixes: DataFrame, block_nodes: int) -> DataFrame:
-    """Give each node a block: one ``strip`` of the nodes with the same ``home``.
+def _link_summaries(
+    ordered: DataFrame, percent: int, block_nodes: int, count_links: bool
+) -> DataFrame:
+    """The `LINK_SUMMARY` of all links, or without ``count_links`` of enough to connect as much.
 
-    A node's home is the shingle of its prefix that most prefixes hold, so near copies have few.
+    For the latter, one block of each crowded home is compared with the others first. The nodes
+    that this connects are not compared with each other again, but still with all other nodes.
     """
-    probes = prefixes.select("node", "size", "copies", F.explode("prefix").alias("shingle"))
-    crowds = probes.groupBy("shingle").count().where("count > 1")
-    homed = stored(
-        lookup(probes, crowds, "shingle")
-        .groupBy("node", "size", "copies")
-        .agg(
-            F.max(F.struct("count", "shingle")).getField("shingle").alias("home"),
-            F.collect_list("shingle").alias("probes"),
-        )
-    )
-    load = F.sum(F.greatest(F.lit(1 / block_nodes), F.col("size") / _BLOCK_SHINGLES))
-    homes = homed.groupBy("home").agg(F.least(F.ceil(load), F.count("*")).alias("strips"))
-    return lookup(homed, homes, "home").withColumn("strip", F.pmod(F.xxhash64("node"), "strips"))
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """The pairs ``block_a <= block_b`` that may hold a link, each once."""
-    homes = placed.select(F.explode("probes").alias("shingle"), "home", "strips").distinct()
-    ends = ["home_a", "strips_a", "home_b", "strips_b"]
-    apart = tiled_self_join(stored(homes), ["shingle"], "home").select(*ends)
-    pairs = apart.union(placed.select("home", "strips", "home", "strips")).distinct()
-    rows = pairs.withColumn("strip_a", F.explode(F.sequence(F.lit(0), F.col("strips_a") - 1)))
-    first = F.when(F.col("home_a") == F.col("home_b"), F.col("strip_a")).otherwise(0)
-    return (
-        over_all_tasks(rows, "home_a", "home_b", "strip_a")
-        .withColumn("strip_b", F.explode(F.sequence(first, F.col("strips_b") - 1)))
-        .selectExpr(
-            "named_struct('home', home_a, 'strip', strip_a) AS block_a",
-            "named_struct('home', home_b, 'strip', strip_b) AS block_b",
-        )
-    )
+
+    def links_in(tiles: DataFrame, placed: DataFrame) -> DataFrame:
+        overlaps = _partial_overlaps(tiles, stored(_segments(ordered, placed)))
+        return stored(_summed_links(overlaps, percent))
+
+    twins = stored(_twins(ordered, percent))
+    homed = stored(jaccard_tiles.with_homes(_prefixes(ordered, twins, percent)))
+    placed = stored(jaccard_tiles.in_blocks(homed, block_nodes))
+    summaries = []
+    if not count_links and jaccard_tiles.has_crowded_home(placed):
+        scouts = stored(jaccard_tiles.scouting_tiles(jaccard_tiles.home_pairs(placed)))
+        visited = lookup(placed, scouts.select("block_a.home").distinct(), "home", "left_semi")
+        summaries.append(links_in(scouts, visited))
+        homed = jaccard_tiles.with_connected_homes(homed, roots_of(summaries[0]), block_nodes)
+        placed = stored(jaccard_tiles.in_blocks(stored(homed), block_nodes))
+    summaries.append(links_in(jaccard_tiles.all_tiles(jaccard_tiles.home_pairs(placed)), placed))
+    of_leaders = reduce(DataFrame.union, summaries)
+    return of_leaders.union(stored(_links_of_twins(twins, of_leaders)))
 
 
 def _segments(ordered: DataFrame, placed: DataFrame) -> DataFrame:

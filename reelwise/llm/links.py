@@ -39,15 +39,20 @@ def link_counts(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def roots_of(summaries: DataFrame) -> DataFrame:
+    """The least node of each component as ``root``, with every other ``node`` of it."""
+    edges = summaries.where("node <> root").select("root", "node")
+    tasks = max(math.ceil(summaries.count() / _EDGES_PER_TASK), 1)
+    forests = edges.repartition(tasks, "node").mapInArrow(_contract, "root long, node long")
+    return component_roots(forests)
+
+
 def with_components(nodes: DataFrame, summaries: DataFrame, *labels: str) -> DataFrame:
     """Add ``n_links``, and ``least_<label>`` over each node's component, from stored summaries.
 
     ``nodes`` has ``node``, ``copies`` and the ``labels``. A node's other copies count as links.
     """
-    edges = summaries.where("node <> root").select("root", "node")
-    tasks = max(math.ceil(summaries.count() / _EDGES_PER_TASK), 1)
-    forests = edges.repartition(tasks, "node").mapInArrow(_contract, "root long, node long")
-    members = nodes.join(component_roots(forests), "node", "left").withColumn(
+    members = nodes.join(roots_of(summaries), "node", "left").withColumn(
         "root", F.coalesce("root", "node")
     )
     least = members.groupBy("root").agg(*(F.min(name).alias(f"least_{name}") for name in labels))

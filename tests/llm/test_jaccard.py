@@ -123,6 +123,28 @@ def test_the_fillings_of_a_form_are_joined_once_and_keep_all_their_links(spark):
     assert tiles == [2]
 
 
+def test_components_of_a_large_group_need_few_tiles_and_lose_no_member(spark):
+    draw, original = random.Random(1), made_up_words(400, "original")
+
+    def edited(words, edits):
+        places = draw.sample(range(len(words)), edits)
+        return [f"{word}x" if at in places else word for at, word in enumerate(words)]
+
+    copies = [edited(original, 3) for _ in range(640)]
+    copies += [edited(original, edits) for edits in range(7, 19)]
+    # A chain that leads away from the group, and hangs on a single member of it.
+    copies.append(edited(copies[0], 8))
+    for _ in range(3):
+        copies.append(edited(copies[-1], 8))
+    draw.shuffle(copies)
+    rows = list(enumerate(map(" ".join, copies))) + odd_documents()[:-1]
+    with counted_tiles() as tiles:
+        result = jaccard.jaccard_join(documents(spark, rows), block_nodes=4, count_links=False)
+    assert tuples(result, *COLUMNS[:3]) == in_order(row[:3] for row in brute_force(rows))
+    assert "n_links" not in result.columns
+    assert len(tiles) == 2 and sum(tiles) < (640 / 4) ** 2 / 2 / 4, tiles
+
+
 def test_components_span_tasks(spark):
     order = random.Random(1).sample(range(40), 40)
     summaries = frame(spark, [(a, b, 1) for a, b in zip(order, order[1:])], links.LINK_SUMMARY)
