@@ -8,7 +8,8 @@ i-th from either end needs only the shifts -i to i. Candidates are verified exac
 Equal lines are joined once, and only the lines in shared buckets have their text fetched.
 """
 
-from functools import partial
+import math
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _LENGTHS_PER_CLASS = 32
 # A line longer than this takes the room of several in a strip.
 _ORDINARY_CHARACTERS = 4_096
 _PARTNERS_PER_STEP = 32
+# Up to this many strips, pairing them all costs less than settling a bucket's lines step by step.
+_FEW_STRIPS = 16
 
 
 def remove_repeated_lines(
@@ -89,7 +92,8 @@ def find_repeated_lines(
             .withColumn("line_id", F.monotonically_increasing_id())
         )
         members = stored(_bucket_members(distinct, max_edits, strip_lines))
-        variants = stored(_verified_variants(with_texts(members, docs), max_edits))
+        variants = _verified_variants(members, docs, max_edits, strip_lines).distinct()
+        variants = stored(variants.withColumn("is_variant", F.lit(True)))
         repeated = distinct.join(variants, "line_id", "left").where("n > 1 OR is_variant")
         return keep(
             lookup(occurrences, repeated.select("digest", "first", "is_variant"), "digest")
@@ -136,12 +140,12 @@ def _bucket_members(distinct: DataFrame, max_edits: int, strip_lines: int) -> Da
     """Per ``doc``, the ``entries`` of its lines in the buckets where two lines meet."""
     entries = distinct.select("line_id", "length", F.posexplode("keys").alias("slot", "key"))
     entries = entries.withColumn("is_indexed", F.col("slot") <= max_edits)
-    room = F.sum(F.ceil(F.col("length") / _ORDINARY_CHARACTERS))
+    strips = _strips_for(F.col("length"), strip_lines)
     buckets = (
         entries.groupBy("key")
-        .agg(F.count("*").alias("n"), F.max("is_indexed").alias("is_filled"), room.alias("room"))
+        .agg(F.count("*").alias("n"), F.max("is_indexed").alias("is_filled"), strips)
         .where("n > 1 AND is_filled")
-        .select("key", F.least(F.ceil(F.col("room") / strip_lines), "n").alias("strips"))
+        .select("key", "strips")
     )
     entry = F.struct("line_id", "first.number", "key", "is_indexed", "strips")
     return (
@@ -152,26 +156,84 @@ def _bucket_members(distinct: DataFrame, max_edits: int, strip_lines: int) -> Da
     )
 
 
-def _verified_variants(members: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that are close to an earlier one. Every two strips of a bucket meet in a tile."""
+def _verified_variants(
+    members: DataFrame, docs: DataFrame, max_edits: int, strip_lines: int
+) -> DataFrame:
+    """The ``line_id`` of each line that is close to an earlier one, once or more."""
     entries = (
-        members.select("doc", "entries", F.split("text", "\n").alias("lines"))
+        with_texts(members, docs)
+        .select("doc", "entries", F.split("text", "\n").alias("lines"))
         .select("doc", "lines", F.inline("entries"))
         .withColumn("line", _compared(F.col("lines")[F.col("number")]))
-        .withColumn("own", F.pmod(F.xxhash64("line_id"), "strips"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        .drop("lines")
     )
-    side = F.signum(F.col("own") - F.col("other")).cast("int").alias("side")
-    entry = F.struct("doc", "number", "line_id", "is_indexed", side, "line").alias("entry")
-    tile = F.struct("key", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    if members.where(F.array_max("entries.strips") > _FEW_STRIPS).isEmpty():
+        return _search_tiles(_all_strip_pairs(entries), max_edits)
+    entries, is_crowded = stored(entries), F.col("strips") > _FEW_STRIPS
+    ordinary = _search_tiles(_all_strip_pairs(entries.where(~is_crowded)), max_edits)
+    return ordinary.union(_search_crowds(entries.where(is_crowded), max_edits, strip_lines))
+
+
+def _search_crowds(entries: DataFrame, max_edits: int, strip_lines: int) -> DataFrame:
+    """Search crowded buckets, in linear time where most of their lines are near copies.
+
+    One match settles a line. So each strip is searched by itself, and its open lines are dealt to
+    new strips, for as long as that halves them. Only the last ones meet the whole bucket.
+    """
+    found, still_open, before, count = [], entries, math.inf, entries.count()
+    while 2 * count <= before and not still_open.where("strips > 1").isEmpty():
+        alone = _in_tiles(still_open, _own_strip(), F.lit(0), side=F.lit(0))
+        found.append(stored(_search_tiles(alone, max_edits)))
+        unmatched = stored(still_open.join(found[-1], "line_id", "left_anti").drop("strips"))
+        buckets = unmatched.groupBy("key").agg(_strips_for(F.length("line"), strip_lines))
+        still_open = lookup(unmatched, stored(buckets), "key")
+        before, count = count, unmatched.count()
+
+    def with_strips_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+        sizes = others.select("key", F.col("strips").alias("other_strips")).distinct()
+        return lookup(rows, sizes, "key").withColumn("other", _every_strip("other_strips"))
+
+    asking = _in_tiles(with_strips_of(still_open, entries), _own_strip(), F.col("other"), F.lit(1))
+    asked = _in_tiles(with_strips_of(entries, still_open), F.col("other"), _own_strip(), F.lit(-1))
+    return reduce(DataFrame.union, found, _search_tiles(asking.union(asked), max_edits))
+
+
+def _all_strip_pairs(entries: DataFrame) -> DataFrame:
+    """Every two strips of a bucket meet in a tile."""
+    copies = entries.select("*", _own_strip().alias("own"), _every_strip("strips").alias("other"))
+    side = F.signum(F.col("own") - F.col("other")).cast("int")
+    return _in_tiles(copies, F.least("own", "other"), F.greatest("own", "other"), side)
+
+
+def _strips_for(length: Column, strip_lines: int) -> Column:
+    """Aggregate: the ``strips`` that lines of this length fill."""
+    room = F.sum(F.ceil(length / _ORDINARY_CHARACTERS))
+    return F.least(F.ceil(room / strip_lines), F.count("*")).alias("strips")
+
+
+def _own_strip() -> Column:
+    return F.pmod(F.xxhash64("line_id"), "strips")
+
+
+def _every_strip(strips: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(strips) - 1))
+
+
+def _in_tiles(entries: DataFrame, row: Column, column: Column, side: Column) -> DataFrame:
+    """Within a tile, side 1 is compared with side -1, and side 0 with itself."""
+    tile = F.struct("key", row.alias("row"), column.alias("column"))
+    entry = F.struct("doc", "number", "line_id", "is_indexed", side.alias("side"), "line")
+    return entries.select(tile.alias("tile"), entry.alias("entry"))
+
+
+def _search_tiles(entries: DataFrame, max_edits: int) -> DataFrame:
     tiles = (
-        over_all_tasks(entries.select(tile, entry), "tile")
+        over_all_tasks(entries, "tile")
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
     verify = batched_udf(partial(_later_variants, max_edits), "array<long>")
-    found = tiles.select(verify("entries").alias("found"))
-    return found.selectExpr("explode(found) AS line_id", "true AS is_variant").distinct()
+    return tiles.select(verify("entries").alias("found")).selectExpr("explode(found) AS line_id")
 
 
 def _later_variants(max_edits: int, tiles: pa.ListArray) -> pa.ListArray:

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from reelwise.llm import lines as line_join
 from reelwise.llm.edit_distance import within_edits
 from reelwise.llm.lines import remove_repeated_lines
 from reelwise.llm.words import code_points
@@ -55,6 +57,27 @@ def test_removal_equals_brute_force(spark, edits, min_length, strip_lines):
     ]
 
 
+def test_a_crowd_of_near_copies_is_not_paired_out_and_loses_no_match(spark):
+    draw = random.Random(1)
+    original = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40))
+    crowd = [original[:-1] + chr(0x4E00 + number) for number in range(2_000)]
+    # Each of these is close to one line of the crowd alone, which is itself removed.
+    followers = [f"{line[:20]}{n}{n}{line[22:]}" for n, line in enumerate(crowd[1_000:1_010])]
+    strangers = [original[:-5] + letter * 5 for letter in "ABCDEFGHIJ"]
+    rows = list(enumerate(crowd + followers + strangers))
+    tiled, search = [], line_join._search_tiles
+
+    def counting(entries, max_edits):
+        tiled.append(entries.count())
+        return search(entries, max_edits)
+
+    with patch.object(line_join, "_search_tiles", counting):
+        result = remove_repeated_lines(documents(spark, rows), strip_lines=16)
+    kept = tuples(result.where("n_removed = 0"), "doc_id", "kept_text")
+    assert kept == [rows[0], *rows[-len(strangers) :]]
+    assert sum(tiled) < 20 * len(rows), tiled
+
+
 def test_a_line_whose_shifted_segments_are_equal_is_no_copy_of_itself(spark):
     rule, entry = "-" * 40, "Preface " + "." * 30 + " 7"
     rows = [(1, f"{rule}\n{entry}"), (2, f"{rule}-")]
