@@ -4,6 +4,9 @@
 2. Each shard builds a robust-pruned graph, and a vector's adjacency lists are united.
 3. Every vector searches the shards of its cells from their medoids, on the united edges.
 4. What it finds is verified in double precision, and recall is audited against brute force.
+
+A crowd of near copies that would overfill a cell gets shards of its own. Its members are certain to
+be linked, so those shards are searched only by the other vectors of their cells.
 """
 
 import math
@@ -14,13 +17,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.llm.arrays import as_lists, batched_udf, from_lists, owners_of, pieces, ranges
+from reelwise.llm.arrays import (
+    as_lists,
+    as_structs,
+    batched_udf,
+    from_lists,
+    owners_of,
+    pieces,
+    ranges,
+)
 from reelwise.llm.links import LINK_SUMMARY, link_counts, summarise_links, with_components
 from reelwise.llm.staging import stored, workbench
 from reelwise.llm.vector_cells import fit_codebooks, nearest_cells
+from reelwise.llm.vector_crowds import NO_CROWD, crowds_of, find_centres, links_within_crowds
 from reelwise.llm.vector_graph import build_graph, dot_products, medoid, range_search
 from reelwise.operators.joins import lookup, over_all_tasks
 
@@ -34,8 +46,8 @@ class GraphIndex(NamedTuple):
     """The effort spent on the index, and the sizes of the two samples that it uses.
 
     Cells hold ``cell_vectors`` on average and a shard about twice that at most. Each vector joins
-    ``overlap`` cells. The centres are fitted on ``sample_vectors``, and ``audit_vectors`` are
-    compared with all vectors to measure recall.
+    ``overlap`` cells. The centres of cells and crowds are fitted on ``sample_vectors``, and
+    ``audit_vectors`` are compared with all vectors to measure recall.
     """
 
     cell_vectors: int = 1_024
@@ -115,10 +127,17 @@ def _audited_links(
         return nodes.sparkSession.createDataFrame([], LINK_SUMMARY), 1.0
     sample = nodes.orderBy("digest.high").limit(index.sample_vectors).select("vector").toArrow()
     sample = _unit_vectors(_as_matrix(sample["vector"].combine_chunks()))
+    sampled_per_cell = index.cell_vectors * len(sample) / count
+    centres = find_centres(sample, threshold, sampled_per_cell)
+    # A crowd counts as one vector here, or it would draw many cells and be torn apart among them.
+    loose = sample[crowds_of(sample, centres, threshold) == NO_CROWD]
+    sample = np.vstack((loose, centres), dtype=sample.dtype)
     for _ in range(index.attempts):
-        codebooks = fit_codebooks(sample, math.ceil(count * index.overlap / index.cell_vectors))
-        members = _shard_members(nodes, codebooks, index)
-        summaries = stored(_search(members, _united_graph(members, index), threshold, index))
+        codebooks = fit_codebooks(sample, math.ceil(len(sample) * index.overlap / sampled_per_cell))
+        assigned = stored(_assigned(nodes, codebooks, centres, threshold, index.overlap))
+        members = _shard_members(assigned, index)
+        found = _search(members, _united_graph(members, index), threshold, index)
+        summaries = stored(found.union(links_within_crowds(assigned)))
         recall = _audit(nodes, summaries, threshold, index.audit_vectors)
         if recall >= index.min_recall:
             break
@@ -128,20 +147,47 @@ def _audited_links(
     return summaries, recall
 
 
-def _shard_members(nodes: DataFrame, codebooks: list[np.ndarray], index: GraphIndex) -> DataFrame:
-    """One row per vector and cell, with the vector's ``shard`` among the cell's ``shards``."""
+def _assigned(
+    nodes: DataFrame,
+    codebooks: list[np.ndarray],
+    centres: np.ndarray,
+    threshold: float,
+    overlap: int,
+) -> DataFrame:
+    """The nodes with their ``dimensions``, their nearest ``cells`` and their ``crowd``."""
 
     def assign(vectors: pa.ListArray) -> pa.Array:
-        units = _unit_vectors(_as_matrix(vectors))
-        cells = nearest_cells(_resized(units, codebooks[0].shape[1]), codebooks, index.overlap)
-        return as_lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+        units = _resized(_unit_vectors(_as_matrix(vectors), np.float64), centres.shape[1])
+        cells = nearest_cells(units.astype(np.float32), codebooks, overlap)
+        return as_structs(
+            cells=as_lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]),
+            crowd=crowds_of(units, centres, threshold),
+        )
+
+    place = batched_udf(assign, "cells array<long>, crowd long", 512)("vector")
+    placed = nodes.withColumn("place", place)
+    return placed.selectExpr(*nodes.columns, "size(vector) AS dimensions", "place.*")
+
 
-    assigned = stored(nodes.withColumn("cells", batched_udf(assign, "array<long>", 512)("vector")))
-    members = assigned.selectExpr("*", "size(vector) AS dimensions", "explode(cells) AS cell")
-    shards = F.ceil(F.count("*") / (2 * index.cell_vectors)).alias("shards")
-    crowded = stored(members.groupBy(*_CELL).agg(shards).where("shards > 1"))
-    sized = lookup(members, crowded, _CELL, "left").fillna(1, "shards")
-    return sized.withColumn("shard", F.pmod("digest.low", "shards"))
+def _shard_members(assigned: DataFrame, index: GraphIndex) -> DataFrame:
+    """One row per vector and cell, with the vector's ``shard`` among the cell's ``shards``.
+
+    Each crowd of a cell, and the rest of it, has ``own_shards`` that begin at ``first_shard``.
+    """
+    members = assigned.withColumn("cell", F.explode("cells"))
+    needed = F.ceil(F.count("*") / (2 * index.cell_vectors)).alias("own_shards")
+    cell, total = Window.partitionBy(*_CELL), F.sum("own_shards")
+    layout = (
+        members.groupBy(*_CELL, "crowd")
+        .agg(needed)
+        .withColumn("first_shard", total.over(cell.orderBy("crowd")) - F.col("own_shards"))
+        .withColumn("shards", total.over(cell))
+    )
+    return (
+        lookup(members, stored(layout.where("shards > 1")), [*_CELL, "crowd"], "left")
+        .fillna({"first_shard": 0, "own_shards": 1, "shards": 1})
+        .withColumn("shard", F.col("first_shard") + F.pmod("digest.low", "own_shards"))
+    )
 
 
 def _united_graph(members: DataFrame, index: GraphIndex) -> DataFrame:
@@ -164,11 +210,15 @@ def _united_graph(members: DataFrame, index: GraphIndex) -> DataFrame:
 
 
 def _search(members: DataFrame, graph: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    """Each shard's vectors search their own shard and the later ones of the same cell."""
+    """Vectors search their own shard and the later ones of its cell, but none of their crowd."""
     tile = [*_CELL, "asking", "searched"]
+    skipped = F.when(F.col("crowd") != NO_CROWD, F.col("own_shards")).otherwise(0)
     rows = (
-        members.join(graph, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        members.withColumn("skipped", skipped)
+        .where("shards > skipped")
+        .join(graph, "node")
+        .withColumn("other", F.expr("explode(sequence(0L, shards - skipped - 1))"))
+        .withColumn("other", F.expr("if(other < first_shard, other, other + skipped)"))
         .withColumn("asking", F.least("shard", "other"))
         .withColumn("searched", F.greatest("shard", "other"))
         .select(*tile, "shard", "node", "digest.high", "copies", "vector", "cells", "neighbours")

@@ -5,6 +5,7 @@ import pytest
 
 from reelwise.llm.embeddings import GraphIndex, link_near_vectors
 from reelwise.llm.vector_cells import fit_codebooks, nearest_cells
+from reelwise.llm.vector_crowds import NO_CROWD, crowds_of, find_centres
 from reelwise.llm.vector_graph import robust_prune
 from tests.llm.support import components, with_clashing_columns
 from tests.support import frame, tuples
@@ -44,6 +45,48 @@ def test_links_are_true_and_nearly_complete(spark):
     assert result[0].audited_recall == pytest.approx(recall, abs=0.01)
 
 
+def crowded_vectors():
+    """Two crowds with a few links between them, a fringe around the first, and noise."""
+    random = np.random.default_rng(2)
+    first, aside = unit(random.normal(size=(2, 48)))
+    second = first + 0.55 * aside
+    groups = [(first, 0.1, 1_500), (second, 0.1, 500), (first, 0.47, 60), (0, 1, 2_000)]
+    return np.vstack(
+        [centre + spread * unit(random.normal(size=(size, 48))) for centre, spread, size in groups]
+    )
+
+
+def test_a_crowd_of_many_cells_keeps_its_links_inside_and_outside(spark):
+    vectors = crowded_vectors()
+    vectors = np.vstack((vectors, vectors[:5]))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTOR)
+    index = GraphIndex(cell_vectors=100, sample_vectors=1_000, attempts=1)
+    result = sorted(link_near_vectors(rows, index=index).collect())
+    truth = (unit(vectors) @ unit(vectors).T >= 0.9).sum(axis=1) - 1
+    found = np.array([row.n_links for row in result])
+    assert (found <= truth).all()
+    for start, end, inside in ((0, 1_500, 1_504), (1_500, 2_000, 499), (2_000, 2_060, 0)):
+        assert found[start:end].min() >= inside
+        assert (found[start:end] - inside).sum() >= 0.95 * (truth[start:end] - inside).sum() > 0
+    assert {row.component_id for row in result[:1_500]} == {0}
+
+
+def test_a_table_that_is_one_crowd_links_only_vectors_of_equal_length(spark):
+    rows = [(n, [1.0, n / 1_000]) for n in range(40)] + [(40, [1.0, 0.0, 0.0])]
+    result = link_near_vectors(frame(spark, rows, VECTOR), index=GraphIndex(cell_vectors=8))
+    expected = [*((n, 39, 0) for n in range(40)), (40, 0, 40)]
+    assert tuples(result, "vec_id", "n_links", "component_id") == expected
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.99])
+def test_every_two_members_of_a_crowd_are_linked(threshold):
+    vectors = unit(np.random.default_rng(3).normal(size=(2_000, 2)))
+    centres = find_centres(vectors.astype(np.float32), threshold, 20)
+    crowds = crowds_of(vectors, centres, threshold)
+    together = (crowds[:, None] == crowds) & (crowds != NO_CROWD)
+    assert threshold <= (vectors @ vectors.T)[together].min() < threshold + 0.01
+
+
 def test_a_poor_index_is_rebuilt_and_reported(spark):
     rows = frame(spark, list(enumerate(planted_vectors()[:1_900].tolist())), VECTOR)
     poor = GraphIndex(cell_vectors=30, overlap=1, sample_vectors=300)
