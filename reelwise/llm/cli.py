@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from reelwise.llm import jobs
 from reelwise.llm.staging import stored
+from reelwise.llm.token_shards import DEFAULT_KEY
 from reelwise.session import build_session
 from reelwise.sources import files
 from reelwise.sources.workspace import scratch_scope
@@ -30,7 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     files.require_absent(spark, options.result_dir)
     with scratch_scope(spark):
         if options.job is jobs.training_shards:
-            result = options.job(spark, options.data_dir, options.result_dir)
+            result = options.job(
+                spark, options.data_dir, options.result_dir, options.vocabulary, options.key
+            )
         else:
             result = stored(options.job(spark, options.data_dir), options.result_dir)
     print(f"Stored {result.count():,} rows in {options.result_dir}")
@@ -43,5 +46,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
         command.add_argument("data_dir", help="the folder with the corpus's Parquet tables")
         command.add_argument("result_dir", help="a folder that does not exist yet")
+        if job is jobs.training_shards:
+            command.add_argument("--key", default=DEFAULT_KEY, help="decides the training order")
+            command.add_argument("--vocabulary", help="a .tiktoken rank file")
         command.set_defaults(job=job)
     return parser

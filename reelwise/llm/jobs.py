@@ -13,7 +13,7 @@ from reelwise.llm.licences import scan_licences
 from reelwise.llm.lines import remove_repeated_lines
 from reelwise.llm.mixing import Mixture, fit_mixture, sampling_plan
 from reelwise.llm.substrings import remove_repeats
-from reelwise.llm.token_shards import write_training_shards
+from reelwise.llm.token_shards import DEFAULT_KEY, write_training_shards
 from reelwise.llm.tokenizer import Vocabulary
 from reelwise.sources.dataset import table_path
 from reelwise.sources.workspace import output_folder
@@ -90,17 +90,27 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(
-    docs: DataFrame, output_dir: str | None = None, vocabulary_path: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    vocabulary_path: str | None = None,
+    key: str = DEFAULT_KEY,
 ) -> DataFrame:
     """Write documents as shuffled shards, and return their index with each shard's ``path``."""
     folder = output_folder(docs.sparkSession, output_dir, "training-shards")
-    index = write_training_shards(docs, folder, Vocabulary.load(vocabulary_path))
+    index = write_training_shards(docs, folder, Vocabulary.load(vocabulary_path), key)
     return index.withColumn("path", F.concat(F.lit(f"{folder}/shards/shard="), "shard"))
 
 
-def training_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vocabulary_path: str | None = None,
+    key: str = DEFAULT_KEY,
+) -> DataFrame:
     """All documents as token ids in training order; one row per sequence of 2,048 tokens."""
-    return shard_documents(read_table(spark, data_dir, "documents"), output_dir)
+    docs = read_table(spark, data_dir, "documents")
+    return shard_documents(docs, output_dir, vocabulary_path, key)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

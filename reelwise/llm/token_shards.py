@@ -34,6 +34,8 @@ from reelwise.operators.tiling import tiled_join
 from reelwise.sources import files
 from reelwise.sources.workspace import scratch_scope
 
+DEFAULT_KEY = "epoch-0"
+
 # Streams grow beyond this number, which bounds the table of their first sequences at 8 MB.
 _MOST_STREAMS = 2**20
 
@@ -70,7 +72,7 @@ def write_training_shards(
     docs: DataFrame,
     folder: str,
     vocabulary: Vocabulary,
-    key: str = "epoch-0",
+    key: str = DEFAULT_KEY,
     sequence_length: int = 2_048,
     shard_sequences: int = 4_096,
     stream_bytes: int = 2 * 2**20,

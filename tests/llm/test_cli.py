@@ -1,3 +1,5 @@
+import base64
+
 import pytest
 
 from reelwise.llm import cli, jobs
@@ -24,3 +26,20 @@ def test_shards_go_into_the_result_folder(spark, small_dir, tmp_path):
     folder = f"{tmp_path}/result"
     cli.main(["training_shards", small_dir, folder])
     assert read_sequences(spark, folder).count() == read_layout(spark, folder).sequences > 0
+
+
+def test_another_key_reorders_the_same_sequences_of_a_given_vocabulary(spark, small_dir, tmp_path):
+    # A vocabulary made up for the test, with one token per byte.
+    vocabulary = tmp_path / "bytes.tiktoken"
+    lines = (f"{base64.b64encode(bytes([rank])).decode()} {rank}" for rank in range(256))
+    vocabulary.write_text("\n".join(lines))
+    orders = []
+    for key in ("first", "second"):
+        folder = f"{tmp_path}/{key}"
+        options = ["--key", key, "--vocabulary", str(vocabulary)]
+        cli.main(["training_shards", small_dir, folder, *options])
+        layout = read_layout(spark, folder)
+        assert (layout.key, layout.end_id) == (key, 256)
+        index = tuples(spark.read.parquet(f"{folder}/index"), "slot", "sha256")
+        orders.append([digest for _, digest in index])
+    assert orders[0] != orders[1] and sorted(orders[0]) == sorted(orders[1])
