@@ -5,6 +5,9 @@ and barely moved. Lines are indexed by their segments under their length class,
 classes that a partner could have. Half of the segments are counted from the line's end, so the
 i-th from either end needs only the shifts -i to i. Candidates are verified exactly.
 
+Short lines have a class for each segment width, which keeps their segments as long as can be. Lines
+of up to k characters have empty segments, and so meet all the lines that are near them in length.
+
 Equal lines are joined once, and only the lines in shared buckets have their text fetched.
 """
 
@@ -32,14 +35,15 @@ _FEW_STRIPS = 16
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 32, strip_lines: int = 512
+    docs: DataFrame, max_edits: int = 2, min_length: int = 1, strip_lines: int = 512
 ) -> DataFrame:
     """Remove each line for which an earlier line of the input is equal or nearly so.
 
     Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns.
-    Two lines of at least ``min_length`` characters match within ``max_edits`` edits; a shorter line
-    matches only its equals. Earlier means by id, null first, and then by position. Blank lines
-    always stay. Buckets of over ``strip_lines`` lines are split over tasks, and searched whole.
+    Two lines match within ``max_edits`` edits, however short they are, so "No" repeats "OK". To
+    spare such lines, raise ``min_length``: a shorter line matches only its equals. Earlier means by
+    id, null first, and then by position. Blank lines always stay and match nothing. Buckets of over
+    ``strip_lines`` lines are split over tasks, and searched whole.
 
     Every input row gives ``doc_id``, ``n_lines``, ``n_removed``, the ``removed_lines`` as positions
     from 0, and ``kept_text``. A null or empty text has no lines and is unchanged, and long texts
@@ -64,11 +68,11 @@ def remove_repeated_lines(
 
 
 def find_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 32, strip_lines: int = 512
+    docs: DataFrame, max_edits: int = 2, min_length: int = 1, strip_lines: int = 512
 ) -> DataFrame:
     """For each ``doc`` with lines that repeat earlier ones, their sorted ``numbers``."""
-    if not 0 <= max_edits <= MOST_EDITS or min_length <= max_edits:
-        raise ValueError(f"Edits must be 0 to {MOST_EDITS}, and fewer than the minimum length.")
+    if not 0 <= max_edits <= MOST_EDITS or min_length < 1:
+        raise ValueError(f"Edits must be 0 to {MOST_EDITS}, and the minimum length at least 1.")
     with workbench(docs.sparkSession) as keep:
         occurrences = stored(
             keyed_texts(docs)
@@ -118,7 +122,10 @@ def _segment_keys(max_edits: int, min_length: int) -> Column:
     ]
 
     def length_class(size: Column) -> Column:
-        return F.greatest(size - size % _LENGTHS_PER_CLASS, F.lit(min_length))
+        # Each class spans over max_edits lengths, so a shorter partner is at most one class below.
+        short = F.least(size, F.lit(_LENGTHS_PER_CLASS - segments))
+        fine, coarse = short - short % segments, size - size % _LENGTHS_PER_CLASS
+        return F.greatest(fine, coarse, F.lit(min_length))
 
     def keys(shortest: Column) -> Column:
         width = (shortest / segments).cast("int")

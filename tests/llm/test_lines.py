@@ -57,6 +57,34 @@ def test_removal_equals_brute_force(spark, edits, min_length, strip_lines):
     ]
 
 
+def test_short_lines_match_within_two_edits_by_default(spark):
+    # The lines and their misspellings are made up for the test.
+    originals = ["All rights reserved here.", "Back to the top.", "Sign in", "OK"]
+    variants = ["Al rights reserved here!", "Back to the top", "Sing in", "No", "", "Sign out"]
+    rows = [(1, "\n".join(originals)), (2, "\n".join(variants))]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert tuples(result, "doc_id", "removed_lines") == [(1, []), (2, [0, 1, 2, 3])]
+
+
+@pytest.mark.parametrize("edits, strip_lines", [(1, 512), (2, 512), (2, 2), (4, 512)])
+def test_lines_of_every_length_equal_brute_force(spark, edits, strip_lines):
+    draw, lines = random.Random(edits), []
+    for length in [*range(1, 37)] * 2:
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+        lines += [line, line[edits:], edited(line, edits, draw), edited(line, edits + 1, draw)]
+    draw.shuffle(lines)
+
+    def matches(first, second):
+        is_possible = first and second and abs(len(first) - len(second)) <= edits
+        return is_possible and levenshtein(first, second) <= edits
+
+    rows = list(enumerate(lines))
+    result = remove_repeated_lines(documents(spark, rows), edits, strip_lines=strip_lines)
+    assert tuples(result, "doc_id", "n_removed") == [
+        (at, int(any(matches(line, other) for other in lines[:at]))) for at, line in rows
+    ]
+
+
 def test_a_crowd_of_near_copies_is_not_paired_out_and_loses_no_match(spark):
     draw = random.Random(1)
     original = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40))
@@ -108,6 +136,6 @@ def test_odd_rows(spark):
         (4, 1, 0, [], "twice"),
         (4, 1, 1, [0], ""),
         (5, 1, 0, [], long),
-        (6, 2, 1, [0], "end"),
+        (6, 2, 2, [0, 1], ""),  # "end" is two edits from "menu".
         (7, 1, 0, [], f"xyz{long}"),
     ]
