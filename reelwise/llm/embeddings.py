@@ -47,7 +47,7 @@ class GraphIndex(NamedTuple):
 
     Cells hold ``cell_vectors`` on average and a shard about twice that at most. Each vector joins
     ``overlap`` cells. The centres of cells and crowds are fitted on ``sample_vectors``, and
-    ``audit_vectors`` are compared with all vectors to measure recall.
+    ``audit_vectors`` outside the crowds and as many inside are compared with all to measure recall.
     """
 
     cell_vectors: int = 1_024
@@ -72,7 +72,7 @@ def link_near_vectors(
     - ``vec_id`` and ``n_links``, the number of other rows linked directly;
     - ``component_id``, the smallest id that links reach, the row's own included;
     - ``kept``, whether that is the row's own id;
-    - ``audited_recall``, which is the same in all rows.
+    - ``audited_recall`` of the links that need a search, which is the same in all rows.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
     Vectors of different lengths never link. Repeated rows and equal vectors are linked copies.
@@ -136,15 +136,14 @@ def _audited_links(
         codebooks = fit_codebooks(sample, math.ceil(len(sample) * index.overlap / sampled_per_cell))
         assigned = stored(_assigned(nodes, codebooks, centres, threshold, index.overlap))
         members = _shard_members(assigned, index)
-        found = _search(members, _united_graph(members, index), threshold, index)
-        summaries = stored(found.union(links_within_crowds(assigned)))
-        recall = _audit(nodes, summaries, threshold, index.audit_vectors)
+        found = stored(_search(members, _united_graph(members, index), threshold, index))
+        recall = _audit(assigned, found, threshold, index.audit_vectors)
         if recall >= index.min_recall:
             break
         index = index._replace(overlap=2 * index.overlap, beam=2 * index.beam)
     else:
         warnings.warn(f"The vector graph found only {recall:.1%} of the audited links.")
-    return summaries, recall
+    return stored(found.union(links_within_crowds(assigned))), recall
 
 
 def _assigned(
@@ -288,15 +287,26 @@ def _share_an_earlier_cell(cells: pa.ListArray, cell: int, a: np.ndarray, b: np.
     return shares
 
 
-def _audit(nodes: DataFrame, summaries: DataFrame, threshold: float, size: int) -> float:
-    """The share of a sample's true links that was found: overall, or per vector if that is less."""
-    probes = nodes.orderBy("digest.low").limit(size).select("node", "vector").toArrow()
+def _audit(assigned: DataFrame, found: DataFrame, threshold: float, size: int) -> float:
+    """The share of a sample's true links that was found: overall, or per vector if that is less.
+
+    Links within a crowd say nothing about the search and are left out. Members of crowds are
+    sampled and scored apart, so that they cannot outnumber the rest, and the lower share counts.
+    """
+    outside, inside = (
+        assigned.where(side).orderBy("digest.low").limit(size).select("node", "crowd", "vector")
+        for side in (F.col("crowd") == NO_CROWD, F.col("crowd") != NO_CROWD)
+    )
+    probes = outside.union(inside).toArrow()
     count = partial(_true_links, probes.combine_chunks().to_batches()[0], threshold)
-    partials = nodes.select("node", "copies", "vector").mapInArrow(count, "node long, truth long")
-    truths = partials.groupBy("node").agg(F.sum("truth").alias("truth"))
-    compared = truths.join(link_counts(summaries), "node", "left").fillna(0, "links")
-    recall = compared.selectExpr("least(sum(links) / sum(truth), avg(links / truth), 1.0D)")
-    return recall.first()[0]
+    partials = assigned.select("node", "crowd", "copies", "vector").mapInArrow(
+        count, "node long, in_crowd boolean, truth long"
+    )
+    truths = partials.groupBy("node", "in_crowd").agg(F.sum("truth").alias("truth"))
+    compared = truths.join(link_counts(found), "node", "left").fillna(0, "links")
+    recall = F.expr("least(sum(links) / sum(truth), avg(links / truth), 1.0D)").alias("recall")
+    shares = compared.groupBy("in_crowd").agg(recall).collect()
+    return min((share.recall for share in shares), default=1.0)
 
 
 def _true_links(
@@ -304,17 +314,21 @@ def _true_links(
 ) -> Iterator[pa.RecordBatch]:
     def unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         units = _unit_vectors(_as_matrix(rows["vector"]), np.float64)
-        return rows["node"].to_numpy(), rows["vector"].value_lengths().to_numpy(), units
+        lengths = rows["vector"].value_lengths().to_numpy()
+        return rows["node"].to_numpy(), rows["crowd"].to_numpy(), lengths, units
 
-    probe_nodes, probe_lengths, probe_units = unpacked(probes)
+    probe_nodes, probe_crowds, probe_lengths, probe_units = unpacked(probes)
+    in_crowd = probe_crowds != NO_CROWD
     truth = np.zeros(len(probes), np.int64)
     for batch in batches:
         for block in pieces(batch, 1_024):
-            nodes, lengths, units = unpacked(block)
+            nodes, crowds, lengths, units = unpacked(block)
             a, b = np.nonzero(probe_units @ _resized(units, probe_units.shape[1]).T >= threshold)
             is_link = (probe_nodes[a] != nodes[b]) & (probe_lengths[a] == lengths[b])
+            is_link &= ~in_crowd[a] | (probe_crowds[a] != crowds[b])
             np.add.at(truth, a[is_link], block["copies"].to_numpy()[b[is_link]])
-    yield pa.record_batch({"node": probe_nodes[truth > 0], "truth": truth[truth > 0]})
+    counts = pa.record_batch({"node": probe_nodes, "in_crowd": in_crowd, "truth": truth})
+    yield counts.filter(truth > 0)
 
 
 def _in_order(group: pa.Table) -> pa.RecordBatch:
