@@ -69,8 +69,8 @@ def link_near_vectors(
     the index's minimum, the index is rebuilt with twice the overlap and beam; a warning tells if
     the last attempt still falls short. Every input row gives one row:
 
-    - ``vec_id`` and ``n_links``, the number of other rows linked directly;
-    - ``component_id``, the smallest id that links reach, the row's own included;
+    - ``vec_id`` and ``n_links``, the number of other rows linked directly, which is never too high;
+    - ``component_id``, the smallest id that links found in any cell reach, the row's own included;
     - ``kept``, whether that is the row's own id;
     - ``audited_recall`` of the links that need a search, which is the same in all rows.
 
@@ -136,7 +136,7 @@ def _audited_links(
         codebooks = fit_codebooks(sample, math.ceil(len(sample) * index.overlap / sampled_per_cell))
         assigned = stored(_assigned(nodes, codebooks, centres, threshold, index.overlap))
         members = _shard_members(assigned, index)
-        found = stored(_search(members, _united_graph(members, index), threshold, index))
+        found = _search(members, _united_graph(members, index), threshold, index)
         recall = _audit(assigned, found, threshold, index.audit_vectors)
         if recall >= index.min_recall:
             break
@@ -230,12 +230,34 @@ def _search(members: DataFrame, graph: DataFrame, threshold: float, index: Graph
         sides = np.flatnonzero(shard == asking), np.flatnonzero(shard == searched)
         a, b = _verified_links(both, *sides, threshold, index.beam)
         is_ours = ~_share_an_earlier_cell(both["cells"], cell, a, b)
-        found = summarise_links(
-            both["node"].to_numpy(), both["copies"].to_numpy(), a[is_ours], b[is_ours]
-        )
-        return pa.Table.from_struct_array(found)
+        nodes, copies, parts = both["node"].to_numpy(), both["copies"].to_numpy(), []
+        for is_first, chosen in ((True, is_ours), (False, ~is_ours)):
+            part = pa.Table.from_struct_array(summarise_links(nodes, copies, a[chosen], b[chosen]))
+            part = part.append_column("cell", pa.repeat(cell, len(part)))
+            parts.append(part.append_column("is_first", pa.repeat(is_first, len(part))))
+        return pa.concat_tables(parts)
+
+    tiles = over_all_tasks(rows, *tile).groupBy(*tile)
+    found = tiles.applyInArrow(search, f"{LINK_SUMMARY}, cell long, is_first boolean")
+    return _counted_once(stored(found))
+
+
+def _counted_once(found: DataFrame) -> DataFrame:
+    """Every link connects its ends, but counts only where the cell ``is_first`` of those shared.
 
-    return over_all_tasks(rows, *tile).groupBy(*tile).applyInArrow(search, LINK_SUMMARY)
+    The search may miss a link there. The links of any one cell are distinct too, so a node's count
+    is raised to that of its best cell, and no node is connected without having a link.
+    """
+    found = found.withColumn("counted", F.expr("if(is_first, links, 0)"))
+    missed = (
+        found.groupBy("node", "cell")
+        .agg(F.sum("links").alias("links"), F.sum("counted").alias("counted"))
+        .groupBy("node")
+        .agg((F.max("links") - F.sum("counted")).alias("links"))
+        .where("links > 0")
+        .selectExpr("node", "node AS root", "links")
+    )
+    return found.selectExpr("node", "root", "counted AS links").union(missed)
 
 
 def _verified_links(

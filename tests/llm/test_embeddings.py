@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from reelwise.llm.embeddings import GraphIndex, link_near_vectors
+from reelwise.llm.embeddings import GraphIndex, _search, _shard_members, link_near_vectors
+from reelwise.llm.links import link_counts, roots_of
 from reelwise.llm.vector_cells import fit_codebooks, nearest_cells
 from reelwise.llm.vector_crowds import NO_CROWD, crowds_of, find_centres
 from reelwise.llm.vector_graph import robust_prune
@@ -113,6 +114,28 @@ def test_a_crowd_does_not_hide_a_poor_index_from_the_audit(spark):
     assert min(true_and_audited_recall(4)) >= 0.95
 
 
+def test_a_link_missed_in_the_first_shared_cell_is_kept_from_later_ones(spark):
+    # Without edges a search finds only the medoid. In cell 0 that is node 3, which has no links.
+    placed = [
+        (1, [1.0, 0.0], [0, 1, 2]),
+        (2, [1.0, 0.1], [0, 1, 2]),
+        (3, [0.0, 1.0], [0, 3, 4]),
+        (4, [-1.0, 0.5], [0, 5, 6]),
+    ]
+    assigned = frame(spark, placed, "node long, vector array<double>, cells array<long>")
+    assigned = assigned.selectExpr(
+        "*",
+        "struct(node AS high, node AS low) AS digest",
+        "1L AS copies",
+        "2 AS dimensions",
+        f"{NO_CROWD}L AS crowd",
+    )
+    graph = assigned.selectExpr("node", "array(node) AS neighbours")
+    found = _search(_shard_members(assigned, GraphIndex()), graph, 0.9, GraphIndex())
+    assert tuples(roots_of(found), "root", "node") == [(1, 2)]
+    assert tuples(link_counts(found), "node", "links") == [(1, 1), (2, 1)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(10 + n, vector) for n, vector in enumerate(unusable * 2)]
