@@ -5,25 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.sources.workspace import scratch_folder, scratch_scope
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from reelwise.sources.workspace import releasing_shuffles, scratch_folder, scratch_scope
 
 # Rows hold whole texts or long arrays. Small row groups bound what a reader decodes at once.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each write's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a table on shared storage, where lost executors cannot harm it."""
     spark = rows.sparkSession
