@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.operators import audiences, co_ratings, matrix, partners, tiling
-from reelwise.plans import movie_pairs, movie_pairs_sql
+from reelwise.plans import movie_pairs, movie_pairs_sql, recommendations, recommendations_sql
 from reelwise.sources.workspace import materialize
 from tests.support import assert_same_rows, ratings_frame, run_sql
 
@@ -79,3 +79,8 @@ def test_a_movie_that_everyone_rated_is_paired_in_many_tasks(spark):
 def test_audiences_overlap_alike_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, movie_pairs_sql.ALSO_RATED)
     assert_same_rows(movie_pairs.also_rated(spark, awkward_dir), expected)
+
+
+def test_held_out_ratings_are_predicted_alike_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, recommendations_sql.HOLDOUT_ERROR_BY_NEIGHBOURS)
+    assert_same_rows(recommendations.holdout_error_by_neighbours(spark, awkward_dir), expected)
