@@ -84,3 +84,8 @@ def test_audiences_overlap_alike_in_pieces(spark, awkward_dir, in_pieces):
 def test_held_out_ratings_are_predicted_alike_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, recommendations_sql.HOLDOUT_ERROR_BY_NEIGHBOURS)
     assert_same_rows(recommendations.holdout_error_by_neighbours(spark, awkward_dir), expected)
+
+
+def test_centred_similarities_are_whole_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, movie_pairs_sql.ITEM_CENTRED_SIMILARITY)
+    assert_same_rows(movie_pairs.item_centred_similarity(spark, awkward_dir), expected)
