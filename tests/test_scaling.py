@@ -89,3 +89,8 @@ def test_held_out_ratings_are_predicted_alike_in_pieces(spark, awkward_dir, in_p
 def test_centred_similarities_are_whole_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, movie_pairs_sql.ITEM_CENTRED_SIMILARITY)
     assert_same_rows(movie_pairs.item_centred_similarity(spark, awkward_dir), expected)
+
+
+def test_the_model_is_whole_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, movie_pairs_sql.ITEM_COSINE)
+    assert_same_rows(movie_pairs.item_cosine(spark, awkward_dir), expected)
