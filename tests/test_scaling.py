@@ -1,18 +1,22 @@
 """Large inputs are worked in bounded tasks and waves, with the results of small ones."""
 
+import os
 import random
 from collections import Counter
 from contextlib import contextmanager
+from itertools import combinations
 from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.models import embeddings
 from reelwise.operators import audiences, co_ratings, matrix, partners, tiling
 from reelwise.plans import movie_pairs, movie_pairs_sql, recommendations, recommendations_sql
+from reelwise.sources import workspace
 from reelwise.sources.workspace import materialize
-from tests.support import assert_same_rows, ratings_frame, run_sql
+from tests.support import assert_same_rows, ratings_frame, run_sql, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -94,3 +98,22 @@ def test_centred_similarities_are_whole_in_pieces(spark, awkward_dir, in_pieces)
 def test_the_model_is_whole_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, movie_pairs_sql.ITEM_COSINE)
     assert_same_rows(movie_pairs.item_cosine(spark, awkward_dir), expected)
+
+
+def test_companions_reach_across_the_stretches_of_a_sequence(spark):
+    ratings = ratings_frame(spark, [(1, movie, 3.0, movie) for movie in range(14)])
+    with patch.object(embeddings, "STRIP_ROWS", 4):
+        found = tuples(embeddings.companions(ratings, window=3))
+    assert found == [(a, b, 1 / (b - a)) for a, b in combinations(range(14), 2) if b - a <= 3]
+
+
+def test_a_loop_keeps_its_input_and_its_last_state_only(spark):
+    states = [materialize(spark.range(3))]
+
+    def step(state):
+        states.append(materialize(state.selectExpr("id + 1 AS id")))
+        return states[-1]
+
+    assert tuples(workspace.repeated(step, states[0], 3)) == [(3,), (4,), (5,)]
+    kept = [os.path.exists(state.inputFiles()[0].removeprefix("file://")) for state in states]
+    assert kept == [True, False, False, True]
