@@ -8,11 +8,12 @@ from itertools import combinations
 from unittest.mock import patch
 from uuid import uuid4
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import embeddings
-from reelwise.operators import audiences, co_ratings, matrix, partners, tiling
+from reelwise.operators import audiences, co_ratings, matrix, partner_sums, partners, tiling
 from reelwise.plans import movie_pairs, movie_pairs_sql, recommendations, recommendations_sql
 from reelwise.sources import workspace
 from reelwise.sources.workspace import materialize
@@ -117,3 +118,9 @@ def test_a_loop_keeps_its_input_and_its_last_state_only(spark):
     assert tuples(workspace.repeated(step, states[0], 3)) == [(3,), (4,), (5,)]
     kept = [os.path.exists(state.inputFiles()[0].removeprefix("file://")) for state in states]
     assert kept == [True, False, False, True]
+
+
+def test_a_cosine_on_the_edge_of_rounding_displaces_no_neighbour():
+    cosines = np.array([0.2, 0.7, 0.7000005, 0.7, 0.1])
+    sums = np.array([cosines, *np.ones((3, 5))])
+    assert partner_sums._may_be_best(sums, 1).tolist() == [False, True, True, False, False]
