@@ -124,3 +124,8 @@ def test_a_cosine_on_the_edge_of_rounding_displaces_no_neighbour():
     cosines = np.array([0.2, 0.7, 0.7000005, 0.7, 0.1])
     sums = np.array([cosines, *np.ones((3, 5))])
     assert partner_sums._may_be_best(sums, 1).tolist() == [False, True, True, False, False]
+
+
+def test_neighbour_lists_are_the_same_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, movie_pairs_sql.NEIGHBOUR_LISTS)
+    assert_same_rows(movie_pairs.neighbour_lists(spark, awkward_dir), expected)
