@@ -129,3 +129,8 @@ def test_a_cosine_on_the_edge_of_rounding_displaces_no_neighbour():
 def test_neighbour_lists_are_the_same_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, movie_pairs_sql.NEIGHBOUR_LISTS)
     assert_same_rows(movie_pairs.neighbour_lists(spark, awkward_dir), expected)
+
+
+def test_paired_ratings_are_whole_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, movie_pairs_sql.PAIR_RATING_VECTORS)
+    assert_same_rows(movie_pairs.pair_rating_vectors(spark, awkward_dir), expected)
