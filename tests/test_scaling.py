@@ -134,3 +134,8 @@ def test_neighbour_lists_are_the_same_in_pieces(spark, awkward_dir, in_pieces):
 def test_paired_ratings_are_whole_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, movie_pairs_sql.PAIR_RATING_VECTORS)
     assert_same_rows(movie_pairs.pair_rating_vectors(spark, awkward_dir), expected)
+
+
+def test_everyone_gets_the_same_list_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, recommendations_sql.RECOMMEND_ALL_USERS)
+    assert_same_rows(recommendations.recommend_all_users(spark, awkward_dir), expected)
