@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import embeddings
-from reelwise.operators import audiences, co_ratings, matrix, partner_sums, partners, tiling
+from reelwise.operators import audiences, co_ratings, matrix, partner_sums, partners, tiling, walks
 from reelwise.plans import movie_pairs, movie_pairs_sql, recommendations, recommendations_sql
 from reelwise.sources import workspace
+from reelwise.sources.dataset import load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
 from tests.support import assert_same_rows, ratings_frame, run_sql, tuples
 
@@ -139,3 +140,10 @@ def test_paired_ratings_are_whole_in_pieces(spark, awkward_dir, in_pieces):
 def test_everyone_gets_the_same_list_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, recommendations_sql.RECOMMEND_ALL_USERS)
     assert_same_rows(recommendations.recommend_all_users(spark, awkward_dir), expected)
+
+
+def test_a_walk_passes_through_long_and_short_histories_alike(spark, awkward_dir):
+    ratings, profiles = load_ratings(spark, awkward_dir), load_profiles(spark, awkward_dir)
+    with patch.object(walks, "_LONG_HISTORY", 5):
+        mixed = walks.walk_with_restart(ratings, profiles, steps=2, team_size=2)
+    assert_same_rows(mixed, walks.walk_with_restart(ratings, profiles, steps=2))
