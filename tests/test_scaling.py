@@ -147,3 +147,8 @@ def test_a_walk_passes_through_long_and_short_histories_alike(spark, awkward_dir
     with patch.object(walks, "_LONG_HISTORY", 5):
         mixed = walks.walk_with_restart(ratings, profiles, steps=2, team_size=2)
     assert_same_rows(mixed, walks.walk_with_restart(ratings, profiles, steps=2))
+
+
+def test_exposure_is_the_same_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, recommendations_sql.RECOMMENDATION_EXPOSURE)
+    assert_same_rows(recommendations.recommendation_exposure(spark, awkward_dir), expected)
