@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from reelwise.models import embeddings
 from reelwise.operators import audiences, co_ratings, matrix, partner_sums, partners, tiling, walks
-from reelwise.plans import movie_pairs, movie_pairs_sql, recommendations, recommendations_sql
+from reelwise.plans import (
+    movie_pairs,
+    movie_pairs_sql,
+    recommendations,
+    recommendations_sql,
+    refresh,
+    refresh_sql,
+)
 from reelwise.sources import workspace
 from reelwise.sources.dataset import load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
@@ -152,3 +159,8 @@ def test_a_walk_passes_through_long_and_short_histories_alike(spark, awkward_dir
 def test_exposure_is_the_same_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, recommendations_sql.RECOMMENDATION_EXPOSURE)
     assert_same_rows(recommendations.recommendation_exposure(spark, awkward_dir), expected)
+
+
+def test_the_model_is_refreshed_alike_in_pieces(spark, awkward_dir, in_pieces):
+    expected = run_sql(awkward_dir, refresh_sql.REFRESH_ITEM_COSINE)
+    assert_same_rows(refresh.refresh_item_cosine(spark, awkward_dir), expected)
