@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import embeddings
+from reelwise.models.factorization import blocked_matrix
 from reelwise.operators import audiences, co_ratings, matrix, partner_sums, partners, tiling, walks
 from reelwise.plans import (
     movie_pairs,
@@ -164,3 +165,10 @@ def test_exposure_is_the_same_in_pieces(spark, awkward_dir, in_pieces):
 def test_the_model_is_refreshed_alike_in_pieces(spark, awkward_dir, in_pieces):
     expected = run_sql(awkward_dir, refresh_sql.REFRESH_ITEM_COSINE)
     assert_same_rows(refresh.refresh_item_cosine(spark, awkward_dir), expected)
+
+
+def test_a_sweep_shuffles_vectors_and_no_equations(spark):
+    ratings, rank = scattered_ratings(spark, users=2_000, each=2, movies=200), 24
+    with blocked_matrix(ratings, *matrix.CELL, "rating") as blocked, traffic(spark) as shuffled:
+        blocked.factorize(rank, sweeps=1, penalty=0.1)
+    assert 0 < shuffled["bytes"] < 2_000 * rank * rank * 8 / 4
