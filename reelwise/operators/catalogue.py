@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.text import genre_tokens, trimmed
 from reelwise.operators.joins import lookup
+from reelwise.operators.per_user import Spread
 
 
 def genre_rows(movies: DataFrame) -> DataFrame:
@@ -33,9 +34,15 @@ def mentions_with_overall(movies: DataFrame) -> DataFrame:
     return rows.groupBy("movie_id", "genre").agg(mentions.alias("mentions"))
 
 
-def ratings_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each rating once per ``genre`` of its movie, with ``mentions``. Unknown movies drop out."""
-    return lookup(ratings, genre_mentions(movies), "movie_id")
+def ratings_by_genre(
+    ratings: DataFrame, movies: DataFrame, spread: Spread | None = None
+) -> DataFrame:
+    """Each rating once per ``genre`` of its movie, with ``mentions``. Unknown movies drop out.
+
+    With a ``spread``, the rows are placed for its sums per user.
+    """
+    genres = genre_mentions(movies)
+    return spread.expanded(ratings, genres) if spread else lookup(ratings, genres, "movie_id")
 
 
 def greatest_titles(movies: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from reelwise.functions.epoch import utc_year
 from reelwise.functions.numeric import best_first, rounded_mean
 from reelwise.operators import catalogue
 from reelwise.operators.joins import lookup, partition_count
+from reelwise.operators.per_user import Spread
 from reelwise.operators.ranking import ranked_list, top_k
 from reelwise.sources.workspace import materialize
 
@@ -23,16 +24,19 @@ BOARD_METRICS = {
 
 def genre_tallies() -> list[Column]:
     """Aggregates over ratings with ``mentions``: their ``genre_count`` and ``genre_sum``."""
-    return [
-        F.sum("mentions").alias("genre_count"),
-        F.sum(F.col("mentions") * F.col("rating")).alias("genre_sum"),
-    ]
+    return [F.sum(amount).alias(name) for name, amount in _amounts(F.col("mentions")).items()]
+
+
+def user_tallies(ratings: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+    """The `genre_tallies` per genre, ``by`` columns and user, partitioned by user."""
+    spread = Spread.of(ratings)
+    by_genre = catalogue.ratings_by_genre(ratings, movies, spread)
+    return spread.sums(by_genre, ["genre", *by], _amounts(F.col("mentions")))
 
 
 def genre_activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's ``genre_count``, ``genre_sum`` and rounded ``genre_avg`` per genre."""
-    by_genre = catalogue.ratings_by_genre(ratings, movies)
-    tallies = by_genre.groupBy("genre", "user_id").agg(*genre_tallies())
+    tallies = user_tallies(ratings, movies)
     return tallies.withColumn("genre_avg", rounded_mean("genre_sum", "genre_count"))
 
 
@@ -50,8 +54,9 @@ def activity_tallies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Giving every movie that extra genre yields both kinds of figure from one pass over the ratings.
     """
     genres = catalogue.mentions_with_overall(movies)
-    by_genre = lookup(ratings, genres, "movie_id", "left").fillna({"mentions": 1})
-    return by_genre.groupBy("genre", "user_id").agg(*genre_tallies())
+    spread = Spread.of(ratings)
+    by_genre = spread.expanded(ratings, genres, "left")
+    return spread.sums(by_genre, ["genre"], _amounts(F.coalesce("mentions", F.lit(1))))
 
 
 def overall(figure: str) -> Column:
@@ -118,11 +123,7 @@ def yearly_leaders(ratings: DataFrame, movies: DataFrame, k: int = BOARD_LENGTH)
     """
     board = ["genre", "rating_year"]
     dated = ratings.withColumn("rating_year", utc_year(F.col("ts"))).dropna(subset="rating_year")
-    counts = materialize(
-        catalogue.ratings_by_genre(dated, movies)
-        .groupBy(*board, "user_id")
-        .agg(F.sum("mentions").alias("genre_count"))
-    )
+    counts = materialize(user_tallies(dated, movies, "rating_year").drop("genre_sum"))
     leaders = materialize(top_k(counts, board, [F.desc("genre_count"), "user_id"], k))
 
     year_before = counts.select(
@@ -162,6 +163,10 @@ def best_movies(
     )
 
 
+def _amounts(mentions: Column) -> dict[str, Column]:
+    return {"genre_count": mentions, "genre_sum": mentions * F.col("rating")}
+
+
 def _contenders(activity: DataFrame, k: int) -> DataFrame:
     """Drop the users whom ``k`` others beat on count alone, since no metric can save them.
 

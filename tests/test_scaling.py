@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 
 from reelwise.models import embeddings
 from reelwise.models.factorization import blocked_matrix
-from reelwise.operators import audiences, co_ratings, matrix, partner_sums, partners, tiling, walks
+from reelwise.operators import (
+    audiences,
+    co_ratings,
+    matrix,
+    partner_sums,
+    partners,
+    per_user,
+    tiling,
+    walks,
+)
 from reelwise.plans import (
+    genres,
+    genres_sql,
     movie_pairs,
     movie_pairs_sql,
     recommendations,
@@ -26,7 +37,7 @@ from reelwise.plans import (
 from reelwise.sources import workspace
 from reelwise.sources.dataset import load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
-from tests.support import assert_same_rows, ratings_frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, ratings_frame, run_sql, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -172,3 +183,33 @@ def test_a_sweep_shuffles_vectors_and_no_equations(spark):
     with blocked_matrix(ratings, *matrix.CELL, "rating") as blocked, traffic(spark) as shuffled:
         blocked.factorize(rank, sweeps=1, penalty=0.1)
     assert 0 < shuffled["bytes"] < 2_000 * rank * rank * 8 / 4
+
+
+@pytest.fixture
+def spread_out():
+    """Treat any ratings as many, and their users with ids of one parity as hot."""
+
+    def measured(ratings):
+        users = ratings.select("user_id").where("user_id % 2 = 1").distinct().collect()
+        return per_user.Spread(5, [row.user_id for row in users])
+
+    with patch.object(per_user.Spread, "of", side_effect=measured) as measuring:
+        yield
+    assert measuring.called
+
+
+def test_tasks_follow_the_ratings_and_share_a_hot_user(spark):
+    ratings = spark.range(0, 600_000, numPartitions=50).selectExpr(
+        "if(id % 2 = 0, 0, id) AS user_id", "0L AS movie_id"
+    )
+    with patch.object(per_user, "ROWS_PER_TASK", 30_000):
+        spread = per_user.Spread.of(ratings)
+    assert 15 < spread.tasks < 25 and spread.hot_users == [0]
+    rows = spread.expanded(ratings, frame(spark, [(0, "Heist")], "movie_id long, genre string"))
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 100_000
+
+
+def test_all_boards_are_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, genres_sql.NESTED_LEADERBOARDS)
+    assert_same_rows(genres.nested_leaderboards(spark, awkward_dir), expected)
