@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import audiences, matrix
 from reelwise.operators.co_ratings import PAIR
-from reelwise.operators.joins import kept_in_place, lookup
+from reelwise.operators.joins import kept_in_place, lookup, with_keys
 from reelwise.sources.workspace import checkpointed, materialize
 
 _STEPS_PER_CHECKPOINT = 5
@@ -19,7 +19,8 @@ def core(cells: DataFrame, min_ratings: int = 5) -> DataFrame:
     """The largest part of the cells in which every user and movie has at least ``min_ratings``.
 
     Weak users and movies are peeled off until none is left. Only their degrees are rewritten in
-    each pass; the cells, which should be materialized, are scanned and never copied.
+    each pass; the cells, which should be materialized, are scanned, and those of other users and
+    movies are filtered out ahead of the shuffle.
     """
     node = ["is_user", "id"]
     ends = cells.selectExpr(
@@ -29,7 +30,7 @@ def core(cells: DataFrame, min_ratings: int = 5) -> DataFrame:
     is_weak = F.col("degree") < min_ratings
     while not degrees.where(is_weak).isEmpty():
         losses = (
-            lookup(ends, degrees.where(is_weak), node, "left_semi")
+            with_keys(ends, degrees.where(is_weak).select(*node))
             .groupBy((~F.col("is_user")).alias("is_user"), F.col("other").alias("id"))
             .agg(F.count("*").alias("lost"))
         )

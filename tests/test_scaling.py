@@ -17,6 +17,7 @@ from reelwise.models.factorization import blocked_matrix
 from reelwise.operators import (
     audiences,
     co_ratings,
+    graph,
     matrix,
     partner_sums,
     partners,
@@ -37,7 +38,7 @@ from reelwise.plans import (
 from reelwise.sources import workspace
 from reelwise.sources.dataset import load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
-from tests.support import assert_same_rows, frame, ratings_frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, ratings_frame, run_sql, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -213,3 +214,12 @@ def test_tasks_follow_the_ratings_and_share_a_hot_user(spark):
 def test_all_boards_are_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, genres_sql.NESTED_LEADERBOARDS)
     assert_same_rows(genres.nested_leaderboards(spark, awkward_dir), expected)
+
+
+def test_peeling_a_long_tail_does_not_shuffle_the_core_in_every_pass(spark):
+    dense = [(user, movie) for user in range(100) for movie in range(100)]
+    tail = [(100 + link, 99 + link + end) for link in range(4) for end in (0, 1)]
+    cells = materialize(frame(spark, dense + tail, "user_id long, movie_id long"))
+    with settings(spark, NO_BROADCAST), traffic(spark) as shuffled:
+        assert tuples(graph.core(cells, min_ratings=2)) == dense
+    assert 0 < shuffled["rows"] < 4 * len(dense)
