@@ -223,3 +223,9 @@ def test_peeling_a_long_tail_does_not_shuffle_the_core_in_every_pass(spark):
     with settings(spark, NO_BROADCAST), traffic(spark) as shuffled:
         assert tuples(graph.core(cells, min_ratings=2)) == dense
     assert 0 < shuffled["rows"] < 4 * len(dense)
+
+
+def test_percentiles_are_the_same_when_spread(spark, awkward_dir, spread_out):
+    spread = genres.approx_activity_quantiles(spark, awkward_dir)
+    with patch.object(per_user.Spread, "of", return_value=per_user.Spread()):
+        assert_same_rows(spread, genres.approx_activity_quantiles(spark, awkward_dir))
