@@ -229,3 +229,8 @@ def test_percentiles_are_the_same_when_spread(spark, awkward_dir, spread_out):
     spread = genres.approx_activity_quantiles(spark, awkward_dir)
     with patch.object(per_user.Spread, "of", return_value=per_user.Spread()):
         assert_same_rows(spread, genres.approx_activity_quantiles(spark, awkward_dir))
+
+
+def test_user_statistics_are_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, genres_sql.GENRE_USER_STATS)
+    assert_same_rows(genres.genre_user_stats(spark, awkward_dir), expected)
