@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import best_first, on_star_scale
-from reelwise.operators import catalogue, matrix
+from reelwise.operators import catalogue
 from reelwise.operators.audiences import LIKED_FROM
 from reelwise.operators.joins import lookup
 from reelwise.operators.matrix import CELL
+from reelwise.operators.per_user import Spread
 from reelwise.operators.ranking import top_k
 from reelwise.sources.workspace import materialize
 
@@ -52,7 +53,8 @@ def suggest_genres(ratings: DataFrame, movies: DataFrame, held_out: Column) -> D
     Each rater votes with the genre mix of the training movies they rated, and the genre that most
     exceeds its usual share wins. A movie without votes gets the commonest training genre.
     """
-    cells = materialize(matrix.rated_cells(ratings))
+    spread = Spread.of(ratings)
+    cells = materialize(spread.rated_cells(ratings))
     labels = catalogue.movie_genres(movies).where(~F.col("genre").isin(NOT_A_GENRE))
     rated = materialize(cells.select("movie_id").distinct().join(labels, "movie_id", "left"))
     is_labelled = F.col("genre").isNotNull()
@@ -60,10 +62,10 @@ def suggest_genres(ratings: DataFrame, movies: DataFrame, held_out: Column) -> D
     targets = rated.where(~is_labelled | held_out).select("movie_id", is_labelled.alias("held_out"))
     targets = targets.distinct()
 
-    mixes = materialize(_genre_mixes(cells, training))
-    audiences = lookup(cells, targets, "movie_id", "left_semi")
+    mixes = materialize(_genre_mixes(cells, training, spread))
+    audiences = spread.with_movies(cells, targets, "left_semi")
     votes = (
-        lookup(audiences, mixes, "user_id")
+        spread.with_users(audiences, mixes)
         .groupBy("movie_id", "genre")
         .agg(F.sum("share").alias("votes"))
     )
@@ -110,13 +112,12 @@ def _with_lean(
     )
 
 
-def _genre_mixes(cells: DataFrame, labels: DataFrame) -> DataFrame:
+def _genre_mixes(cells: DataFrame, labels: DataFrame, spread: Spread) -> DataFrame:
     """Each user's ``weight`` of movies per genre, and its damped ``share`` of their history.
 
     The windows here and in the vote hold one row per genre.
     """
     parts = labels.withColumn("part", 1 / F.count("*").over(Window.partitionBy("movie_id")))
-    rated = lookup(cells, parts, "movie_id")
-    weights = rated.groupBy("user_id", "genre").agg(F.sum("part").alias("weight"))
+    weights = spread.sums(spread.expanded(cells, parts), ["genre"], {"weight": F.col("part")})
     history = F.sum("weight").over(Window.partitionBy("user_id"))
     return weights.withColumn("share", F.col("weight") / (history + _PRIOR_WEIGHT))

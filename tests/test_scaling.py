@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import embeddings
+from reelwise.models import classifiers, embeddings
 from reelwise.models.factorization import blocked_matrix
 from reelwise.operators import (
     audiences,
@@ -36,7 +36,7 @@ from reelwise.plans import (
     refresh_sql,
 )
 from reelwise.sources import workspace
-from reelwise.sources.dataset import load_profiles, load_ratings
+from reelwise.sources.dataset import load_movies, load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
 from tests.support import assert_same_rows, frame, ratings_frame, run_sql, settings, tuples
 
@@ -234,3 +234,11 @@ def test_percentiles_are_the_same_when_spread(spark, awkward_dir, spread_out):
 def test_user_statistics_are_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, genres_sql.GENRE_USER_STATS)
     assert_same_rows(genres.genre_user_stats(spark, awkward_dir), expected)
+
+
+def test_genres_are_suggested_alike_when_spread(spark, awkward_dir, spread_out):
+    tables = load_ratings(spark, awkward_dir), load_movies(spark, awkward_dir)
+    held_out = F.col("movie_id") % 5 == 0
+    spread = classifiers.suggest_genres(*tables, held_out)
+    with patch.object(per_user.Spread, "of", return_value=per_user.Spread()):
+        assert_same_rows(spread, classifiers.suggest_genres(*tables, held_out))
