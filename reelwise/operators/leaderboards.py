@@ -124,7 +124,8 @@ def yearly_leaders(ratings: DataFrame, movies: DataFrame, k: int = BOARD_LENGTH)
     board = ["genre", "rating_year"]
     dated = ratings.withColumn("rating_year", utc_year(F.col("ts"))).dropna(subset="rating_year")
     counts = materialize(user_tallies(dated, movies, "rating_year").drop("genre_sum"))
-    leaders = materialize(top_k(counts, board, [F.desc("genre_count"), "user_id"], k))
+    high = lookup(counts, _entry_counts(counts, board, k), board).where("genre_count >= entry")
+    leaders = materialize(top_k(high.drop("entry"), board, [F.desc("genre_count"), "user_id"], k))
 
     year_before = counts.select(
         "genre",
@@ -167,6 +168,13 @@ def _amounts(mentions: Column) -> dict[str, Column]:
     return {"genre_count": mentions, "genre_sum": mentions * F.col("rating")}
 
 
+def _entry_counts(counts: DataFrame, board: list[str], k: int) -> DataFrame:
+    """Each board's ``k``-th highest distinct count, as ``entry``. Nobody below it can be listed."""
+    levels = counts.select(*board, "genre_count").distinct()
+    highest = top_k(levels, board, [F.desc("genre_count")], k)
+    return materialize(highest.groupBy(*board).agg(F.min("genre_count").alias("entry")))
+
+
 def _contenders(activity: DataFrame, k: int) -> DataFrame:
     """Drop the users whom ``k`` others beat on count alone, since no metric can save them.
 

@@ -242,3 +242,8 @@ def test_genres_are_suggested_alike_when_spread(spark, awkward_dir, spread_out):
     spread = classifiers.suggest_genres(*tables, held_out)
     with patch.object(per_user.Spread, "of", return_value=per_user.Spread()):
         assert_same_rows(spread, classifiers.suggest_genres(*tables, held_out))
+
+
+def test_yearly_leaders_are_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, genres_sql.YEARLY_GENRE_LEADERS)
+    assert_same_rows(genres.yearly_genre_leaders(spark, awkward_dir), expected)
