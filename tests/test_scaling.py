@@ -26,6 +26,8 @@ from reelwise.operators import (
     walks,
 )
 from reelwise.plans import (
+    csv_reports,
+    csv_reports_sql,
     genres,
     genres_sql,
     movie_pairs,
@@ -247,3 +249,8 @@ def test_genres_are_suggested_alike_when_spread(spark, awkward_dir, spread_out):
 def test_yearly_leaders_are_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, genres_sql.YEARLY_GENRE_LEADERS)
     assert_same_rows(genres.yearly_genre_leaders(spark, awkward_dir), expected)
+
+
+def test_the_report_of_totals_is_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, csv_reports_sql.TOP_USERS_WITH_TOTAL)
+    assert_same_rows(csv_reports.top_users_with_total(spark, awkward_dir), expected)
