@@ -254,3 +254,8 @@ def test_yearly_leaders_are_the_same_when_spread(spark, awkward_dir, spread_out)
 def test_the_report_of_totals_is_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, csv_reports_sql.TOP_USERS_WITH_TOTAL)
     assert_same_rows(csv_reports.top_users_with_total(spark, awkward_dir), expected)
+
+
+def test_each_genre_has_the_same_leader_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, genres_sql.TOP_USER_PER_GENRE)
+    assert_same_rows(genres.top_user_per_genre(spark, awkward_dir), expected)
