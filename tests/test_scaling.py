@@ -259,3 +259,8 @@ def test_the_report_of_totals_is_the_same_when_spread(spark, awkward_dir, spread
 def test_each_genre_has_the_same_leader_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, genres_sql.TOP_USER_PER_GENRE)
     assert_same_rows(genres.top_user_per_genre(spark, awkward_dir), expected)
+
+
+def test_the_board_of_counts_is_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, genres_sql.TOP_USERS_BY_GENRE)
+    assert_same_rows(genres.top_users_by_genre(spark, awkward_dir), expected)
