@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.epoch import DAY, period_number, utc_year
 from reelwise.functions.numeric import weighted_mean
 from reelwise.functions.text import null_if_empty
-from reelwise.operators import catalogue, leaderboards, matrix
+from reelwise.operators import leaderboards, matrix
 from reelwise.operators.joins import lookup
 from reelwise.operators.matrix import CELL
 from reelwise.operators.ranking import with_running_total
@@ -61,16 +61,16 @@ def genre_periods(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     dated = ratings.withColumn("year", utc_year(F.col("ts"))).dropna(subset="year")
     period = F.coalesce(F.col("year").cast("string"), F.lit("all")).alias("period")
 
-    by_user = (
-        catalogue.ratings_by_genre(dated, movies)
-        .groupBy("genre", "user_id", "year")
-        .agg(*leaderboards.genre_tallies())
+    first_year = F.min("year").over(Window.partitionBy("user_id", "genre"))
+    by_user = leaderboards.user_tallies(dated, movies, "year").withColumn(
+        "is_new", F.col("year") == first_year
     )
+    users = F.when(F.grouping("year") == 1, F.count_if("is_new")).otherwise(F.count("*"))
     by_period = (
         by_user.groupingSets([["genre", "year"], ["genre"]], "genre", "year")
         .agg(
             F.sum("genre_count").alias("rating_count"),
-            F.count_distinct("user_id").alias("user_count"),
+            users.alias("user_count"),
             (F.sum("genre_sum") / F.sum("genre_count")).alias("mean_rating"),
         )
         .select("genre", period, "rating_count", "user_count", "mean_rating")

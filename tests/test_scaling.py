@@ -264,3 +264,8 @@ def test_each_genre_has_the_same_leader_when_spread(spark, awkward_dir, spread_o
 def test_the_board_of_counts_is_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, genres_sql.TOP_USERS_BY_GENRE)
     assert_same_rows(genres.top_users_by_genre(spark, awkward_dir), expected)
+
+
+def test_yearly_audiences_are_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, genres_sql.GENRE_YEAR_TOTALS)
+    assert_same_rows(genres.genre_year_totals(spark, awkward_dir), expected)
