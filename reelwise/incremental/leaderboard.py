@@ -1,11 +1,15 @@
 """The genre leaderboard with user totals, maintained from stored counts."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import leaderboards
+from reelwise.operators.joins import ROWS_PER_TASK
 from reelwise.operators.ranking import top_k
 from reelwise.sources.tables import Table
+from reelwise.sources.workspace import materialize, scratch_scope
 
 _ENTRY = ["genre", "user_id"]
 _COUNTS = "genre string, user_id long, genre_count long"
@@ -29,9 +33,15 @@ class StoredLeaderboard:
 
     def apply(self, ratings: DataFrame, movies: DataFrame, batch: str) -> None:
         """Count a batch of ratings and bring the board up to date."""
-        self._counts.add(leaderboards.activity_tallies(ratings, movies).drop("genre_sum"), batch)
+        if batch not in self._counts.batches():
+            with scratch_scope(self._counts.spark):
+                tallies = leaderboards.activity_tallies(ratings, movies)
+                counts = materialize(tallies.drop("genre_sum"))
+                tasks = ceil(counts.count() / ROWS_PER_TASK) or 1
+                self._counts.add([counts.repartitionByRange(tasks, "user_id")], batch)
         for pending in self._counts.batches_after(self.batches()):
-            self._board.replace(self._board_after(pending), pending)
+            with scratch_scope(self._board.spark):
+                self._board.replace(self._board_after(pending), pending)
         self._counts.compact()
 
     def batches(self) -> list[str]:
@@ -47,8 +57,9 @@ class StoredLeaderboard:
         previous = self._board.read().select(*_ENTRY, F.col("rank").alias("previous_rank"))
         contenders = added.select("user_id").union(previous.select("user_id")).distinct()
         earlier = self._counts.read(matching=contenders, before=batch)
+        rows = added.unionByName(materialize(earlier).withColumn("added_count", F.lit(0)))
         standings = (
-            added.unionByName(earlier.withColumn("added_count", F.lit(0)))
+            rows.repartition(ceil(rows.count() / ROWS_PER_TASK) or 1, "user_id")
             .groupBy(*_ENTRY)
             .agg(*(F.sum(name).alias(name) for name in ("genre_count", "added_count")))
             .withColumn("total_count", leaderboards.overall("genre_count"))

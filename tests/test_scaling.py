@@ -269,3 +269,8 @@ def test_the_board_of_counts_is_the_same_when_spread(spark, awkward_dir, spread_
 def test_yearly_audiences_are_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, genres_sql.GENRE_YEAR_TOTALS)
     assert_same_rows(genres.genre_year_totals(spark, awkward_dir), expected)
+
+
+def test_the_board_is_refreshed_alike_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, refresh_sql.REFRESH_GENRE_LEADERS)
+    assert_same_rows(refresh.refresh_genre_leaders(spark, awkward_dir), expected)
