@@ -4,14 +4,28 @@ Labels travel from movies to users and back (Liu and Murata's LPAb+, 2010). The
 thus used in full but never built: a pass is linear in the ratings, not in the co-rated pairs.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import catalogue, matrix
-from reelwise.operators.joins import lookup
+from reelwise.operators.joins import ROWS_PER_TASK, lookup, partition_count
 from reelwise.operators.ranking import top_k
+from reelwise.operators.tiling import packed_strips
 from reelwise.sources.workspace import materialize
 
+# The votes for a receiver with more than this many are added up before they reach its task.
+_HOT_DEGREE = 200_000
+
+
+class _Ballots(NamedTuple):
+    """Each sender's ``lists`` of receivers, the links to ``hot`` ones, and receivers' degrees."""
+
+    lists: DataFrame
+    hot: DataFrame | None
+    degrees: DataFrame
+
 
 def movie_communities(ratings: DataFrame, passes: tuple[int, ...] = (3, 2)) -> DataFrame:
     """Every rated movie's ``community_id``, the lowest movie id in it, and ``community_size``.
@@ -24,10 +38,10 @@ def movie_communities(ratings: DataFrame, passes: tuple[int, ...] = (3, 2)) -> D
     links = lookup(cells, linking, "user_id")
     links = materialize(lookup(links, matrix.audience_sizes(links), "movie_id"))
     total = links.count()
-    to_users = links.select(*matrix.CELL, F.col("movie_count").alias("degree"))
-    to_movies = links.select(*matrix.CELL, F.col("audience").alias("degree"))
+    to_users = _ballots(links, "movie_id", "user_id", "movie_count")
+    to_movies = _ballots(links, "user_id", "movie_id", "audience")
 
-    movies = to_movies.select("movie_id", "degree", F.col("movie_id").alias("label")).distinct()
+    movies = links.selectExpr("movie_id", "audience AS degree", "movie_id AS label").distinct()
     for count in passes:
         for _ in range(count):
             users = _best_labels(to_users, movies, "user_id", total)
@@ -69,17 +83,33 @@ def _volumes(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("label").agg(F.sum("degree").cast("double").alias("volume"))
 
 
-def _best_labels(links: DataFrame, senders: DataFrame, receiver: str, total: int) -> DataFrame:
-    """Give each receiver the label to which it has the most links beyond what chance would give."""
+def _ballots(links: DataFrame, sender: str, receiver: str, degree: str) -> _Ballots:
+    """Who votes for whom. A receiver's ``degree`` is its number of votes."""
+    is_hot = F.col(degree) > _HOT_DEGREE
+    lists = packed_strips(links.where(~is_hot).select(sender, receiver), [sender], receiver)
+    hot = materialize(links.where(is_hot).select(sender, receiver))
+    degrees = materialize(links.select(receiver, F.col(degree).alias("degree")).distinct())
+    return _Ballots(lists.select(sender, receiver), None if hot.isEmpty() else hot, degrees)
+
+
+def _best_labels(ballots: _Ballots, senders: DataFrame, receiver: str, total: int) -> DataFrame:
+    """Give each receiver the label to which it has the most links beyond what chance would give.
+
+    Labels meet their senders' lists, so a vote is shuffled only once, to its receiver.
+    """
     sender = "movie_id" if receiver == "user_id" else "user_id"
-    votes = (
-        lookup(links, senders.drop("degree"), sender)
-        .groupBy(receiver, "degree", "label")
-        .count()
+    labels = lookup(senders.drop("degree"), _volumes(senders), "label")
+    votes = lookup(ballots.lists, labels, sender).select(
+        F.explode(receiver).alias(receiver), "label", "volume", F.lit(1).alias("count")
     )
+    if ballots.hot is not None:
+        hot = lookup(ballots.hot, labels, sender).groupBy(receiver, "label", "volume").count()
+        votes = votes.unionByName(hot)
+    tasks = partition_count(votes, total, ROWS_PER_TASK)
+    votes, degrees = (side.repartition(tasks, receiver) for side in (votes, ballots.degrees))
+    counts = votes.groupBy(receiver, "label", "volume").agg(F.sum("count").alias("count"))
     surplus = F.col("count") - F.col("degree") * F.col("volume") / total
-    options = lookup(votes, _volumes(senders), "label")
-    best = top_k(options, [receiver], [surplus.desc(), "label"], 1)
+    best = top_k(counts.join(degrees, receiver), [receiver], [surplus.desc(), "label"], 1)
     return materialize(best.select(receiver, "degree", "label"))
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import classifiers, embeddings
+from reelwise.models import classifiers, communities, embeddings
 from reelwise.models.factorization import blocked_matrix
 from reelwise.operators import (
     audiences,
@@ -274,3 +274,10 @@ def test_yearly_audiences_are_the_same_when_spread(spark, awkward_dir, spread_ou
 def test_the_board_is_refreshed_alike_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, refresh_sql.REFRESH_GENRE_LEADERS)
     assert_same_rows(refresh.refresh_genre_leaders(spark, awkward_dir), expected)
+
+
+def test_votes_for_popular_movies_count_like_any_others(spark):
+    ratings = scattered_ratings(spark, users=40, each=3, movies=30)
+    with patch.object(communities, "_HOT_DEGREE", 4):
+        mixed = communities.movie_communities(ratings, passes=(1,))
+    assert_same_rows(mixed, communities.movie_communities(ratings, passes=(1,)))
