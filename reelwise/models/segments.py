@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators import catalogue, matrix
+from reelwise.operators import catalogue
 from reelwise.operators.joins import lookup
+from reelwise.operators.per_user import Spread
 from reelwise.operators.ranking import with_position
 from reelwise.sources.workspace import materialize
 
@@ -43,8 +44,9 @@ def taste_segments(
 def _mixes(ratings: DataFrame, genres: DataFrame, dimensions: int, min_movies: int) -> DataFrame:
     """Each user's ``mix``: movies per genre axis, scaled to sum to 1. Axis 0 counts the movies."""
     axes = genres.select("movie_id", F.explode(F.array(F.lit(0), "axis")).alias("axis")).distinct()
-    rated = lookup(matrix.rated_cells(ratings), axes, "movie_id")
-    counts = rated.groupBy("user_id", "axis").count()
+    spread = Spread.of(ratings)
+    rated = spread.expanded(spread.rated_cells(ratings), axes)
+    counts = spread.sums(rated, ["axis"], {"count": F.lit(1)})
     users = counts.groupBy("user_id").agg(
         F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         F.sum(F.when(F.col("axis") == 0, F.col("count"))).alias("movie_count"),

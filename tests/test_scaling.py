@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import classifiers, communities, embeddings
+from reelwise.models import classifiers, communities, embeddings, segments
 from reelwise.models.factorization import blocked_matrix
 from reelwise.operators import (
     audiences,
@@ -281,3 +281,10 @@ def test_votes_for_popular_movies_count_like_any_others(spark):
     with patch.object(communities, "_HOT_DEGREE", 4):
         mixed = communities.movie_communities(ratings, passes=(1,))
     assert_same_rows(mixed, communities.movie_communities(ratings, passes=(1,)))
+
+
+def test_genre_mixes_are_whole_when_spread(spark, spread_out):
+    ratings = ratings_frame(spark, [(user, movie, 3.0) for user in (1, 2) for movie in (7, 7, 8)])
+    axes = frame(spark, [(7, 1), (7, 2), (8, 1), (8, 3)], "movie_id long, axis long")
+    mixes = tuples(segments._mixes(ratings, axes, dimensions=3, min_movies=2))
+    assert mixes == [(user, 2, [0.5, 0.25, 0.25]) for user in (1, 2)]
