@@ -1,5 +1,7 @@
 """Classifiers: whether a user will like a movie, and which genre a movie belongs to."""
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -84,32 +86,60 @@ def suggest_genres(ratings: DataFrame, movies: DataFrame, held_out: Column) -> D
 
 def _records(rows: DataFrame, movies: DataFrame, mean: float) -> DataFrame:
     """How far the other ratings of each row's movie, user and user's genres lean from the mean."""
-    surprise = F.col("surprise")
-    rows = _with_lean(rows, ["movie_id"], F.col("rating") - mean, F.lit(0.0), "movie")
-    rows = materialize(rows.withColumn("surprise", F.col("rating") - mean - F.col("movie_lean")))
-    rows = materialize(_with_lean(rows, ["user_id"], surprise, F.lit(0.0), "user"))
+    spread, excess = Spread.of(rows), F.col("rating") - mean
+    genres = catalogue.movie_genres(movies).groupBy("movie_id")
+    totals = rows.groupBy("movie_id").agg(*_totals(excess))
+    facts = totals.join(genres.agg(F.collect_list("genre").alias("genres")), "movie_id", "left")
+
+    def with_movie_lean(described: DataFrame) -> DataFrame:
+        leaning = _with_lean(described, excess, F.lit(0.0), "movie")
+        return leaning.withColumn("surprise", excess - F.col("movie_lean"))
+
+    ordinary = spread.dealt(spread.with_movies(rows.where(~spread.is_hot()), facts, "left"))
+    records = _with_user_leans(with_movie_lean(ordinary), _with_totals_in_place)
+    if spread.hot_users:
+        hot = materialize(spread.with_movies(rows.where(spread.is_hot()), facts, "left"))
+        records = records.unionByName(_with_user_leans(with_movie_lean(hot), _with_joined_totals))
+    return materialize(records)
+
+
+def _with_user_leans(rows: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
+    """Add the lean of each row's user, and the mean lean of that user in the row's ``genres``."""
+    surprise, user_lean = F.col("surprise"), F.col("user_lean")
+    rows = _with_lean(with_totals(rows, surprise, "user_id"), surprise, F.lit(0.0), "user")
+    rows = rows.selectExpr("*", "posexplode_outer(genres) AS (place, genre)").drop("genres")
+    rows = _with_lean(with_totals(rows, surprise, "user_id", "genre"), surprise, user_lean, "genre")
+    leans = F.when(F.col("genre").isNotNull(), F.col("genre_lean"))
+    lean = F.coalesce(F.avg(leans).over(Window.partitionBy(*CELL)), user_lean)
+    records = rows.withColumn("genre_lean", lean).where(F.zeroifnull("place") == 0)
+    return records.drop("place", "genre", "genre_support", "surprise")
+
 
-    by_genre = lookup(rows, catalogue.movie_genres(movies), "movie_id")
-    by_genre = _with_lean(by_genre, ["user_id", "genre"], surprise, F.col("user_lean"), "genre")
-    leans = by_genre.groupBy(*CELL).agg(F.avg("genre_lean").alias("genre_lean"))
-    records = rows.join(leans, CELL, "left")
-    return materialize(records.withColumn("genre_lean", F.coalesce("genre_lean", "user_lean")))
+def _totals(value: Column) -> list[Column]:
+    return [F.sum(value).alias("_sum"), F.count(value).alias("_count")]
 
 
-def _with_lean(
-    rows: DataFrame, group: list[str], value: Column, prior: Column, name: str
-) -> DataFrame:
-    """Add the damped mean of ``value`` over the group's other rows, and their number.
+def _with_totals_in_place(rows: DataFrame, value: Column, *group: str) -> DataFrame:
+    """For groups that lie in one task already."""
+    own = Window.partitionBy(*group)
+    return rows.withColumns({"_sum": F.sum(value).over(own), "_count": F.count(value).over(own)})
+
+
+def _with_joined_totals(rows: DataFrame, value: Column, *group: str) -> DataFrame:
+    """For groups that are too large for one task."""
+    return lookup(rows, rows.groupBy(*group).agg(*_totals(value)), group, "left")
+
+
+def _with_lean(rows: DataFrame, value: Column, prior: Column, name: str) -> DataFrame:
+    """Turn a group's totals into the damped mean of its other rows' ``value``, and their number.
 
     Leaving a row's own value out makes training rows look like the rows to be predicted.
     """
-    totals = rows.groupBy(*group).agg(F.sum(value).alias("_sum"), F.count(value).alias("_count"))
     others = F.zeroifnull("_sum") - F.zeroifnull(value)
     support = F.col("_count") - value.isNotNull().cast("long")
     lean = (others + _PRIOR_WEIGHT * prior) / (support + _PRIOR_WEIGHT)
-    return lookup(rows, totals, group, "left").select(
-        *rows.columns, lean.alias(f"{name}_lean"), support.alias(f"{name}_support")
-    )
+    leaning = rows.withColumns({f"{name}_lean": lean, f"{name}_support": support})
+    return leaning.drop("_sum", "_count")
 
 
 def _genre_mixes(cells: DataFrame, labels: DataFrame, spread: Spread) -> DataFrame:

@@ -40,7 +40,15 @@ from reelwise.plans import (
 from reelwise.sources import workspace
 from reelwise.sources.dataset import load_movies, load_profiles, load_ratings
 from reelwise.sources.workspace import materialize
-from tests.support import assert_same_rows, frame, ratings_frame, run_sql, settings, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    movies_frame,
+    ratings_frame,
+    run_sql,
+    settings,
+    tuples,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -288,3 +296,13 @@ def test_genre_mixes_are_whole_when_spread(spark, spread_out):
     axes = frame(spark, [(7, 1), (7, 2), (8, 1), (8, 3)], "movie_id long, axis long")
     mixes = tuples(segments._mixes(ratings, axes, dimensions=3, min_movies=2))
     assert mixes == [(user, 2, [0.5, 0.25, 0.25]) for user in (1, 2)]
+
+
+def test_hot_and_ordinary_users_lean_alike(spark, spread_out):
+    stars = {7: 5.0, 8: 3.0, 9: 1.0}
+    rows = ratings_frame(spark, [(user, *rated) for user in (1, 2) for rated in stars.items()])
+    movies = movies_frame(spark, [(7, "Seven", "Heist|Quest"), (8, "Eight", "Heist")])
+    records = classifiers._records(rows.drop("ts"), movies, mean=3.0)
+    leans = [(7, 0.5, -0.3, -0.2625), (8, 0.0, 0.0, 0.375), (9, -0.5, 0.3, 0.3)]
+    found = tuples(records, *matrix.CELL, "movie_lean", "user_lean", "genre_lean")
+    np.testing.assert_allclose(found, [(user, *row) for user in (1, 2) for row in leans])
