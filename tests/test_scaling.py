@@ -306,3 +306,8 @@ def test_hot_and_ordinary_users_lean_alike(spark, spread_out):
     leans = [(7, 0.5, -0.3, -0.2625), (8, 0.0, 0.0, 0.375), (9, -0.5, 0.3, 0.3)]
     found = tuples(records, *matrix.CELL, "movie_lean", "user_lean", "genre_lean")
     np.testing.assert_allclose(found, [(user, *row) for user in (1, 2) for row in leans])
+
+
+def test_the_report_of_means_is_the_same_when_spread(spark, awkward_dir, spread_out):
+    expected = run_sql(awkward_dir, csv_reports_sql.TOP_USERS_WITH_GENRE_MEAN)
+    assert_same_rows(csv_reports.top_users_with_genre_mean(spark, awkward_dir), expected)
