@@ -19,6 +19,7 @@ from reelwise.operators import (
     co_ratings,
     graph,
     matrix,
+    neighbours,
     partner_sums,
     partners,
     per_user,
@@ -311,3 +312,25 @@ def test_hot_and_ordinary_users_lean_alike(spark, spread_out):
 def test_the_report_of_means_is_the_same_when_spread(spark, awkward_dir, spread_out):
     expected = run_sql(awkward_dir, csv_reports_sql.TOP_USERS_WITH_GENRE_MEAN)
     assert_same_rows(csv_reports.top_users_with_genre_mean(spark, awkward_dir), expected)
+
+
+@pytest.fixture
+def in_user_waves():
+    """Ask for two waves, and require that lists are followed for each wave's users apart."""
+    follow, waves = neighbours.follow_lists, []
+
+    def noting(lists, cells, summary):
+        waves.append({row.user_id for row in cells.collect()})
+        return follow(lists, cells, summary)
+
+    with (
+        patch.object(neighbours, "follow_lists", noting),
+        patch.object(partners, "wave_count", lambda matches: 2),
+    ):
+        yield
+    assert len(waves) == 2 and all(waves) and waves[0].isdisjoint(waves[1])
+
+
+def test_exposure_adds_up_over_waves_of_users(spark, awkward_dir, in_user_waves):
+    expected = run_sql(awkward_dir, recommendations_sql.RECOMMENDATION_EXPOSURE)
+    assert_same_rows(recommendations.recommendation_exposure(spark, awkward_dir), expected)
