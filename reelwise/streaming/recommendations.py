@@ -1,6 +1,6 @@
 """Similarities and recommendations that follow the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.incremental.similarities import StoredSimilarities
@@ -8,7 +8,7 @@ from reelwise.operators import matrix, neighbours, recommender
 from reelwise.operators.ranking import ranked_list
 from reelwise.sources.dataset import is_seen
 from reelwise.sources.tables import Table
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import materialize, scratch_scope
 from reelwise.streaming.job import TableJob
 
 _ARCHIVE = "archive"
@@ -55,7 +55,8 @@ class LiveRecommendations(TableJob):
         """Store the archive's neighbour lists and who has seen what, unless the job has them."""
         if _ARCHIVE not in self._neighbours.batches():
             self._archive.replace(matrix.summed_cells(archive), _ARCHIVE)
-            self._neighbours.replace(neighbours.nearest_lists(self._archive.read()), _ARCHIVE)
+            with scratch_scope(self.spark):
+                self._neighbours.replace(neighbours.nearest_lists(self._archive.read()), _ARCHIVE)
 
     def read(self) -> DataFrame:
         return self._lists.read().select("user_id", F.inline("movies"))
@@ -70,8 +71,13 @@ class LiveRecommendations(TableJob):
         archived = self._archive.read(matching=users).withColumns(only_seen)
         tastes = materialize(self._tastes.read(matching=users).union(archived).drop("squares"))
         rated = tastes.select(F.col("movie_id").alias("movie_a")).distinct()
-        best = recommender.recommend_from_lists(self._neighbours.read(rated), tastes, self._n)
-        lists = best.groupBy("user_id").agg(ranked_list("movie_id", "score").alias("movies"))
+        nearest = materialize(self._neighbours.read(rated))
+
+        def listed(in_wave: Column) -> DataFrame:
+            best = recommender.recommend_from_lists(nearest, tastes.where(in_wave), self._n)
+            return best.groupBy("user_id").agg(ranked_list("movie_id", "score").alias("movies"))
+
+        lists = neighbours.in_user_waves(tastes, listed)
         # A user who has now seen everything on their list needs a row too, to clear the old one.
         self._lists.add(users.join(lists, "user_id", "left"), batch)
         self._tastes.compact()

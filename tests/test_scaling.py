@@ -37,6 +37,8 @@ from reelwise.plans import (
     recommendations_sql,
     refresh,
     refresh_sql,
+    streams,
+    streams_sql,
 )
 from reelwise.sources import workspace
 from reelwise.sources.dataset import load_movies, load_profiles, load_ratings
@@ -334,3 +336,8 @@ def in_user_waves():
 def test_exposure_adds_up_over_waves_of_users(spark, awkward_dir, in_user_waves):
     expected = run_sql(awkward_dir, recommendations_sql.RECOMMENDATION_EXPOSURE)
     assert_same_rows(recommendations.recommendation_exposure(spark, awkward_dir), expected)
+
+
+def test_live_lists_are_whole_over_waves_of_users(spark, awkward_dir, in_user_waves):
+    expected = run_sql(awkward_dir, streams_sql.LIVE_RECOMMENDATIONS)
+    assert_same_rows(streams.stream_recommend(spark, awkward_dir), expected)
