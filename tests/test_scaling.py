@@ -341,3 +341,8 @@ def test_exposure_adds_up_over_waves_of_users(spark, awkward_dir, in_user_waves)
 def test_live_lists_are_whole_over_waves_of_users(spark, awkward_dir, in_user_waves):
     expected = run_sql(awkward_dir, streams_sql.LIVE_RECOMMENDATIONS)
     assert_same_rows(streams.stream_recommend(spark, awkward_dir), expected)
+
+
+def test_rankings_are_judged_alike_over_waves_of_users(spark, awkward_dir, in_user_waves):
+    expected = run_sql(awkward_dir, recommendations_sql.HOLDOUT_RANKING_QUALITY)
+    assert_same_rows(recommendations.holdout_ranking_quality(spark, awkward_dir), expected)
