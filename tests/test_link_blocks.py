@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from reelwise.models.factorization import blocked_matrix
 from reelwise.operators.matrix import CELL
-from tests.support import ratings_frame, tuples
+from reelwise.plans import learning
+from tests import awkward_site
+from tests.support import ratings_frame, tuples, write_dataset
 from tests.test_scaling import scattered_ratings, traffic
 
 
@@ -59,3 +61,13 @@ def test_a_sweep_over_popular_movies_moves_less_than_a_vector_per_user(spark):
                 blocked.factorize(rank, sweeps, penalty=0.1)
             sizes.append(shuffled["bytes"])
     assert 0 < sizes[1] - sizes[0] < users * rank * 8 / 2
+
+
+@pytest.mark.parametrize("job", [learning.factor_recommend])
+def test_a_whole_job_moves_under_two_vectors_per_user_and_sweep(spark, tmp_path, job):
+    users, rank, sweeps = 20_000, 8, 8
+    ratings = tuples(scattered_ratings(spark, users, each=3, movies=12))
+    data_dir = write_dataset(tmp_path, **{**awkward_site.tables(), "ratings": ratings})
+    with traffic(spark) as shuffled:
+        assert job(spark, data_dir).collect()
+    assert 0 < shuffled["bytes"] < 2 * users * sweeps * rank * 8
