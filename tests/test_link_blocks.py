@@ -63,7 +63,7 @@ def test_a_sweep_over_popular_movies_moves_less_than_a_vector_per_user(spark):
     assert 0 < sizes[1] - sizes[0] < users * rank * 8 / 2
 
 
-@pytest.mark.parametrize("job", [learning.factor_recommend])
+@pytest.mark.parametrize("job", [learning.factor_recommend, learning.factor_predictions])
 def test_a_whole_job_moves_under_two_vectors_per_user_and_sweep(spark, tmp_path, job):
     users, rank, sweeps = 20_000, 8, 8
     ratings = tuples(scattered_ratings(spark, users, each=3, movies=12))
