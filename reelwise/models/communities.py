@@ -2,29 +2,36 @@
 
 Labels travel from movies to users and back (Liu and Murata's LPAb+, 2010). The graph of movies is
 thus used in full but never built: a pass is linear in the ratings, not in the co-rated pairs.
+The ratings stay in blocks, where the votes are counted, so that a pass moves only labels.
 """
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.packing import opens_run, runs_of
 from reelwise.operators import catalogue, matrix
 from reelwise.operators.joins import ROWS_PER_TASK, lookup, partition_count
+from reelwise.operators.link_blocks import PARCELS, Block, Side, link_blocks
 from reelwise.operators.ranking import top_k
-from reelwise.operators.tiling import packed_strips
 from reelwise.sources.workspace import materialize
 
 # The votes for a receiver with more than this many are added up before they reach its task.
 _HOT_DEGREE = 200_000
 
 
-class _Ballots(NamedTuple):
-    """Each sender's ``lists`` of receivers, the links to ``hot`` ones, and receivers' degrees."""
+class _Tally(NamedTuple):
+    """The ``counts`` of votes, in order of their ``owners`` and then of their labels.
 
-    lists: DataFrame
-    hot: DataFrame | None
-    degrees: DataFrame
+    A row of ``states`` is a label followed by its volumes. Zeros stand for an id without a vote.
+    """
+
+    owners: np.ndarray
+    states: np.ndarray
+    counts: np.ndarray
 
 
 def movie_communities(ratings: DataFrame, passes: tuple[int, ...] = (3, 2)) -> DataFrame:
@@ -34,22 +41,20 @@ def movie_communities(ratings: DataFrame, passes: tuple[int, ...] = (3, 2)) -> D
     communities. A movie that shares no rater with another is a community of one.
     """
     cells = materialize(matrix.rated_cells(ratings))
-    linking = matrix.history_lengths(cells).where(F.col("movie_count") > 1)
-    links = lookup(cells, linking, "user_id")
-    links = materialize(lookup(links, matrix.audience_sizes(links), "movie_id"))
-    total = links.count()
-    to_users = _ballots(links, "movie_id", "user_id", "movie_count")
-    to_movies = _ballots(links, "user_id", "movie_id", "audience")
-
-    movies = links.selectExpr("movie_id", "audience AS degree", "movie_id AS label").distinct()
-    for count in passes:
-        for _ in range(count):
-            users = _best_labels(to_users, movies, "user_id", total)
-            movies = _best_labels(to_movies, users, "movie_id", total)
-        mergers = _mergers(links, users, movies, total)
-        merged = lookup(movies, mergers, "label", "left")
-        movies = materialize(merged.withColumn("label", F.coalesce("host", "label")).drop("host"))
-
+    with link_blocks(cells.dropna(), *matrix.CELL, F.lit(1), _HOT_DEGREE) as (by_user, by_movie):
+        movies = _own_labels(by_user, by_movie)
+        total = movies.agg(F.sum("degree")).first()[0] or 0
+        for count in passes:
+            for _ in range(count):
+                users = _best_labels(by_movie, movies, by_user, total).where("degree > 1")
+                users = materialize(users)
+                movies = materialize(_best_labels(by_user, users, by_movie, total))
+            mergers = _mergers(by_user, users, by_movie, movies, total)
+            merged = lookup(movies, mergers, "label", "left")
+            merged = merged.withColumn("label", F.coalesce("host", "label"))
+            movies = materialize(merged.drop("host"))
+
+    movies = movies.withColumnRenamed("id", "movie_id")
     communities = movies.groupBy("label").agg(
         F.min("movie_id").alias("lowest"), F.count("*").alias("size")
     )
@@ -80,55 +85,125 @@ def leading_genres(members: DataFrame, movies: DataFrame, k: int = 3) -> DataFra
 
 
 def _volumes(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("label").agg(F.sum("degree").cast("double").alias("volume"))
+    return nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
 
 
-def _ballots(links: DataFrame, sender: str, receiver: str, degree: str) -> _Ballots:
-    """Who votes for whom. A receiver's ``degree`` is its number of votes."""
-    is_hot = F.col(degree) > _HOT_DEGREE
-    lists = packed_strips(links.where(~is_hot).select(sender, receiver), [sender], receiver)
-    hot = materialize(links.where(is_hot).select(sender, receiver))
-    degrees = materialize(links.select(receiver, F.col(degree).alias("degree")).distinct())
-    return _Ballots(lists.select(sender, receiver), None if hot.isEmpty() else hot, degrees)
+def _own_labels(by_user: Side, by_movie: Side) -> DataFrame:
+    """Label each movie with its id. Its ``degree`` counts its raters who rated another as well."""
 
+    def roll_call(block: Block) -> pa.Table:
+        # A split user has many links, of which none is among the block's own.
+        is_linking = np.bincount(block.own.owners, minlength=len(block.ids)) != 1
+        return _cast(block, np.outer(is_linking, [0, 1]))
 
-def _best_labels(ballots: _Ballots, senders: DataFrame, receiver: str, total: int) -> DataFrame:
-    """Give each receiver the label to which it has the most links beyond what chance would give.
+    movies = _elected(by_movie, by_user.each(roll_call, PARCELS), total=1)
+    return materialize(movies.withColumn("label", F.col("id")))
 
-    Labels meet their senders' lists, so a vote is shuffled only once, to its receiver.
-    """
-    sender = "movie_id" if receiver == "user_id" else "user_id"
-    labels = lookup(senders.drop("degree"), _volumes(senders), "label")
-    votes = lookup(ballots.lists, labels, sender).select(
-        F.explode(receiver).alias(receiver), "label", "volume", F.lit(1).alias("count")
-    )
-    if ballots.hot is not None:
-        hot = lookup(ballots.hot, labels, sender).groupBy(receiver, "label", "volume").count()
-        votes = votes.unionByName(hot)
-    tasks = partition_count(votes, total, ROWS_PER_TASK)
-    votes, degrees = (side.repartition(tasks, receiver) for side in (votes, ballots.degrees))
-    counts = votes.groupBy(receiver, "label", "volume").agg(F.sum("count").alias("count"))
-    surplus = F.col("count") - F.col("degree") * F.col("volume") / total
-    best = top_k(counts.join(degrees, receiver), [receiver], [surplus.desc(), "label"], 1)
-    return materialize(best.select(receiver, "degree", "label"))
-
-
-def _mergers(links: DataFrame, users: DataFrame, movies: DataFrame, total: int) -> DataFrame:
+
+def _best_labels(senders: Side, nodes: DataFrame, receivers: Side, total: int) -> DataFrame:
+    """Give each receiver the label to which it has the most links beyond what chance would give."""
+    return _elected(receivers, _ballots(senders, nodes, _volumes(nodes)), total)
+
+
+def _ballots(senders: Side, nodes: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Parcels with the label of each of the ``nodes``, and that label's ``volumes``."""
+    names = volumes.columns
+    rows = senders.homed(lookup(nodes.drop("degree"), volumes, "label"))
+    return senders.meet(rows, lambda block, own: _cast(block, _states(block, own, names)), PARCELS)
+
+
+def _elected(receivers: Side, ballots: DataFrame, total: int) -> DataFrame:
+    """The best ``label`` of each ``id`` that got votes, and their number as its ``degree``."""
+
+    def elect(block: Block, parcels: pa.Table) -> pa.Table:
+        owners, states, counts = _counted(block, parcels)
+        firsts, lengths = runs_of(owners)
+        degrees = np.add.reduceat(counts, firsts)
+        surplus = counts - degrees.repeat(lengths) * states[:, 1].astype(float) / total
+        best = np.flatnonzero(surplus == np.maximum.reduceat(surplus, firsts).repeat(lengths))
+        labels = states[best[opens_run(owners[best])], 0]
+        return pa.table({"id": block.ids[owners[firsts]], "degree": degrees, "label": labels})
+
+    return receivers.meet(ballots, elect, "id long, degree long, label long")
+
+
+def _mergers(
+    by_user: Side, users: DataFrame, by_movie: Side, movies: DataFrame, total: int
+) -> DataFrame:
     """For each ``label`` that gains by moving, a larger ``host`` community that stays put."""
-    ends = lookup(links, users.select("user_id", F.col("label").alias("a")), "user_id")
-    ends = lookup(ends, movies.select("movie_id", F.col("label").alias("b")), "movie_id")
-    between = ends.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (label, host)")
-    sizes = (
+    sizes = materialize(
         _volumes(users)
         .toDF("label", "users")
         .join(_volumes(movies).toDF("label", "movies"), "label")
     )
-    options = lookup(between.groupBy("label", "host").count(), sizes, "label")
-    options = lookup(options, sizes.toDF("host", "other_users", "other_movies"), "host")
-    by_chance = F.expr("users * other_movies + other_users * movies") / total
-    gainful = options.withColumn("gain", F.col("count") - by_chance).where(
-        "gain > 0 AND (other_movies > movies OR other_movies = movies AND host < label)"
+    names = sizes.columns
+
+    def cross(block: Block, arrived: pa.Table) -> pa.Table:
+        own = _states(block, arrived.filter(arrived["parcel"].is_null()), names)
+        return _crossings(own, _counted(block, arrived.filter(arrived["parcel"].is_valid())), total)
+
+    labelled = by_user.homed(lookup(users.drop("degree"), sizes, "label"))
+    ends = _ballots(by_movie, movies, sizes).unionByName(labelled, allowMissingColumns=True)
+    between = by_user.meet(ends, cross, "label long, host long, count long, by_chance double")
+    options = (
+        between.repartition(partition_count(between, total, ROWS_PER_TASK), "label")
+        .groupBy("label", "host")
+        .agg((F.sum("count") - F.max("by_chance")).alias("gain"))
     )
-    best = top_k(gainful, ["label"], [F.desc("gain"), "host"], 1)
+    best = top_k(options.where("gain > 0"), ["label"], [F.desc("gain"), "host"], 1)
     wishes = materialize(best.select("label", "host"))
     return lookup(wishes, wishes.select(F.col("label").alias("host")), "host", "left_anti")
+
+
+def _crossings(own: np.ndarray, votes: _Tally, total: int) -> pa.Table:
+    """A block's links between two communities, of which the ``host`` is the larger in movies."""
+    voters = np.flatnonzero(own[:, 1] > 0)
+    _, examples, codes = np.unique(own[voters, 0], return_index=True, return_inverse=True)
+    # One user stands for all of the block's users with the same label.
+    delegates = np.full(len(own), -1)
+    delegates[voters] = voters[examples[codes]]
+    owners = delegates[votes.owners]
+    crossing = np.flatnonzero((owners >= 0) & (own[owners, 0] != votes.states[:, 0]))
+    owners, states, counts = _tally(
+        owners[crossing], crossing, votes.counts[crossing], votes.states
+    )
+    (a, a_users, a_movies), (b, b_users, b_movies) = own[owners].T, states.T
+    by_chance = (a_users.astype(float) * b_movies + b_users.astype(float) * a_movies) / total
+    a_hosts = (a_movies > b_movies) | (a_movies == b_movies) & (a < b)
+    label, host = np.where(a_hosts, b, a), np.where(a_hosts, a, b)
+    return pa.table({"label": label, "host": host, "count": counts, "by_chance": by_chance})
+
+
+def _states(block: Block, nodes: pa.Table, names: list[str]) -> np.ndarray:
+    """A row per id of the block: the named columns if it is among the ``nodes``, or else zeros."""
+    states = np.zeros((len(block.ids), len(names)), np.int64)
+    places = np.searchsorted(block.ids, nodes["id"].to_numpy())
+    states[places] = np.column_stack([nodes[name].to_numpy() for name in names])
+    return states
+
+
+def _cast(block: Block, states: np.ndarray) -> pa.Table:
+    """Post the votes of a block's ids. Those for a split receiver are added up first."""
+    lent = _tally(block.lent.owners, block.lent.sources, block.lent.values, states)
+    return block.post(states, lent.owners, np.column_stack([lent.states, lent.counts]))
+
+
+def _counted(block: Block, parcels: pa.Table) -> _Tally:
+    """All votes for the ids of a block."""
+    states, sharers, shares = block.receive(parcels)
+    shared = sharers, len(states) + np.arange(len(shares)), shares[:, -1]
+    owners, sources, counts = map(np.concatenate, zip(block.own, shared))
+    return _tally(owners, sources, counts, np.concatenate([states, shares[:, :-1]]))
+
+
+def _tally(
+    owners: np.ndarray, sources: np.ndarray, counts: np.ndarray, states: np.ndarray
+) -> _Tally:
+    """Add up ``counts`` by owner, and by the label in the row of ``states`` that a source names."""
+    labels, codes = np.unique(states[:, 0], return_inverse=True)
+    keys = owners.astype(np.int64) * len(labels) + codes[sources]
+    votes = np.flatnonzero((states[:, 1] > 0)[sources])
+    votes = votes[np.argsort(keys[votes])]
+    starts, _ = runs_of(keys[votes])
+    firsts, sums = votes[starts], np.add.reduceat(counts[votes], starts, dtype=np.int64)
+    return _Tally(owners[firsts], states.take(sources[firsts], axis=0), sums)

@@ -1,11 +1,13 @@
 """Loops over links in blocks: the results of plain arithmetic, for little traffic."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.models import communities
 from reelwise.models.factorization import blocked_matrix
 from reelwise.operators.matrix import CELL
 from reelwise.plans import learning
@@ -71,3 +73,66 @@ def test_a_whole_job_moves_under_two_vectors_per_user_and_sweep(spark, tmp_path,
     with traffic(spark) as shuffled:
         assert job(spark, data_dir).collect()
     assert 0 < shuffled["bytes"] < 2 * users * sweeps * rank * 8
+
+
+def plain_communities(cells, passes):
+    lengths = Counter(user for user, _ in cells)
+    links = [cell for cell in cells if lengths[cell[0]] > 1]
+
+    def volumes(side, labels):
+        return Counter(labels[link[side]] for link in links)
+
+    def elected(side, labels):
+        votes, volume = defaultdict(Counter), volumes(1 - side, labels)
+        for link in links:
+            votes[link[side]][labels[link[1 - side]]] += 1
+        return {
+            key: min((own.total() * volume[at] / len(links) - own[at], at) for at in own)[1]
+            for key, own in votes.items()
+        }
+
+    movies = {movie: movie for _, movie in links}
+    for count in passes:
+        for _ in range(count):
+            users = elected(0, movies)
+            movies = elected(1, users)
+        raters, rated = volumes(0, users), volumes(1, movies)
+        between, wishes = Counter((users[user], movies[movie]) for user, movie in links), {}
+        options = [
+            ((raters[a] * rated[b] + raters[b] * rated[a]) / len(links) - shared, b, a)
+            for a in raters & rated
+            for b in raters & rated
+            if (shared := between[a, b] + between[b, a]) and (rated[b], a) > (rated[a], b)
+        ]
+        for loss, host, label in sorted(options):
+            if loss < 0:
+                wishes.setdefault(label, host)
+        moves = {label: host for label, host in wishes.items() if host not in wishes}
+        movies = {movie: moves.get(label, label) for movie, label in movies.items()}
+
+    groups = defaultdict(list)
+    for movie in {movie for _, movie in cells}:
+        groups[movies.get(movie, movie)].append(movie)
+    return sorted((movie, min(group), len(group)) for group in groups.values() for movie in group)
+
+
+@pytest.mark.parametrize("hot_degree", [3, 10**6])
+def test_communities_equal_plain_label_propagation(spark, hot_degree):
+    cells = uneven_cells()
+    ratings = ratings_frame(spark, [(*cell, 3.0) for cell in cells + cells[:50]])
+    with patch.object(communities, "_HOT_DEGREE", hot_degree):
+        members = communities.movie_communities(ratings, passes=(1, 1))
+    assert tuples(members) == plain_communities(cells, passes=(1, 1))
+
+
+def test_movies_stay_alone_if_nobody_rated_two(spark):
+    ratings = ratings_frame(spark, [(1, 0, 3.0), (2, 0, 3.0), (3, 5, 3.0)])
+    assert tuples(communities.movie_communities(ratings, passes=(1,))) == [(0, 0, 1), (5, 5, 1)]
+
+
+def test_votes_and_mergers_shuffle_no_row_per_rating(spark):
+    ratings = scattered_ratings(spark, users=500, each=80, movies=400)
+    with traffic(spark) as shuffled:
+        communities.movie_communities(ratings, passes=(2,)).collect()
+    # Settling repeated ratings takes one row for each.
+    assert 0 < shuffled["rows"] < 2 * 500 * 80
