@@ -1,19 +1,24 @@
 """Loops over links in blocks: the results of plain arithmetic, for little traffic."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import communities
+from reelwise.models import communities, latent_factors
 from reelwise.models.factorization import blocked_matrix
+from reelwise.operators import baselines
+from reelwise.operators.link_blocks import Block, Links
 from reelwise.operators.matrix import CELL
 from reelwise.plans import learning
+from reelwise.sources.workspace import materialize
 from tests import awkward_site
-from tests.support import ratings_frame, tuples, write_dataset
-from tests.test_scaling import scattered_ratings, traffic
+from tests.support import ratings_frame, settings, tuples, write_dataset
+from tests.test_scaling import NO_BROADCAST, scattered_ratings, traffic
 
 
 def uneven_cells():
@@ -54,6 +59,52 @@ def test_sweeps_equal_plain_alternating_least_squares(spark, shard_entries):
         assert max(np.abs(vectors[key] - expected[key]).max() for key in expected) < 1e-9
 
 
+@pytest.mark.parametrize("shard_entries", [3, 10**6])
+def test_centred_blocks_hold_the_biases_and_residuals_of_the_baseline(spark, shard_entries):
+    cells = [(user, movie, (user + 3 * movie) % 7 / 2 + 1) for user, movie in uneven_cells()]
+    ratings = ratings_frame(spark, cells)
+    baseline = baselines.fit_baseline(ratings, passes=1, movie_damping=5, user_damping=5)
+    residuals = baseline.predict(ratings).selectExpr(*CELL, "rating - baseline AS residual")
+    with blocked_matrix(materialize(residuals), *CELL, "residual") as blocked:
+        expected = blocked.factorize(2, sweeps=1, penalty=0.1)
+    with (
+        blocked_matrix(ratings, *CELL, "rating", shard_entries) as blocked,
+        blocked.centred(baseline.mean, damping=5) as centred,
+    ):
+        found = centred.factorize(2, sweeps=1, penalty=0.1)
+    for key, ours, factors, biases in zip(CELL, found, expected, (baseline.users, baseline.movies)):
+        columns = [key, "bias", F.col("factors")[0], F.col("factors")[1]]
+        theirs = tuples(factors.join(biases, key), *columns)
+        np.testing.assert_allclose(tuples(ours, *columns), theirs, rtol=0, atol=1e-9)
+
+
+def test_training_shuffles_no_row_per_rating(spark):
+    ratings = scattered_ratings(spark, users=500, each=80, movies=400)
+    with settings(spark, NO_BROADCAST), traffic(spark) as shuffled:
+        latent_factors.train(ratings, ranks=[2])
+    assert 0 < shuffled["rows"] < 500 * 80
+
+
+def test_a_block_holds_the_states_that_arrive_only_once():
+    senders, each = 16, 4_000
+    places, none = np.arange(senders * each), np.zeros(0, int)
+    states = np.random.default_rng(1).normal(size=(senders, each, 8))
+    own, lent = Links(places, places, places), Links(none, none, none)
+    blocks = [
+        Block(number, own, lent, places, none, none, places[:each], np.zeros(each, int))
+        for number in range(senders)
+    ]
+    posted = [block.post(states[block.number], none, np.zeros((0, 1))) for block in blocks]
+    tracemalloc.start()
+    try:
+        arrived, *_ = blocks[0].receive(pa.concat_tables(posted[::-1]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(arrived, states.reshape(-1, 8))
+    assert peak < 1.5 * states.nbytes
+
+
 def test_a_sweep_over_popular_movies_moves_less_than_a_vector_per_user(spark):
     users, rank, sizes = 20_000, 8, []
     ratings = scattered_ratings(spark, users, each=3, movies=12)
