@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwise.models import classifiers, communities, embeddings, segments
 from reelwise.models.factorization import blocked_matrix
+from reelwise.models.latent_factors import FactorModel
 from reelwise.operators import (
     audiences,
     co_ratings,
@@ -199,6 +200,20 @@ def test_a_sweep_shuffles_vectors_and_no_equations(spark):
     assert 0 < shuffled["bytes"] < 2_000 * rank * rank * 8 / 4
 
 
+def test_predicting_shuffles_each_users_factors_once(spark):
+    users, movies, rank = 10_000, 12, 8
+    cells = scattered_ratings(spark, users, each=1, movies=movies).select(*matrix.CELL)
+    learned = [F.array(*map(F.rand, range(0, 100 * rank, 100))), F.lit(0.1)]
+    tables = (
+        materialize(spark.range(count).select("id", *learned).toDF(key, "factors", "bias"))
+        for key, count in zip(matrix.CELL, (users, movies))
+    )
+    model = FactorModel(3.0, rank, *tables)
+    with settings(spark, NO_BROADCAST), traffic(spark) as shuffled:
+        assert len(model.predict(cells).collect()) == users
+    assert 0 < shuffled["bytes"] < 2 * users * rank * 8
+
+
 @pytest.fixture
 def spread_out():
     """Treat any ratings as many, and their users with ids of one parity as hot."""
